@@ -35,8 +35,9 @@ def lenient_number(c: Column) -> Column:
     The text is stripped of Unicode white space and must then be a plain decimal
     number; Spark's own cast would also accept forms such as ``'1d'`` or ``'Infinity'``.
     """
-    s = strip_ws(c.cast("string"))
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    core = DECIMAL_PATTERN[1:-1]
+    m = F.regexp_extract(c.cast("string"), f"^{WHITESPACE_CLASS}*({core}){WHITESPACE_CLASS}*$", 1)
+    return F.when(m != F.lit(""), m.try_cast("double"))
 
 
 def unit_short(c: Column) -> Column:

@@ -54,8 +54,10 @@ def nearest_point(locations: DataFrame, loc_key: str, lat: str, lon: str, grid:
     pts = (grid.where(F.col(grid_lat).isNotNull() & F.col(grid_lon).isNotNull())
            .groupBy(F.col(grid_lat).alias("__glat"), F.col(grid_lon).alias("__glon"))
            .agg(F.min(F.col(grid_id)).alias("__gid")))
+    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     todo = (locations.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-            .select(F.col(loc_key).alias("__k"), F.col(lat).alias("__lat"), F.col(lon).alias("__lon")))
+            .select(F.col(loc_key).alias("__k"), F.col(lat).alias("__lat"), F.col(lon).alias("__lon"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
     c = first_cell_size(pts)
     found = []
     cached = []

@@ -30,7 +30,7 @@ from rainline.operators.store import read_back, write_table
 from rainline.schemas import (CURRENT_KEY, DAILY_KEY, DOUBLE_MEASURES, FORECAST_AS_CURRENT,
                               HOURLY_KEY, MEASURES, WEATHER_FORECAST, WEATHER_FORECAST_10DAYS)
 from rainline.sources import forecasts as replies_src
-from rainline.sources.tables import read_table
+from rainline.sources.tables import read_table, spread
 
 # Application order of forecast rows: a newer run wins, then the later landing, then the
 # later reply and position.
@@ -44,7 +44,7 @@ def read_replies(spark: SparkSession, tables_dir: str, plan: str | None = None)
     replies = read_table(spark, tables_dir, "forecast_replies")
     if plan is not None:
         replies = replies.where(F.col("plan") == plan)
-    return replies
+    return spread(replies)
 
 
 def enrich(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,17 +39,21 @@ def _stamp(df: DataFrame, run: RunClock) -> DataFrame:
 
 # Hierarchy ids ----------------------------------------------------------------------------
 
-def hierarchy(sheet: DataFrame) -> DataFrame:
+def hierarchy(sheet: DataFrame, persist: bool = True) -> DataFrame:
     """Sheet rows with province_id (distinct province values), district_id (distinct
     (district, postal_code) pairs) and subdistrict_id (row rank), all numbered from 1 by
-    first appearance in ``row_no`` order; NULL equals NULL."""
+    first appearance in ``row_no`` order; NULL equals NULL.
+
+    The numbered sheet feeds several lookups and actions, so it is persisted (memory,
+    spilling to disk; a lost block is recomputed from its lineage)."""
     h = first_seen_ids(sheet, ["province"], "row_no", "PROV", "province_id")
     h = first_seen_ids(h, ["district", "postal_code"], "row_no", "DIST", "district_id")
-    return row_ids(h, ["row_no"], "SUBDIST", "subdistrict_id")
+    h = row_ids(h, ["row_no"], "SUBDIST", "subdistrict_id")
+    return h.persist(StorageLevel.MEMORY_AND_DISK) if persist else h
 
 
 def location_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hierarchy(read_table(spark, tables_dir, "address_sheet")).orderBy("row_no")
+    return hierarchy(read_table(spark, tables_dir, "address_sheet"), persist=False).orderBy("row_no")
 
 
 def first_seen_district_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,22 +12,22 @@ from rainline.operators import merge
 from rainline.operators.store import read_back, write_table
 from rainline.schemas import CURRENT_OBSERVATION_KEY, OBSERVATION_NUMBERS, WEATHER_CURRENT
 from rainline.sources import observations as obs_src
-from rainline.sources.tables import read_table
+from rainline.sources.tables import read_table, spread
 
 # Application order of observation rows: first fetched wins.
 OBSERVATION_ORDER = ["fetched_at", "reply_id", "station_pos", "obs_pos"]
 
 
 def observations_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return obs_src.parse_json_observations(read_table(spark, tables_dir, "observation_replies"))
+    return obs_src.parse_json_observations(spread(read_table(spark, tables_dir, "observation_replies")))
 
 
 def observations_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return obs_src.parse_xml_observations(read_table(spark, tables_dir, "observation_replies"))
+    return obs_src.parse_xml_observations(spread(read_table(spark, tables_dir, "observation_replies")))
 
 
 def observations_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return obs_src.parse_observations(read_table(spark, tables_dir, "observation_replies"))
+    return obs_src.parse_observations(spread(read_table(spark, tables_dir, "observation_replies")))
 
 
 def observation_batch(replies: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -49,7 +49,7 @@ def insert_unseen(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 def current_observations_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observation table, initially empty, after loading every feed once."""
-    replies = read_table(spark, tables_dir, "observation_replies")
+    replies = spread(read_table(spark, tables_dir, "observation_replies"))
     target = spark.createDataFrame([], WEATHER_CURRENT)
     state = insert_unseen(target, observation_batch(replies))
     path = new_run_dir(spark, "weather_current")
@@ -58,7 +58,7 @@ def current_observations_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def observation_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return obs_src.unparsable_payloads(read_table(spark, tables_dir, "observation_replies"))
+    return obs_src.unparsable_payloads(spread(read_table(spark, tables_dir, "observation_replies")))
 
 
 def incremental_observations_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,15 +76,22 @@ def flatten_replies(replies: DataFrame, keep: list[str] | None = None) -> DataFr
                        .alias("block", "b")).drop("v")
     rows = blocks.select("*", F.posexplode(_vget(F.col("b"), "$.forecasts", "array<variant>"))
                          .alias("pos", "f"))
-    d = _vget(F.col("f"), "$.data", "variant")
-    b = F.col("b")
+    # Materialise the per-forecast pieces once; every field below reads these columns.
+    rows = rows.select(
+        "*", _vget(F.col("f"), "$.data", "variant").alias("d"),
+        F.when(_has(F.col("b"), "$.location.lat"), _vget(F.col("b"), "$.location.lat")).alias("__loc_lat"),
+        F.when(_has(F.col("b"), "$.location.lon"), _vget(F.col("b"), "$.location.lon")).alias("__loc_lon"),
+        _has(F.col("b"), "$.location.lat").alias("__has_loc_lat"), _has(F.col("b"), "$.location.lon").alias("__has_loc_lon"),
+        _vget(F.col("f"), "$.time").alias("__ftime"),
+    ).drop("b")
+    d = F.col("d")
 
     def coord(name: str, requested: str) -> Column:
         return (F.when(_has(d, f"$.{name}"), lenient_number(_vget(d, f"$.{name}")))
-                .when(_has(b, f"$.location.{name}"), lenient_number(_vget(b, f"$.location.{name}")))
+                .when(F.col(f"__has_loc_{name}"), lenient_number(F.col(f"__loc_{name}")))
                 .otherwise(lenient_number(F.col(requested))))
 
-    time_text = F.when(_has(d, "$.time"), _vget(d, "$.time")).otherwise(_vget(F.col("f"), "$.time"))
+    time_text = F.when(_has(d, "$.time"), _vget(d, "$.time")).otherwise(F.col("__ftime"))
     cond_num = lenient_number(_vget(d, "$.cond"))
     cols = [
         F.col("reply_id"), F.col("block").cast("int").alias("block"), F.col("pos").cast("int").alias("pos"),

@@ -62,3 +62,18 @@ def jdbc_source(spark: SparkSession, url: str, query: str, properties: dict | No
     else:
         reader = reader.option("query", query)
     return reader.load()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy scan at least one partition per core.
+
+    A small table of large text payloads can come back as a couple of splits (one per
+    Parquet row group), which leaves most cores idle while bodies are parsed. Only then
+    is it round-robin repartitioned; a large input already has one split per
+    ``spark.sql.files.maxPartitionBytes`` and is left alone, so no payload shuffle is
+    added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
