@@ -115,14 +115,25 @@ def _write_hourly(spark: SparkSession, state: DataFrame, path: str, schema, time
     return read_back(spark, path, schema)
 
 
+def stage_winners(spark: SparkSession, batch: DataFrame, key: list[str], schema, name: str) -> DataFrame:
+    """Write the batch's one-row-per-key winners to a fresh folder and read them back.
+
+    The replies are parsed once for this write; the emptiness check and the merge then
+    read the small staged table, and a lost executor re-reads files instead of
+    re-parsing replies."""
+    path = new_run_dir(spark, name)
+    write_table(latest_rows(batch, key, schema), path)
+    return read_back(spark, path, schema)
+
+
 def load_hourly(spark: SparkSession, replies: DataFrame, stored: DataFrame, path: str | None = None) -> Load:
     """Upsert every successful hourly fetch into the stored table; all columns of a
     stored key are replaced by the key's winning row. Writes nothing when no fetch loads."""
     failures = replies_src.fetch_failures(replies)
-    batch = hourly_batch(replies)
-    if batch.isEmpty():
+    winners = stage_winners(spark, hourly_batch(replies), HOURLY_KEY, WEATHER_FORECAST, "hourly_winners")
+    if winners.isEmpty():
         return Load(stored, None, failures, False)
-    state = merge.upsert(stored, batch, HOURLY_KEY, ROW_ORDER)
+    state = merge.upsert(stored, winners, HOURLY_KEY, ROW_ORDER, unique_batch=True)
     path = path or new_run_dir(spark, "weather_forecast")
     return Load(_write_hourly(spark, state, path, WEATHER_FORECAST, "forecast_datetime"), path, failures, True)
 
@@ -137,11 +148,11 @@ def hourly_forecast_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_forecast_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10-day forecast table, initially empty, after loading every landed daily fetch."""
     replies = read_replies(spark, tables_dir, "daily")
-    batch = daily_batch(replies)
     empty = spark.createDataFrame([], WEATHER_FORECAST_10DAYS)
-    if batch.isEmpty():
+    winners = stage_winners(spark, daily_batch(replies), DAILY_KEY, WEATHER_FORECAST_10DAYS, "daily_winners")
+    if winners.isEmpty():
         return empty
-    state = merge.upsert(empty, batch, DAILY_KEY, ROW_ORDER)
+    state = merge.upsert(empty, winners, DAILY_KEY, ROW_ORDER, unique_batch=True)
     path = new_run_dir(spark, "weather_forecast_10days")
     write_table(state, path, partition_by=["forecast_date"], cluster_by=["coordinate_id"])
     return read_back(spark, path, WEATHER_FORECAST_10DAYS)
@@ -156,13 +167,10 @@ def forecast_dual_write(spark: SparkSession, tables_dir: str, second_write: bool
     """
     replies = read_replies(spark, tables_dir, "hourly")
     stored = read_table(spark, tables_dir, "weather_forecast")
-    batch = hourly_batch(replies)
     empty = spark.createDataFrame([], FORECAST_AS_CURRENT)
-    if batch.isEmpty():
+    winners = stage_winners(spark, hourly_batch(replies), HOURLY_KEY, WEATHER_FORECAST, "hourly_winners")
+    if winners.isEmpty():
         return empty
-    stage = new_run_dir(spark, "hourly_winners")
-    write_table(latest_rows(batch, HOURLY_KEY, WEATHER_FORECAST), stage)
-    winners = read_back(spark, stage, WEATHER_FORECAST)
     state = merge.upsert(stored, winners, HOURLY_KEY, ROW_ORDER, unique_batch=True)
     _write_hourly(spark, state, new_run_dir(spark, "weather_forecast"), WEATHER_FORECAST, "forecast_datetime")
     if not second_write:

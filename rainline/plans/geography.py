@@ -346,7 +346,7 @@ class Built:
 def build_all(spark: SparkSession, tables_dir: str) -> list[Built]:
     """Build and export every geography table. The numbered sheet is computed once and
     persisted, since five tables read it."""
-    h = hierarchy(read_table(spark, tables_dir, "address_sheet")).persist()
+    h = hierarchy(read_table(spark, tables_dir, "address_sheet"))
     grid = grid_points(read_table(spark, tables_dir, "coordinates"))
     gaz = read_table(spark, tables_dir, "gazetteer")
     members = read_table(spark, tables_dir, "region_members")
@@ -360,10 +360,10 @@ def build_all(spark: SparkSession, tables_dir: str) -> list[Built]:
     }
     out = []
     for name, df in tables.items():
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
         path = new_run_dir(spark, name + "_csv")
         export_csv(df, path)
         out.append(Built(name, path, df))
-    h.unpersist()
     return out
 
 
