@@ -82,6 +82,7 @@ def export_csv(df: DataFrame, path: str) -> None:
     (out.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
      .option("encoding", "UTF-8").option("nullValue", None).option("emptyValue", '""')
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").option("lineSep", "\n")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
@@ -90,7 +91,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, empty_as_null
     span lines; ``""`` doubles a quote inside a field."""
     r = (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
          .option("multiLine", True).option("encoding", "UTF-8").option("mode", "FAILFAST")
-         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss"))
+         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if not empty_as_null:
         r = r.option("emptyValue", "")
     return r.csv(path)

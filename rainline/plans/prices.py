@@ -98,14 +98,17 @@ def unit_short_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def english_unit(df: DataFrame, mapping: DataFrame, unit_col: str, currency_col: str, unit_en_col: str,
                  out: str = "unit", fallback: bool = True) -> DataFrame:
     """Add the English unit: ``unit_en`` of the highest-id mapping row whose shortened
-    unit equals ``unit_col`` exactly; else ``currency/unit_name_en`` (NULL if either part
-    is NULL). ``fallback=False`` leaves misses NULL."""
+    unit equals ``unit_col`` exactly; a unit no mapping row matches becomes
+    ``currency/unit_name_en`` (NULL if either part is NULL). ``fallback=False`` leaves
+    misses NULL. The mapping is fixed-size and broadcast."""
     keyed = mapping.select(unit_short(F.col("unit_th")).alias("__short"), "unit_en", "id")
-    j = lookup_map(df, unit_col, keyed, "__short", "unit_en", "id", "__unit", broadcast=True)
-    value = F.col("__unit")
+    table = lookup_table(keyed, "__short", "unit_en", "id", "__uk", "__uv").withColumn("__hit", F.lit(True))
+    j = df.join(F.broadcast(table), on=F.col(unit_col) == F.col("__uk"), how="left")
+    value = F.col("__uv")
     if fallback:
-        value = F.coalesce(value, F.concat(F.col(currency_col), F.lit("/"), F.col(unit_en_col)))
-    return j.withColumn(out, value).drop("__unit")
+        value = F.when(F.col("__hit"), F.col("__uv")).otherwise(
+            F.concat(F.col(currency_col), F.lit("/"), F.col(unit_en_col)))
+    return j.withColumn(out, value).drop("__uk", "__uv", "__hit")
 
 
 def unit_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
