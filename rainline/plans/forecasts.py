@@ -202,8 +202,8 @@ def forecast_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_failed_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flattened rows of fetches in which every reply succeeded, with the run time."""
     rows = replies_src.successful_fetch_rows(read_replies(spark, tables_dir))
-    rows = rows.dropDuplicates(FLAT_KEY).drop("plan")
-    return rows
+    flat_cols = ["reply_id", "block", "pos", "coordinate_id", "lat", "lon", "time", *MEASURE_COLS]
+    return rows.dropDuplicates(FLAT_KEY).select(*flat_cols, "run_ts")
 
 
 def fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
