@@ -96,3 +96,49 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, empty_as_null
     if not empty_as_null:
         r = r.option("emptyValue", "")
     return r.csv(path)
+
+
+def jdbc_merge(spark: SparkSession, batch: DataFrame, url: str, table: str, key: Sequence[str],
+               update_cols: Sequence[str] | None = None, ignore_existing: bool = False,
+               properties: dict | None = None, page_size: int = 2000) -> int:
+    """Apply an upsert (or insert-if-absent) of ``batch`` to a relational table.
+
+    The batch must hold one row per key (see ``merge.winners_per_key``). Executors write
+    it in parallel to a staging table with ``batchsize = page_size``; then one
+    set-based ``INSERT ... ON CONFLICT`` statement moves it into ``table`` inside a
+    single transaction opened on the driver, so the target sees all of the batch or
+    none of it. Returns the number of rows submitted.
+    """
+    props = dict(properties or {})
+    n = batch.count()
+    if n == 0:
+        return 0
+    staging = f"{table}__staging"
+    (batch.write.mode("overwrite").option("batchsize", page_size).option("truncate", True)
+     .jdbc(url, staging, properties=props))
+    cols = batch.columns
+    updated = [c for c in (update_cols or cols) if c not in key]
+    conflict = ", ".join(key)
+    if ignore_existing or not updated:
+        action = "DO NOTHING"
+    else:
+        action = "DO UPDATE SET " + ", ".join(f"{c} = EXCLUDED.{c}" for c in updated)
+    sql = (f"INSERT INTO {table} ({', '.join(cols)}) SELECT {', '.join(cols)} FROM {staging} "
+           f"ON CONFLICT ({conflict}) {action}")
+    jvm = spark._jvm
+    jprops = jvm.java.util.Properties()
+    for k, v in props.items():
+        jprops.setProperty(k, str(v))
+    conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
+    try:
+        conn.setAutoCommit(False)
+        stmt = conn.createStatement()
+        stmt.executeUpdate(sql)
+        stmt.executeUpdate(f"DROP TABLE {staging}")
+        conn.commit()
+    except Exception:
+        conn.rollback()
+        raise
+    finally:
+        conn.close()
+    return n
