@@ -277,7 +277,7 @@ def batch_violations(batch: DataFrame, coordinates: DataFrame | None) -> DataFra
 
 
 def constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Key and reference violations of the hourly batch before it is written."""
+    """Key and foreign-key violations of the hourly batch before it is written."""
     batch, _ = _ordered_batch(spark, tables_dir, drop_null_time=False)
     coords = read_table(spark, tables_dir, "coordinates")
     v = batch_violations(batch, coords)

@@ -1,4 +1,4 @@
-"""Reference geography: grid coordinates, regions, provinces, districts, subdistricts and
+"""Administrative geography: grid coordinates, regions, provinces, districts, subdistricts and
 stations, built from the address sheet, grid files, station list and gazetteer.
 
 Ids are numbered by first appearance in sheet order (``row_no``); every lookup is an
