@@ -2,8 +2,9 @@
 
 Landed replies are read as a file stream with a declared schema. Each micro-batch:
 
-1. flattens its replies (one parse) and lands the candidate rows and the reply status
-   under its batch id, so a replayed batch overwrites exactly what it wrote before;
+1. flattens its replies and lands the candidate rows (partitioned by forecast day) and
+   the keys of its failed replies under its batch id, so a replayed batch overwrites
+   exactly what it wrote before;
 2. finds the forecast days it affects: days of its own rows and days of rows of any
    fetch that one of its replies failed;
 3. recomputes those days from the starting table and all candidate rows landed so far,
@@ -62,21 +63,25 @@ class ForecastIngest:
     def apply_batch(self, replies: DataFrame, batch_id: int) -> None:
         spark = self.spark
         replies = replies.where(F.col("plan") == self.plan)
-        flagged = replies.select(*replies_src.FETCH_KEY, "reply_id",
-                                 replies_src.reply_ok(F.col("status"), F.try_parse_json(F.col("body"))).alias("ok"))
-        write_table(flagged, f"{self.status}/batch={batch_id}")
+        ok = replies_src.reply_ok(F.col("status"), F.try_parse_json(F.col("body")))
+        # Only failed replies are landed as status: a narrow, small table.
+        write_table(replies.where(~ok).select(*replies_src.FETCH_KEY, "reply_id"), f"{self.status}/batch={batch_id}")
         rows = enrich(replies_src.flatten_replies(replies, keep=["plan", "run_ts", "landed_at"]))
         rows = rows.where(F.col("forecast_datetime").isNotNull()).withColumn(DAY, local_date(F.col("forecast_datetime")))
-        write_table(rows, f"{self.candidates}/batch={batch_id}")
+        # Candidates are partitioned by forecast day, so reading the days a batch
+        # affects prunes the rest of the history.
+        write_table(rows, f"{self.candidates}/batch={batch_id}", partition_by=[DAY])
 
-        status = spark.read.parquet(self.status)
-        failed = status.where(~F.col("ok")).select(*replies_src.FETCH_KEY).distinct()
+        failed = spark.read.parquet(self.status).select(*replies_src.FETCH_KEY).distinct()
         cand = spark.read.parquet(self.candidates)
-        mine = spark.read.parquet(f"{self.candidates}/batch={batch_id}").select(DAY)
-        newly_failed = flagged.where(~F.col("ok")).select(*replies_src.FETCH_KEY).distinct()
-        retracted = cand.join(newly_failed, on=replies_src.FETCH_KEY, how="left_semi").select(DAY)
-        days = mine.unionByName(retracted).distinct()
+        days = spark.read.parquet(f"{self.candidates}/batch={batch_id}").select(DAY).distinct()
+        newly_failed = spark.read.parquet(f"{self.status}/batch={batch_id}").select(*replies_src.FETCH_KEY).distinct()
+        if not newly_failed.isEmpty():
+            retracted = cand.join(newly_failed, on=replies_src.FETCH_KEY, how="left_semi").select(DAY)
+            days = days.unionByName(retracted).distinct()
+        days = days.persist()
         if days.isEmpty():
+            days.unpersist()
             return
         live = cand.join(F.broadcast(days), on=DAY, how="left_semi").join(failed, on=replies_src.FETCH_KEY, how="left_anti")
         base_days = (self.base.withColumn(DAY, local_date(F.col("forecast_datetime")))
@@ -84,6 +89,7 @@ class ForecastIngest:
         state = merge.upsert(base_days.drop(DAY), live, HOURLY_KEY, ROW_ORDER)
         merge_partitions(spark, self.target, f"{self.staging}/batch={batch_id}",
                          state.withColumn(DAY, local_date(F.col("forecast_datetime"))), [DAY], ["coordinate_id"])
+        days.unpersist()
 
     def run(self, source_path: str, max_files_per_trigger: int | None = None) -> None:
         """Process everything landed so far (``availableNow``) and stop."""
