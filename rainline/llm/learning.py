@@ -70,17 +70,19 @@ def probability(margin: np.ndarray) -> np.ndarray:
 
 
 def rising_steps(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Isotonic regression by pooling adjacent violators: step positions and their values."""
+    """Isotonic regression by pooling adjacent violators: where each pool of equal values
+    begins and ends, and its value at both."""
     order = np.argsort(scores, kind="stable")
     at, first, inverse = np.unique(scores[order], return_index=True, return_inverse=True)
-    pools: list[list[float]] = []  # sum, count, first position
+    pools: list[list[float]] = []  # sum, count, first and last position
     for position, total, count in zip(at, np.bincount(inverse, labels[order]), np.bincount(inverse)):
-        pools.append([total, count, position])
+        pools.append([total, count, position, position])
         while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
-            total, count, _ = pools.pop()
+            total, count, _, last = pools.pop()
             pools[-1][0] += total
             pools[-1][1] += count
-    return np.array([p[2] for p in pools]), np.array([p[0] / p[1] for p in pools])
+            pools[-1][3] = last
+    return np.array([x for p in pools for x in p[2:]]), np.repeat([p[0] / p[1] for p in pools], 2)
 
 
 def measured(docs: DataFrame, start: Callable[[], Callable[[str], Sequence[float]]]) -> DataFrame:

@@ -60,7 +60,7 @@ def learned_roots(docs: DataFrame, labels: DataFrame, label_col: str, most: int)
     roots = F.array_distinct(F.flatten(F.transform(words, lambda w: F.array(*(w.substr(1, k) for k in _ROOT_LENGTHS)))))
     rates = (docs.join(known, docs["doc_id"] == known["known_id"]).select("toxic", F.explode(roots).alias("root"))
              .groupBy("root").agg(F.sum("toxic").alias("bad"), F.count("*").alias("held"))
-             .where(F.col("bad") >= max(4, 0.02 * n_toxic))
+             .where(F.col("bad") >= max(6, 0.02 * n_toxic))
              .withColumn("weight", F.log((F.col("bad") / (n_toxic + 1)) / ((F.col("held") - F.col("bad") + 0.5) / (n - n_toxic + 1)))))
     best = rates.where("weight > 1").orderBy(F.desc(F.col("weight") * F.col("bad")), "root").limit(500)
     return {row["root"]: row["weight"] for row in best.collect()}
@@ -123,7 +123,7 @@ class BoostedTrees:
 
     def __call__(self, values: np.ndarray) -> np.ndarray:
         margin = self._margin(binned(values, self.edges))
-        # Between two calibrated steps the score rises evenly.
+        # Between two pools the score rises evenly.
         return np.interp(margin, self.steps, self.values)
 
 
