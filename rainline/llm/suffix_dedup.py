@@ -100,7 +100,7 @@ def _find_segments(length: int, buckets: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = _Powers()
         for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
+            for part in slices(batch, "text", 1 << 19):
                 texts = [x.encode() for x in part.column("text").to_pylist()]
                 ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
                 rows = _first_copies(segments(np.frombuffer(b"".join(texts), np.uint8), ends,

@@ -41,7 +41,7 @@ def restored_id(df: DataFrame, *cols: str) -> DataFrame:
     return df.withColumns({c: F.when(F.col(c) != NO_ID, F.col(c)) for c in ("doc_id", *cols)})
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows holding about ``most_bytes`` of ``column``, so
     a task's memory follows the longest text and not the number of rows in a batch."""
     sizes = pa.compute.binary_length(batch.column(column)).to_pylist()

@@ -20,11 +20,11 @@ class ChunkTokenizer:
     A chunk is a run without white space and the one space before it, or a run of white
     space. Byte-level and word-end BPE files never join text across such a border, so the
     ids of a text are those of its chunks in order. Known chunks are forgotten once they
-    reach ``keep`` in number or 32 times that in characters, which bounds the memory.
+    reach ``keep`` in number or 16 times that in characters, which bounds the memory.
     Strings of special tokens are ordinary text.
     """
 
-    def __init__(self, path: str, keep: int = 300_000):
+    def __init__(self, path: str, keep: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         from tokenizers import Tokenizer
 
@@ -42,7 +42,7 @@ class ChunkTokenizer:
 
     def _learn(self, chunks: set[str]) -> None:
         new = [c for c in chunks if c not in self._known]
-        if len(self._known) + len(new) > self._keep or self._chars > 32 * self._keep:
+        if len(self._known) + len(new) > self._keep or self._chars > 16 * self._keep:
             self._forget()
             new = list(chunks)
         if not new:
