@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainline.llm.tables import as_batch, id_and_text, restored_id, slices, stored
-from rainline.llm.tokens import ChunkTokenizer, id_type, with_end
+from rainline.llm.tokens import chunk_tokenizer, id_type, with_end
 
 GROUP = 40_000  # pieces packed together
 
@@ -32,7 +32,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, length: int =
                         ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ChunkTokenizer(tokenizer_file)
+        tokenizer = chunk_tokenizer(tokenizer_file)
         kind, row = id_type(max(tokenizer.vocabulary, end_id + 1)), TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in slices(batch, "text"):

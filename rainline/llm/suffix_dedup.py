@@ -80,7 +80,7 @@ def segments(text: np.ndarray, doc_ends: np.ndarray, doc_ids: np.ndarray, length
     last = np.flatnonzero(inside & np.r_[fresh[1:] | ~inside[1:], True])
     out = np.zeros(len(starts), _RECORD)
     doc = np.searchsorted(doc_ends, starts, side="right")
-    out["anchor"] = order[anchors[starts]]
+    out["anchor"] = order[anchors[starts]] * _U(0x94D049BB133111EB)  # the smallest hashes, spread over all values again
     out["content"] = (sums[last + length] - sums[starts]) * powers.down[starts] ^ (last - starts).astype(_U)
     out["doc"], out["start"], out["more"] = doc_ids[doc], starts - begins[doc], last - starts
     return out

@@ -25,7 +25,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: a lost executor re-reads files instead of repeating the work.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 
 from rainline.config import new_run_dir
 from rainline.llm.tables import as_batch, id_and_text, restored_id, slices, stored
-from rainline.llm.tokens import ChunkTokenizer, id_type, with_end
+from rainline.llm.tokens import chunk_tokenizer, id_type, with_end
 
 # For each control byte, the lengths of its four ranks.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.int64) + 1
@@ -84,12 +84,12 @@ def write(docs: DataFrame, tokenizer_file: str, end_id: int = 2, id_col: str = "
     empty table gives no file. A repeated task writes a new file and only the successful
     attempt's name is listed.
     """
-    vocabulary = max(ChunkTokenizer(tokenizer_file).vocabulary, end_id + 1)
+    vocabulary = max(chunk_tokenizer(tokenizer_file).vocabulary, end_id + 1)
     kind = id_type(vocabulary)
     token_schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())])
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ChunkTokenizer(tokenizer_file)
+        tokenizer = chunk_tokenizer(tokenizer_file)
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, ends = with_end(*tokenizer.encode(part.column("text").to_pylist()), end_id)

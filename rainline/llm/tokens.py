@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -66,6 +67,12 @@ class ChunkTokenizer:
         return ids, ends[np.cumsum(np.fromiter(map(len, chunks), np.int64, len(chunks)))]
 
 
+@lru_cache(1)
+def chunk_tokenizer(path: str) -> ChunkTokenizer:
+    """The process's tokenizer for a file; tasks that follow each other share what it knows."""
+    return ChunkTokenizer(path)
+
+
 def with_end(ids: np.ndarray, ends: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Append ``end_id`` to each text's ids."""
     return np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
