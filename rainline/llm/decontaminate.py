@@ -39,7 +39,7 @@ class ItemIndex:
 
     def __init__(self, items: Sequence[tuple[int, str]], k1: float = 1.2, b: float = 0.75):
         self.ids = [i for i, _ in items]
-        self.words = [_WORD.findall(text.lower()) for _, text in items]
+        self.words = [_WORD.findall(text.casefold()) for _, text in items]
         counts = [Counter(w) for w in self.words]
         held = Counter(w for c in counts for w in c)
         self.terms = {w: k for k, w in enumerate(held)}
@@ -115,7 +115,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, passage_words: int = 128, shar
                 for part in slices(batch, "text"):
                     out = []
                     for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                        words = _WORD.findall(text.lower())
+                        words = _WORD.findall(text.casefold())
                         terms = np.fromiter((index.terms.get(w, none) for w in words), np.int64, len(words))
                         found: dict[int, float] = {}
                         for start, items in hits(terms, 0, max(1, -(-len(words) // half) - 1)):

@@ -73,7 +73,8 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(giver: list[int], taker: list[int], lengths: list[int], room: int, fuller: int) -> tuple[int, tuple[int, ...]] | None:
+def _exchange(giver: list[int], taker: list[int], lengths: list[int], room: int,
+              fuller: int) -> tuple[int, tuple[int, ...]] | None:
     """The giver's item and the taker's items (none, one or two) whose exchange fills the
     taker most, at most by ``room``. ``fuller``: fill of the taker less that of the giver;
     a gain g raises the squared fills if g + fuller > 0."""
@@ -98,9 +99,12 @@ def local_search(bins: list[list[int]], lengths: list[int], size: int, effort: i
     fills = [sum(lengths[i] for i in b) for b in bins]
     live = sorted((b for b in range(len(bins)) if fills[b] < size), key=fills.__getitem__)
     count = len(bins)
-    while live and count > fewest and effort > 0:
-        giver, moved = live[0], False
-        for taker in reversed(live[1:]):
+    at = 0
+    while at < len(live) and count > fewest and effort > 0:
+        giver, moved = live[at], False
+        for taker in reversed(live):
+            if taker == giver:
+                continue
             effort -= 1
             found = _exchange(bins[giver], bins[taker], lengths, size - fills[taker], fills[taker] - fills[giver])
             if found:
@@ -113,11 +117,9 @@ def local_search(bins: list[list[int]], lengths: list[int], size: int, effort: i
                 moved = True
             if not bins[giver] or effort <= 0:
                 break
-        if not bins[giver]:
-            count -= 1
-        if not moved or not bins[giver]:
-            live.pop(0)  # empty, or no exchange with it helps
-        live = sorted((b for b in live if fills[b] < size), key=fills.__getitem__)
+        count -= not bins[giver]
+        live = sorted((b for b in live if 0 < fills[b] < size), key=fills.__getitem__)
+        at = 0 if moved else at + 1  # a change can open a way for any other sequence
     return [b for b in bins if b]
 
 
