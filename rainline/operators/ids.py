@@ -5,8 +5,8 @@ task. Instead rows are range-partitioned on the sort key (Spark samples the key
 balanced ranges) and sorted inside each partition. Within a partition,
 ``monotonically_increasing_id`` then counts rows in sort order, and a tiny table of
 per-partition row counts (one row per partition) gives each partition its offset. The
-result is one shuffle, one small aggregation and a broadcast of at most
-``spark.sql.shuffle.partitions`` rows, whatever the data size.
+tagged rows are stored first: range boundaries come from a sample, so a second run of the
+same shuffle could deal rows differently, and offsets must fit the rows they number.
 
 The sort key should be unique (a row number, a key's first position, or all columns of
 distinct rows); rows with equal keys get distinct ids in an unspecified order.
@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from rainline.config import new_run_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
 
 
@@ -36,6 +38,9 @@ def gapless_ids(df: DataFrame, order: Sequence[str | Column], id_col: str = "rid
     cols = _sort_cols(order)
     ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
     tagged = ranged.withColumns({"__pid": F.spark_partition_id(), "__mid": F.monotonically_increasing_id()})
+    path = new_run_dir(spark, "numbered_rows")
+    tagged.write.parquet(path)
+    tagged = spark.read.schema(tagged.schema).parquet(path)
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__pid",

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,8 +41,14 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a written table with its declared schema, in the schema's column order."""
-    df = spark.read.parquet(path)
+    """Read a written table with its declared schema, in the schema's column order. A
+    partitioned table without rows has no file to infer from and reads as empty."""
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], schema)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

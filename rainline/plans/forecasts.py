@@ -214,9 +214,12 @@ def fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Mutation variants over the hourly table -------------------------------------------------
 
 def _ordered_batch(spark: SparkSession, tables_dir: str, drop_null_time: bool) -> tuple[DataFrame, DataFrame]:
+    """The hourly batch, each reply once and parsed once, and the stored table."""
     replies = read_replies(spark, tables_dir, "hourly")
-    stored = read_table(spark, tables_dir, "weather_forecast")
-    return hourly_batch(replies, drop_null_time=drop_null_time), stored
+    batch = hourly_batch(replies, drop_null_time=drop_null_time).dropDuplicates(FLAT_KEY)
+    path = new_run_dir(spark, "hourly_batch")
+    batch.write.parquet(path)
+    return spark.read.schema(batch.schema).parquet(path), read_table(spark, tables_dir, "weather_forecast")
 
 
 def _write_state(spark: SparkSession, state: DataFrame, name: str) -> DataFrame:
@@ -310,11 +313,13 @@ def append_checked(spark: SparkSession, tables_dir: str) -> Appended:
 
 def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly table after an all-or-nothing append of the batch; on rejection the
-    violation report is logged through ``ConstraintViolation`` and the table is returned
-    unchanged."""
+    violations are written as a table, whose path is logged, and the stored table is
+    returned unchanged."""
     result = append_checked(spark, tables_dir)
     if not result.ok:
-        log.warning("append_rows: batch rejected by constraint check; table left unchanged")
+        report = new_run_dir(spark, "append_violations")
+        result.violations.write.parquet(report)
+        log.warning("append_rows: batch rejected, table left unchanged; violations: %s", report)
     return result.table
 
 

@@ -135,7 +135,7 @@ def apply_overrides(df: DataFrame, name_col: str, overrides: DataFrame) -> DataF
     latitude, longitude``), whatever the current value."""
     o = overrides.select(F.col("name").alias("__oname"), F.col("latitude").alias("__olat"),
                          F.col("longitude").alias("__olon")).dropDuplicates(["__oname"])
-    j = df.join(F.broadcast(o), on=F.col(name_col) == F.col("__oname"), how="left")
+    j = df.join(o, on=F.col(name_col) == F.col("__oname"), how="left")
     hit = F.col("__oname").isNotNull()
     return (j.withColumns({"latitude": F.when(hit, F.col("__olat")).otherwise(F.col("latitude")),
                            "longitude": F.when(hit, F.col("__olon")).otherwise(F.col("longitude"))})

@@ -70,7 +70,7 @@ def parse_json_observations(replies: DataFrame) -> DataFrame:
                                        F.col("__name"), F.col("__prov"), fields))
 
 
-_STATIONS_FRAGMENT = r"(?s)(<Stations(?:\s[^>]*)?>.*?</Stations>)"
+_STATIONS_FRAGMENT = r"(?s)(<Stations(?:\s[^>]*)?(?<!/)>.*?</Stations>)"
 _STATION_SCHEMA = (
     "struct<Station: array<struct<StationNameThai: string, Province: string, Observation: array<struct<"
     + ", ".join(f"{f}: string" for f in OBS_FIELDS) + ">>>>>"
@@ -104,7 +104,7 @@ def parse_xml_observations(replies: DataFrame) -> DataFrame:
                                        F.col("__name"), F.col("__prov"), fields))
 
 
-_STATIONS_FRAGMENT = r"(?s)(<Stations(?:\s[^>]*)?>.*?</Stations>)"
+_STATIONS_FRAGMENT = r"(?s)(<Stations(?:\s[^>]*)?(?<!/)>.*?</Stations>)"
 _STATION_SCHEMA = (
     "struct<Station: array<struct<StationNameThai: string, Province: string, Observation: array<struct<"
     + ", ".join(f"{f}: string" for f in OBS_FIELDS) + ">>>>>"

@@ -65,15 +65,11 @@ def jdbc_source(spark: SparkSession, url: str, query: str, properties: dict | No
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy scan at least one partition per core.
+    """Deal rows with large text payloads to ``spark.rainline.parseTasks`` tasks.
 
-    A small table of large text payloads can come back as a couple of splits (one per
-    Parquet row group), which leaves most cores idle while bodies are parsed. Only then
-    is it round-robin repartitioned; a large input already has one split per
-    ``spark.sql.files.maxPartitionBytes`` and is left alone, so no payload shuffle is
-    added at scale.
+    A few megabytes of payloads can arrive as one split and keep one core busy while they
+    are parsed. The setting belongs to runs over such small inputs; without it the scan's
+    own splits are parsed where they are read and no payload is shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    tasks = df.sparkSession.conf.get("spark.rainline.parseTasks", None)
+    return df.repartition(int(tasks)) if tasks else df

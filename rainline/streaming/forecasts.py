@@ -72,9 +72,11 @@ class ForecastIngest:
         # affects prunes the rest of the history.
         write_table(rows, f"{self.candidates}/batch={batch_id}", partition_by=[DAY])
 
+        # The schema is declared because a batch without a loadable row writes no file.
+        landed = spark.read.schema(rows.schema)
         failed = spark.read.parquet(self.status).select(*replies_src.FETCH_KEY).distinct()
-        cand = spark.read.parquet(self.candidates)
-        days = spark.read.parquet(f"{self.candidates}/batch={batch_id}").select(DAY).distinct()
+        cand = landed.parquet(self.candidates)
+        days = landed.parquet(f"{self.candidates}/batch={batch_id}").select(DAY).distinct()
         newly_failed = spark.read.parquet(f"{self.status}/batch={batch_id}").select(*replies_src.FETCH_KEY).distinct()
         if not newly_failed.isEmpty():
             retracted = cand.join(newly_failed, on=replies_src.FETCH_KEY, how="left_semi").select(DAY)
@@ -87,8 +89,11 @@ class ForecastIngest:
         base_days = (self.base.withColumn(DAY, local_date(F.col("forecast_datetime")))
                      .join(F.broadcast(days), on=DAY, how="left_semi"))
         state = merge.upsert(base_days.drop(DAY), live, HOURLY_KEY, ROW_ORDER)
+        state = state.withColumn(DAY, local_date(F.col("forecast_datetime")))
+        # A row without a location stands in every affected day, so that a day which a late
+        # failure empties is overwritten too.
         merge_partitions(spark, self.target, f"{self.staging}/batch={batch_id}",
-                         state.withColumn(DAY, local_date(F.col("forecast_datetime"))), [DAY], ["coordinate_id"])
+                         state.unionByName(days, allowMissingColumns=True), [DAY], ["coordinate_id"])
         days.unpersist()
 
     def run(self, source_path: str, max_files_per_trigger: int | None = None) -> None:
@@ -103,7 +108,7 @@ class ForecastIngest:
         q.awaitTermination()
 
     def table(self) -> DataFrame:
-        return read_back(self.spark, self.target, WEATHER_FORECAST)
+        return read_back(self.spark, self.target, WEATHER_FORECAST).where(F.col("coordinate_id").isNotNull())
 
 
 def stream_path(path: str) -> str:

@@ -192,3 +192,18 @@ def test_collect_in_order_keeps_duplicates(spark):
 def test_normalize_headers(spark):
     df = spark.createDataFrame([(1, 2)], "`  Province (Thai) ` int, `Postal Code` int")
     assert normalize_headers(df).columns == ["province_(thai)", "postal_code"]
+
+
+def test_ids_stay_gapless_when_rows_carry_other_columns(spark):
+    from pyspark.sql import functions as F
+
+    from rainline.operators import ids
+
+    # The text column makes rows of uneven size, so range boundaries are sampled anew.
+    rows = spark.range(60_000).select(F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("t"), F.lit(1).alias("n"))
+    for _ in range(2):
+        out = ids.gapless_ids(rows, ["k"], "rid").select("rid", "k").orderBy("k").toPandas()
+        assert out["rid"].tolist() == list(range(1, 60_001))
+    keyed = spark.range(40_000).select((F.col("id") % 15_000).alias("key"), F.col("id").alias("at"))
+    seen = ids.first_seen_ids(keyed, ["key"], "at", "K", "kid").toPandas()
+    assert (seen["kid"] == "K" + (seen["key"] + 1).astype(str)).all()
