@@ -9,6 +9,7 @@ merge.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -16,6 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rainline.config import new_run_dir
+
+log = logging.getLogger("rainline")
+
 
 def layout(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str] = ()) -> DataFrame:
     """Range-partition rows on (partition columns, cluster columns) before a write.
@@ -77,6 +82,14 @@ def touched_partitions(batch: DataFrame, partition_cols: Sequence[Column | str])
     return batch.select(*[F.col(c) if isinstance(c, str) else c for c in partition_cols]).distinct()
 
 
+def write_report(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Write what a load left out as a table of its own, log the folder, and read it back."""
+    path = new_run_dir(spark, name)
+    rows.write.parquet(path)
+    log.info("%s: %s", name, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Headed CSV files without an index column: UTF-8, fields with commas, quotes or line
     breaks quoted with ``"`` and inner quotes doubled, NULL as an empty field, arrays as

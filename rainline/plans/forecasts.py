@@ -26,7 +26,7 @@ from rainline.functions.angles import compass16
 from rainline.functions.time import local_date, parse_instant
 from rainline.operators import merge
 from rainline.operators.constraints import key_violations
-from rainline.operators.store import read_back, write_table
+from rainline.operators.store import read_back, write_report, write_table
 from rainline.schemas import (CURRENT_KEY, DAILY_KEY, DOUBLE_MEASURES, FORECAST_AS_CURRENT,
                               HOURLY_KEY, MEASURES, WEATHER_FORECAST, WEATHER_FORECAST_10DAYS)
 from rainline.sources import forecasts as replies_src
@@ -128,8 +128,9 @@ def stage_winners(spark: SparkSession, batch: DataFrame, key: list[str], schema,
 
 def load_hourly(spark: SparkSession, replies: DataFrame, stored: DataFrame, path: str | None = None) -> Load:
     """Upsert every successful hourly fetch into the stored table; all columns of a
-    stored key are replaced by the key's winning row. Writes nothing when no fetch loads."""
-    failures = replies_src.fetch_failures(replies)
+    stored key are replaced by the key's winning row. The failed fetches are written as a
+    table of their own; the hourly table is not written when no fetch loads."""
+    failures = write_report(spark, replies_src.fetch_failures(replies), "failed_fetches")
     winners = stage_winners(spark, hourly_batch(replies), HOURLY_KEY, WEATHER_FORECAST, "hourly_winners")
     if winners.isEmpty():
         return Load(stored, None, failures, False)
@@ -317,9 +318,8 @@ def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     returned unchanged."""
     result = append_checked(spark, tables_dir)
     if not result.ok:
-        report = new_run_dir(spark, "append_violations")
-        result.violations.write.parquet(report)
-        log.warning("append_rows: batch rejected, table left unchanged; violations: %s", report)
+        write_report(spark, result.violations, "append_violations")
+        log.warning("append_rows: batch rejected, table left unchanged")
     return result.table
 
 

@@ -24,30 +24,27 @@ def _since(as_of: str, days: int, zone: str = LOCAL_ZONE) -> Column:
     return instant_lit(local_midnight(start, zone))
 
 
+def completeness(rows: DataFrame, day: Column, name: str) -> DataFrame:
+    """Per day, newest first: row count, non-NULL counts of temperature, humidity and
+    pressure, and each as a percentage rounded to 2 places (halves away from zero)."""
+    measures = {"temperature": "tc", "humidity": "rh", "pressure": "slp"}
+    g = rows.groupBy(day.alias(name)).agg(F.count(F.lit(1)).alias("total_records"),
+                                          *[F.count(c).alias(f"records_with_{m}") for m, c in measures.items()])
+
+    def pct(c: str) -> Column:
+        exact = F.col(c).cast("decimal(20,0)") * F.lit(100) / F.col("total_records").cast("decimal(20,0)")
+        return F.round(exact, 2).cast("double")
+
+    return g.select("*", *[pct(f"records_with_{m}").alias(f"{m}_completeness_pct") for m in measures]).orderBy(F.desc(name))
+
+
 def data_quality(forecasts: DataFrame, as_of: str = QUALITY_AS_OF, days: int = QUALITY_DAYS,
                  zone: str = LOCAL_ZONE) -> DataFrame:
     """Per local ingestion date since ``as_of - days``: row count, non-NULL counts of
     temperature, humidity and pressure, and each as a percentage rounded to 2 places
     (halves away from zero), newest date first."""
     recent = forecasts.where(F.col("created_at") >= _since(as_of, days, zone))
-    g = recent.groupBy(local_date(F.col("created_at"), zone).alias("ingestion_date")).agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.count("tc").alias("records_with_temperature"),
-        F.count("rh").alias("records_with_humidity"),
-        F.count("slp").alias("records_with_pressure"),
-    )
-
-    def pct(c: str) -> Column:
-        exact = F.col(c).cast("decimal(20,0)") * F.lit(100) / F.col("total_records").cast("decimal(20,0)")
-        return F.round(exact, 2).cast("double")
-
-    return g.select(
-        "ingestion_date", "total_records", "records_with_temperature", "records_with_humidity",
-        "records_with_pressure",
-        pct("records_with_temperature").alias("temperature_completeness_pct"),
-        pct("records_with_humidity").alias("humidity_completeness_pct"),
-        pct("records_with_pressure").alias("pressure_completeness_pct"),
-    ).orderBy(F.col("ingestion_date").desc())
+    return completeness(recent, local_date(F.col("created_at"), zone), "ingestion_date")
 
 
 def forecast_data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,9 +101,9 @@ def upcoming(forecasts: DataFrame, coordinates: DataFrame, as_of: str = UPCOMING
     """Stored forecasts dated ``as_of`` or later (local date) of active locations, with
     the location's name and position, unordered. Every stored row qualifies; this is not
     a latest-per-key selection."""
-    f = forecasts.withColumns({"date": local_date(F.col("forecast_datetime"), zone),
+    f = forecasts.where(F.col("forecast_datetime") >= instant_lit(local_midnight(as_of, zone)))
+    f = f.withColumns({"date": local_date(F.col("forecast_datetime"), zone),
                                "hour": local_hour(F.col("forecast_datetime"), zone)})
-    f = f.where(F.col("date") >= F.lit(_dt.date.fromisoformat(as_of)))
     active = coordinates.where(F.col("is_active") == F.lit(True)).select(
         F.col("id").alias("coordinate_id"), "location_name", "latitude", "longitude")
     j = f.join(active, on="coordinate_id", how="inner")

@@ -9,7 +9,7 @@ from rainline.config import LOCAL_ZONE, new_run_dir
 from rainline.functions.text import strip_ws
 from rainline.functions.time import parse_local_or_offset
 from rainline.operators import merge
-from rainline.operators.store import read_back, write_table
+from rainline.operators.store import read_back, write_report, write_table
 from rainline.schemas import CURRENT_OBSERVATION_KEY, OBSERVATION_NUMBERS, WEATHER_CURRENT
 from rainline.sources import observations as obs_src
 from rainline.sources.tables import read_table, spread
@@ -27,7 +27,11 @@ def observations_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def observations_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return obs_src.parse_observations(spread(read_table(spark, tables_dir, "observation_replies")))
+    """Every feed through the parser its content type selects; payloads that do not parse
+    are written as a table of their own."""
+    replies = spread(read_table(spark, tables_dir, "observation_replies"))
+    write_report(spark, obs_src.unparsable_payloads(replies), "unparsable_payloads")
+    return obs_src.parse_observations(replies)
 
 
 def observation_batch(replies: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -48,8 +52,10 @@ def insert_unseen(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def current_observations_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Observation table, initially empty, after loading every feed once."""
+    """Observation table, initially empty, after loading every feed once. Payloads that do
+    not parse are written as a table of their own."""
     replies = spread(read_table(spark, tables_dir, "observation_replies"))
+    write_report(spark, obs_src.unparsable_payloads(replies), "unparsable_payloads")
     target = spark.createDataFrame([], WEATHER_CURRENT)
     state = insert_unseen(target, observation_batch(replies))
     path = new_run_dir(spark, "weather_current")
@@ -57,10 +63,6 @@ def current_observations_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_back(spark, path, WEATHER_CURRENT)
 
 
-def observation_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return obs_src.unparsable_payloads(spread(read_table(spark, tables_dir, "observation_replies")))
-
-
 def incremental_observations_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observation table kept current by streaming the landed feeds."""
     from rainline.config import table_path

@@ -7,8 +7,12 @@ key beforehand (the highest mapping id wins, a NULL value included).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from rainline.config import RunClock, new_run_dir, table_path
 from rainline.functions.text import unit_short
@@ -16,7 +20,7 @@ from rainline.operators import merge
 from rainline.operators.ids import continue_ids
 from rainline.operators.lookup import lookup_map, lookup_table
 from rainline.operators.shaping import between_dates, date_range_filter, project_rename
-from rainline.operators.store import export_csv, overwrite_table as overwrite_stored, read_back, read_csv, write_table
+from rainline.operators.store import overwrite_table as overwrite_stored, read_back, read_csv, write_table
 from rainline.schemas import DAILY_PRODUCT_PRICES, MAPPING_LIST, PRODUCTS, PRODUCTS_PRICE
 from rainline.sources.tables import read_table, table_scan as scan_table
 
@@ -182,9 +186,10 @@ def product_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replicate(source: DataFrame, replica: DataFrame, key: list[str]) -> DataFrame:
-    """Upsert a source copy into a replica on ``key``; rows sharing a key are
-    interchangeable copies, so any one is kept. Source deletes are not propagated."""
-    return merge.upsert(replica, source, key, order=[F.lit(0)])
+    """Upsert a source copy into a replica on ``key``; of rows sharing a key the greatest
+    in ``PRICE_COLS``, then in all other columns, stays. Source deletes are not propagated."""
+    order = PRICE_COLS + [c for c in source.columns if c not in PRICE_COLS]
+    return merge.upsert(replica, source, key, order)
 
 
 def replicate_gold_prices(spark: SparkSession, tables_dir: str, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
@@ -201,34 +206,73 @@ def replicate_gold_prices(spark: SparkSession, tables_dir: str, start: str = RAN
 
 def load_mapping_csv(spark: SparkSession, csv_path: str, target: DataFrame | None = None) -> DataFrame:
     """Upsert a headed mapping CSV (read with the declared 11-text-column schema) into
-    the mapping table on id; an id repeated in the file takes its later line. An absent
-    target is created empty."""
+    the mapping table on id and store it; an id repeated in the file takes its later line.
+    An absent target is created."""
     rows = read_csv(spark, csv_path, MAPPING_LIST)
     rows = rows.withColumn("__line", F.monotonically_increasing_id())
     target = target if target is not None else spark.createDataFrame([], MAPPING_LIST)
-    return merge.upsert(target, rows, ["id"], ["__line"])
-
-
-def export_mapping_csv(mapping: DataFrame, path: str) -> None:
-    export_csv(mapping.coalesce(1), path)
+    return _stored(merge.upsert(target, rows, ["id"], ["__line"]), "mapping_list", MAPPING_LIST)
 
 
-def market_price_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole market-price job: replicate the price table for the range, then rebuild
-    products and product prices from the replica; returns the product prices."""
-    replica_path = new_run_dir(spark, "daily_product_prices_replica")
-    cond = between_dates("date_time", RANGE_START, RANGE_END)
-    source = scan_table(spark, table_path(tables_dir, "daily_product_prices"), DAILY_PRODUCT_PRICES, cond)
-    write_table(replicate(source, spark.createDataFrame([], DAILY_PRODUCT_PRICES), ["date_time", "product_id"]), replica_path)
-    replica = read_back(spark, replica_path, DAILY_PRODUCT_PRICES).persist()
-    mapping = read_table(spark, tables_dir, "mapping_list")
-    products = merge.upsert(spark.createDataFrame([], PRODUCTS), derive_products(replica, mapping), ["id"],
-                            ["name_th", "group_name", "category_name"])
-    write_table(products, new_run_dir(spark, "products"))
-    target = spark.createDataFrame([], PRODUCTS_PRICE)
-    batch = derive_product_prices(replica, mapping, target)
-    state = merge.upsert(target, batch, ["product_id", "date"], ["id"])
-    path = new_run_dir(spark, "products_price")
+def _stored(state: DataFrame, name: str, schema: T.StructType) -> DataFrame:
+    path = new_run_dir(state.sparkSession, name)
     write_table(state, path)
-    replica.unpersist()
-    return read_back(spark, path, PRODUCTS_PRICE)
+    return read_back(state.sparkSession, path, schema)
+
+
+@dataclass
+class Market:
+    """The market job's stored tables; all are absent before the first run."""
+
+    replica: DataFrame | None = None
+    mapping: DataFrame | None = None
+    products: DataFrame | None = None
+    prices: DataFrame | None = None
+
+
+def refresh_market(spark: SparkSession, tables_dir: str, mapping_csv: str, stored: Market = Market(),
+                   start: str = RANGE_START, end: str = RANGE_END, run: RunClock = RUN_CLOCK) -> Market:
+    """The whole market-price job for a date range, continuing the tables in ``stored``:
+    copy the range into the replica, load the mapping file, then derive products and
+    numbered prices from the replica and upsert them."""
+    def existing(table: DataFrame | None, schema: T.StructType) -> DataFrame:
+        return table if table is not None else spark.createDataFrame([], schema)
+
+    in_range = between_dates("date_time", start, end)
+    source = scan_table(spark, table_path(tables_dir, "daily_product_prices"), DAILY_PRODUCT_PRICES, in_range)
+    replica = _stored(replicate(source, existing(stored.replica, DAILY_PRODUCT_PRICES), ["date_time", "product_id"]),
+                      "daily_product_prices_replica", DAILY_PRODUCT_PRICES)
+    mapping = load_mapping_csv(spark, mapping_csv, stored.mapping)
+    copied = replica.where(in_range)
+    products = merge.upsert(existing(stored.products, PRODUCTS), derive_products(copied, mapping, run), ["id"],
+                            ["name_th", "group_name", "category_name"])
+    earlier = existing(stored.prices, PRODUCTS_PRICE)
+    prices = merge.upsert(earlier, derive_product_prices(copied, mapping, earlier, run), ["product_id", "date"], ["id"])
+    return Market(replica, mapping, _stored(products, "products", PRODUCTS), _stored(prices, "products_price", PRODUCTS_PRICE))
+
+
+def price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's mean price per day beside its last priced day (``prev_date``,
+    ``prev_price``, ``ratio``) and the mean of its priced days in the week up to that day.
+    Repeated price rows count once."""
+    rows = read_table(spark, tables_dir, "daily_product_prices").where("product_id is not null and avg_price is not null").distinct()
+    daily = rows.groupBy("product_id", F.to_date("date_time").alias("price_date")).agg(F.avg("avg_price").alias("price"))
+    by_day = Window.partitionBy("product_id").orderBy("price_date")
+    week = Window.partitionBy("product_id").orderBy(F.unix_date("price_date")).rangeBetween(-6, Window.currentRow)
+    moves = daily.withColumns({"prev_date": F.lag("price_date").over(by_day), "prev_price": F.lag("price").over(by_day),
+                               "week_price": F.avg("price").over(week)})
+    ratio = F.when(F.col("prev_price") != 0, F.col("price") / F.col("prev_price"))
+    return moves.select("product_id", "price_date", "price", "prev_date", "prev_price", ratio.alias("ratio"), "week_price")
+
+
+PRICE_MOVES_SQL = """
+WITH daily AS (
+  SELECT product_id, date_time::DATE AS price_date, avg(avg_price) AS price
+  FROM (SELECT DISTINCT * FROM daily_product_prices WHERE product_id IS NOT NULL AND avg_price IS NOT NULL)
+  GROUP BY ALL)
+SELECT product_id, price_date, price, lag(price_date) OVER days AS prev_date, lag(price) OVER days AS prev_price,
+       CASE WHEN lag(price) OVER days <> 0 THEN price / lag(price) OVER days END AS ratio,
+       avg(price) OVER (PARTITION BY product_id ORDER BY price_date
+                        RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS week_price
+FROM daily WINDOW days AS (PARTITION BY product_id ORDER BY price_date)
+"""

@@ -8,8 +8,11 @@ Payloads that do not parse give no rows and are reported by ``unparsable_payload
 
 from __future__ import annotations
 
+from xml.etree import ElementTree
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rainline.functions.text import clean_text, lenient_number
 from rainline.schemas import OBSERVATION_NUMBERS
@@ -70,65 +73,34 @@ def parse_json_observations(replies: DataFrame) -> DataFrame:
                                        F.col("__name"), F.col("__prov"), fields))
 
 
-_STATIONS_FRAGMENT = r"(?s)(<Stations(?:\s[^>]*)?(?<!/)>.*?</Stations>)"
-_STATION_SCHEMA = (
-    "struct<Station: array<struct<StationNameThai: string, Province: string, Observation: array<struct<"
-    + ", ".join(f"{f}: string" for f in OBS_FIELDS) + ">>>>>"
-)
-
-
-def _xml_well_formed(body: Column) -> Column:
-    chk = F.from_xml(body, "struct<_c: string, _corrupt_record: string>", {"mode": "PERMISSIVE"})
-    return body.isNotNull() & chk["_corrupt_record"].isNull()
-
-
-def parse_xml_observations(replies: DataFrame) -> DataFrame:
-    """XML payloads: every ``Station`` child of a ``Stations`` element at any depth, in
-    document order, and each of its ``Observation`` children. Element text is used and
-    attributes are ignored; malformed documents give no rows."""
-    base = replies.where(~is_json(F.col("content_type"))).where(_xml_well_formed(F.col("body")))
-    frags = F.regexp_extract_all(F.col("body"), F.lit(_STATIONS_FRAGMENT), 1)
-    per_fragment = F.transform(frags, lambda f: F.from_xml(f, _STATION_SCHEMA)["Station"])
-    stations = F.flatten(F.filter(per_fragment, lambda a: a.isNotNull()))
-    st = base.select("reply_id", F.posexplode(stations).alias("station_pos", "s")).where(_is_object(F.col("s")))
-    s = F.col("s")
-    obs_v = F.when(_nonempty(_vget(s, "$.Observation", "variant")), _vget(s, "$.Observation", "variant")) \
-        .when(_nonempty(_vget(s, "$.Observations", "variant")), _vget(s, "$.Observations", "variant"))
-    obs_list = F.coalesce(_vget(obs_v, "$", "array<variant>"),
-                          F.when(_is_object(obs_v), F.array(obs_v)))
-    st = st.select("reply_id", "station_pos", _vget(s, "$.StationNameThai").alias("__name"),
-                   _vget(s, "$.Province").alias("__prov"), obs_list.alias("__obs"))
-    ob = st.select("*", F.posexplode("__obs").alias("obs_pos", "o")).where(_is_object(F.col("o")))
-    fields = {f: _vget(F.col("o"), f"$.{f}") for f in OBS_FIELDS}
-    return ob.select(*_observation_row(F.col("reply_id"), F.col("station_pos"), F.col("obs_pos"),
-                                       F.col("__name"), F.col("__prov"), fields))
-
-
-_STATIONS_FRAGMENT = r"(?s)(<Stations(?:\s[^>]*)?(?<!/)>.*?</Stations>)"
-_STATION_SCHEMA = (
-    "struct<Station: array<struct<StationNameThai: string, Province: string, Observation: array<struct<"
-    + ", ".join(f"{f}: string" for f in OBS_FIELDS) + ">>>>>"
-)
+_XML_OBSERVATION = T.StructType([T.StructField(f, T.StringType()) for f in OBS_FIELDS])
+_XML_STATION = (T.StructType().add("name", T.StringType()).add("province", T.StringType())
+                .add("observations", T.ArrayType(_XML_OBSERVATION)))
 
 
-def _xml_well_formed(body: Column) -> Column:
-    chk = F.from_xml(body, "struct<_c: string, _corrupt_record: string>", {"mode": "PERMISSIVE"})
-    return body.isNotNull() & chk["_corrupt_record"].isNull()
+@F.udf(T.ArrayType(_XML_STATION), useArrow=True)
+def _xml_stations(body: str | None) -> list[tuple] | None:
+    """The stations of a document in document order; NULL if it is not well-formed XML."""
+    try:
+        root = ElementTree.fromstring(body or "")
+    except ElementTree.ParseError:
+        return None
+    listed = {station for parent in root.iter("Stations") for station in parent.findall("Station")}
+    return [(station.findtext("StationNameThai"), station.findtext("Province"),
+             [tuple(map(observation.findtext, OBS_FIELDS)) for observation in station.findall("Observation")])
+            for station in root.iter("Station") if station in listed]
 
 
 def parse_xml_observations(replies: DataFrame) -> DataFrame:
     """XML payloads: every ``Station`` child of a ``Stations`` element at any depth, in
     document order, and each of its ``Observation`` children. Element text is used and
     attributes are ignored; malformed documents give no rows."""
-    base = replies.where(~is_json(F.col("content_type"))).where(_xml_well_formed(F.col("body")))
-    frags = F.regexp_extract_all(F.col("body"), F.lit(_STATIONS_FRAGMENT), 1)
-    stations = F.flatten(F.transform(frags, lambda f: F.coalesce(F.from_xml(f, _STATION_SCHEMA)["Station"],
-                                                               F.array().cast("array<" + _STATION_SCHEMA[len("struct<Station: array<"):-2] + ">"))))
-    st = base.select("reply_id", F.posexplode(stations).alias("station_pos", "s"))
-    ob = st.select("*", F.posexplode(F.col("s.Observation")).alias("obs_pos", "o"))
+    st = (replies.where(~is_json(F.col("content_type")))
+          .select("reply_id", F.posexplode(_xml_stations("body")).alias("station_pos", "s")))
+    ob = st.select("*", F.posexplode(F.col("s.observations")).alias("obs_pos", "o"))
     fields = {f: F.col("o")[f] for f in OBS_FIELDS}
     return ob.select(*_observation_row(F.col("reply_id"), F.col("station_pos"), F.col("obs_pos"),
-                                       F.col("s.StationNameThai"), F.col("s.Province"), fields))
+                                       F.col("s.name"), F.col("s.province"), fields))
 
 
 def parse_observations(replies: DataFrame) -> DataFrame:
@@ -138,8 +110,6 @@ def parse_observations(replies: DataFrame) -> DataFrame:
 
 def unparsable_payloads(replies: DataFrame) -> DataFrame:
     """Payloads that failed to parse: ``reply_id, fetched_at, format``."""
-    j = is_json(F.col("content_type"))
-    bad_json = j & F.try_parse_json(F.col("body")).isNull()
-    bad_xml = ~j & ~_xml_well_formed(F.col("body"))
-    return replies.where(bad_json | bad_xml).select(
-        "reply_id", "fetched_at", F.when(j, F.lit("json")).otherwise(F.lit("xml")).alias("format"))
+    json, xml = replies.where(is_json(F.col("content_type"))), replies.where(~is_json(F.col("content_type")))
+    return (json.where(F.try_parse_json("body").isNull()).select("reply_id", "fetched_at", F.lit("json").alias("format"))
+            .unionByName(xml.where(_xml_stations("body").isNull()).select("reply_id", "fetched_at", F.lit("xml").alias("format"))))

@@ -55,8 +55,9 @@ class ForecastIngest:
         self.checkpoint = f"{state_dir}/checkpoint"
 
     def initialize(self) -> None:
-        """Write the starting table once; a restart finds it and leaves it alone."""
-        if not _exists(self.spark, self.target):
+        """Write the starting table. Once the stream has a checkpoint the table is complete
+        and stays; before that, a start that was cut short is written anew."""
+        if not _exists(self.spark, self.checkpoint):
             write_table(self.base.withColumn(DAY, local_date(F.col("forecast_datetime"))), self.target,
                         partition_by=[DAY], cluster_by=["coordinate_id"])
 

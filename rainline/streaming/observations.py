@@ -33,7 +33,7 @@ class ObservationIngest:
         self.checkpoint = f"{state_dir}/checkpoint"
 
     def initialize(self) -> None:
-        if not _exists(self.spark, self.target):
+        if not _exists(self.spark, self.checkpoint):
             empty = self.spark.createDataFrame([], WEATHER_CURRENT).withColumn(DAY, F.lit(None).cast("date"))
             write_table(empty, self.target, partition_by=[DAY])
 

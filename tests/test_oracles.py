@@ -14,6 +14,7 @@ CASES = [
     ("date_range_filter", prices.date_range_filter_job, prices.DATE_RANGE_FILTER_SQL),
     ("table_scan", prices.table_scan, prices.TABLE_SCAN_SQL),
     ("distinct_rows", prices.distinct_rows, prices.DISTINCT_ROWS_SQL),
+    ("price_moves", prices.price_moves, prices.PRICE_MOVES_SQL),
     ("project_rename", prices.project_rename_job, prices.PROJECT_RENAME_SQL),
     ("lookup_map", prices.lookup_names, prices.LOOKUP_MAP_SQL),
     ("region_lookup", geography.region_lookup, geography.REGION_LOOKUP_SQL),
