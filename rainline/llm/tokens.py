@@ -15,13 +15,27 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
+class _Numbered(dict):
+    """Numbers chunks in the order they are first looked up; ``new`` lists those not yet encoded."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, chunk: str) -> int:
+        self[chunk] = number = len(self)
+        self.new.append(chunk)
+        return number
+
+
 class ChunkTokenizer:
     """Token ids of texts from a ``tokenizers`` file, encoding each distinct chunk once.
 
     A chunk is a run without white space and the one space before it, or a run of white
     space. Byte-level and word-end BPE files never join text across such a border, so the
-    ids of a text are those of its chunks in order. Known chunks are forgotten once they
-    reach ``keep`` in number or 16 times that in characters, which bounds the memory.
+    ids of a text are those of its chunks in order. Known chunks are forgotten before the
+    next texts once they pass ``keep`` in number or 16 times that in characters, which
+    bounds the memory.
     Strings of special tokens are ordinary text.
     """
 
@@ -36,35 +50,34 @@ class ChunkTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}
+        self._known = _Numbered()
         self._chars = 0
         self._ids = np.zeros(0, np.uint32)
         self._ends = np.zeros(1, np.int64)
 
-    def _learn(self, chunks: set[str]) -> None:
-        new = [c for c in chunks if c not in self._known]
-        if len(self._known) + len(new) > self._keep or self._chars > 16 * self._keep:
-            self._forget()
-            new = list(chunks)
-        if not new:
-            return
-        self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
+    def _learn(self) -> None:
+        """Encode the chunks that were looked up for the first time."""
+        new, self._known.new = self._known.new, []
         self._chars += sum(map(len, new))
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        ends = self._ends[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
-        self._ends = np.concatenate([self._ends, ends])
+        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), np.uint32, sizes.sum())
+        self._ids = np.concatenate([self._ids, ids])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where each text's ids end."""
+        if len(self._known) > self._keep or self._chars > 16 * self._keep:
+            self._forget()
         chunks = [_CHUNK.findall(t) for t in texts]
-        flat = list(chain.from_iterable(chunks))
-        self._learn(set(flat))
-        at = np.fromiter(map(self._known.__getitem__, flat), np.int64, len(flat))
+        counts = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        at = np.fromiter(map(self._known.__getitem__, chain.from_iterable(chunks)), np.int64, counts.sum())
+        if self._known.new:
+            self._learn()
         sizes = self._ends[at + 1] - self._ends[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self._ids[np.repeat(self._ends[at] - ends[:-1], sizes) + np.arange(ends[-1])]
-        return ids, ends[np.cumsum(np.fromiter(map(len, chunks), np.int64, len(chunks)))]
+        return ids, ends[np.cumsum(counts)]
 
 
 @lru_cache(1)
