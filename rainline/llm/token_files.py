@@ -62,8 +62,8 @@ def frequency_ranks(tokens: DataFrame, vocabulary: int, kind: str) -> np.ndarray
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=vocabulary)
+            for part in slices(batch, "ids"):
+                total += np.bincount(np.frombuffer(b"".join(part.column("ids").to_pylist()), kind), minlength=vocabulary)
         seen = np.flatnonzero(total)
         yield as_batch([seen, total[seen]], schema)
 
