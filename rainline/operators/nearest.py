@@ -1,14 +1,12 @@
 """Exact 1-nearest-neighbour join on squared degree differences, without a cross join.
 
-Grid points are bucketed into square cells of side ``c``; each location is joined (an
-equi-join on the cell) with the points of its 3 x 3 block of cells. A point outside the
-block is at least ``c`` away in latitude or longitude, so the block's best match is the
-true nearest whenever its squared distance is below ``c^2``. Locations without such a
-match go to the next level with a cell four times larger; the last level is wide
-enough to hold the whole globe, so every location is resolved exactly.
-
-The first cell size comes from the grid's density (about four points per cell). Equal
-points are collapsed to their lowest id first, so a location on a heavily repeated
+Grid points fall into nested cells: each cell is cut four times in latitude and longitude
+for the next level. A location descends through them, an equi-join on the cell a level. It
+keeps only cells whose bounding box may hold a point as near as the nearest one it is sure
+of, so a location far from the grid follows the few cells that face it. The points of the
+cells left at the last level, about eight a cell, are compared one by one.
+
+Equal points are collapsed to their lowest id first, so a location on a heavily repeated
 point meets it once. Ties in distance go to the lowest grid id.
 """
 
@@ -16,79 +14,80 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+_SMALL_LEVELS = 3  # a level has at most 16 ** level cells, so these hold 4,096 or fewer
+
+
+def _is_number(name: str) -> Column:
+    return F.col(name).isNotNull() & ~F.isnan(name)
+
+
+def _squares(lat: Column, lon: Column) -> Column:
+    return lat * lat + lon * lon
+
+
+def _inside(value: str, low: str, high: str) -> Column:
+    """How far a value lies outside a range; 0 within it."""
+    return F.greatest(F.col(low) - F.col(value), F.col(value) - F.col(high), F.lit(0.0))
 
-_WIDEST = 720.0  # a 3 x 3 block of cells this wide covers every latitude and longitude
-_MARGIN = 0.999  # keeps the exactness test clear of floating-point cell-edge effects
 
+def _across(value: str, low: str, high: str) -> Column:
+    """How far a value lies from the farther end of a range."""
+    return F.greatest(F.col(high) - F.col(value), F.col(value) - F.col(low))
 
-def _cells(lat, lon, c: float):
-    return F.floor(lat / F.lit(c)).cast("long"), F.floor(lon / F.lit(c)).cast("long")
 
+def near_pairs(locations: DataFrame, grid: DataFrame) -> DataFrame:
+    """Pairs of a location and a grid point, among them each location's nearest points.
 
-def _block(lat, lon, c: float):
-    cy, cx = _cells(lat, lon, c)
-    offs = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    return (F.explode(F.transform(offs, lambda d: cy + d)).alias("__cy"),
-            F.explode(F.transform(offs, lambda d: cx + d)).alias("__cx"))
+    ``locations`` has ``__k``, ``__lat`` and ``__lon``; ``grid`` has ``__gid``, ``__glat``
+    and ``__glon``, one row a point. Both are free of missing coordinates.
+    """
+    s = grid.agg(F.count("*").alias("n"), F.min("__glat").alias("south"), F.max("__glat").alias("north"),
+                 F.min("__glon").alias("west"), F.max("__glon").alias("east")).first()
+    levels = max(1, math.ceil(math.log(max(s["n"], 1) / 8, 16)))
+    cells = 4 ** levels
 
+    def cell(name: str, low: float | None, high: float | None) -> Column:
+        scale = cells / (high - low) if s["n"] and high > low else 0.0
+        return F.least(F.floor((F.col(name) - F.lit(low or 0.0)) * scale), F.lit(cells - 1)).cast("long")
 
-def first_cell_size(grid: DataFrame) -> float:
-    """Cell side giving about four grid points per cell (one small aggregate)."""
-    s = grid.agg(F.count(F.lit(1)).alias("n"), F.min("__glat").alias("a"), F.max("__glat").alias("b"),
-                 F.min("__glon").alias("c"), F.max("__glon").alias("d")).first()
-    if not s or not s["n"]:
-        return _WIDEST
-    area = max((s["b"] - s["a"]) * (s["d"] - s["c"]), 1e-6)
-    return max(math.sqrt(4.0 * area / s["n"]), 1e-4)
+    grid = grid.withColumns({"__cy": cell("__glat", s["south"], s["north"]), "__cx": cell("__glon", s["west"], s["east"])})
+    probe = locations.withColumns({"__cy": F.lit(0).cast("long"), "__cx": F.lit(0).cast("long")})
+    quarters = F.array(*map(F.lit, range(4)))
+    for level in range(1, levels + 1):
+        up = 2 * (levels - level)
+        boxes = (grid.groupBy(F.shiftright("__cy", up).alias("__cy"), F.shiftright("__cx", up).alias("__cx"))
+                 .agg(F.min("__glat").alias("__south"), F.max("__glat").alias("__north"),
+                      F.min("__glon").alias("__west"), F.max("__glon").alias("__east")))
+        if level <= _SMALL_LEVELS:
+            boxes = F.broadcast(boxes)
+        for c in ("__cy", "__cx"):
+            probe = probe.withColumn("__quarter", F.explode(quarters)).withColumn(c, F.col(c) * 4 + F.col("__quarter")).drop("__quarter")
+        least = _squares(_inside("__lat", "__south", "__north"), _inside("__lon", "__west", "__east"))
+        most = _squares(_across("__lat", "__south", "__north"), _across("__lon", "__west", "__east"))
+        probe = (probe.join(boxes, ["__cy", "__cx"])
+                 .select("__k", "__lat", "__lon", "__cy", "__cx", least.alias("__least"), most.alias("__most"))
+                 .withColumn("__sure", F.min("__most").over(Window.partitionBy("__k")))
+                 .where("__least <= __sure").drop("__least", "__most", "__sure"))
+    return probe.join(grid, ["__cy", "__cx"]).drop("__cy", "__cx")
 
 
 def nearest_point(locations: DataFrame, loc_key: str, lat: str, lon: str, grid: DataFrame,
                   grid_id: str = "id", grid_lat: str = "latitude", grid_lon: str = "longitude",
                   out_id: str = "coordinate_id", out_d2: str | None = None) -> DataFrame:
     """Add ``out_id`` (and optionally ``out_d2``) to every location row: the grid id
-    minimising (Δlat)² + (Δlon)², ties to the lowest id. A location with a NULL
-    coordinate keeps its row with NULL results. ``loc_key`` must be unique per row."""
-    pts = (grid.where(F.col(grid_lat).isNotNull() & F.col(grid_lon).isNotNull())
-           .groupBy(F.col(grid_lat).alias("__glat"), F.col(grid_lon).alias("__glon"))
-           .agg(F.min(F.col(grid_id)).alias("__gid")))
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-    todo = (locations.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-            .select(F.col(loc_key).alias("__k"), F.col(lat).alias("__lat"), F.col(lon).alias("__lon"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    c = first_cell_size(pts)
-    found = []
-    cached = []
-    while True:
-        last = c >= _WIDEST
-        gy, gx = _cells(F.col("__glat"), F.col("__glon"), c)
-        cells = pts.select(gy.alias("__cy"), gx.alias("__cx"), "__glat", "__glon", "__gid")
-        by, bx = _block(F.col("__lat"), F.col("__lon"), c)
-        probe = todo.select("*", by).select("*", bx)
-        cand = probe.join(cells, on=["__cy", "__cx"], how="inner")
-        d2 = (F.col("__lat") - F.col("__glat")) ** 2 + (F.col("__lon") - F.col("__glon")) ** 2
-        best = (cand.groupBy("__k").agg(F.min(F.struct(d2.alias("d2"), F.col("__gid").alias("gid"))).alias("__b"))
-                .select("__k", F.col("__b.d2").alias("__d2"), F.col("__b.gid").alias("__gid")))
-        if last:
-            found.append(best)
-            break
-        best = best.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(best)
-        ok = best.where(F.col("__d2") < F.lit((c * _MARGIN) ** 2))
-        found.append(ok)
-        todo = todo.join(ok.select("__k"), on="__k", how="left_anti")
-        if todo.isEmpty():
-            break
-        c = min(c * 4.0, _WIDEST)
-    res = found[0]
-    for f in found[1:]:
-        res = res.unionByName(f)
-    res = res.select(F.col("__k").alias(loc_key), F.col("__gid").alias(out_id), F.col("__d2").alias("__d2_out"))
-    out = locations.join(res, on=loc_key, how="left")
-    if out_d2:
-        out = out.withColumnRenamed("__d2_out", out_d2)
-    else:
-        out = out.drop("__d2_out")
-    return out
+    minimising (Δlat)² + (Δlon)², ties to the lowest id. A location whose coordinate is
+    NULL or not a number keeps its row with NULL results; such grid points are left out.
+    ``loc_key`` must be unique per row."""
+    points = (grid.where(_is_number(grid_lat) & _is_number(grid_lon))
+              .groupBy(F.col(grid_lat).alias("__glat"), F.col(grid_lon).alias("__glon"))
+              .agg(F.min(grid_id).alias("__gid")))
+    placed = (locations.where(_is_number(lat) & _is_number(lon))
+              .select(F.col(loc_key).alias("__k"), F.col(lat).alias("__lat"), F.col(lon).alias("__lon")))
+    d2 = _squares(F.col("__lat") - F.col("__glat"), F.col("__lon") - F.col("__glon"))
+    best = (near_pairs(placed, points).groupBy("__k").agg(F.min(F.struct(d2.alias("d2"), "__gid")).alias("__best"))
+            .select(F.col("__k").alias(loc_key), F.col("__best.__gid").alias(out_id), F.col("__best.d2").alias(out_d2 or "__d2")))
+    return locations.join(best if out_d2 else best.drop("__d2"), on=loc_key, how="left")

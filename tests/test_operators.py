@@ -16,7 +16,7 @@ from rainline.functions.time import local_date, parse_instant, parse_local_or_of
 from rainline.operators import merge
 from rainline.operators.ids import continue_ids, first_seen_ids, gapless_ids, max_id, row_ids
 from rainline.operators.lookup import lookup_map
-from rainline.operators.nearest import nearest_point
+from rainline.operators.nearest import near_pairs, nearest_point
 from rainline.operators.shaping import collect_in_order, normalize_headers
 
 
@@ -165,6 +165,22 @@ def test_nearest_point_equals_brute_force(spark):
         assert got[k] == want
 
 
+def test_far_locations_meet_few_grid_points(spark):
+    # Locations with swapped coordinates lie far from every grid point.
+    grid = spark.range(20_000).select(F.col("id").alias("__gid"), (5 + F.rand(1) * 15).alias("__glat"), (97 + F.rand(2) * 9).alias("__glon"))
+    locations = spark.range(200).select(F.col("id").alias("__k"), (97 + F.rand(3) * 9).alias("__lat"), (5 + F.rand(4) * 15).alias("__lon"))
+    assert 200 <= near_pairs(locations, grid).count() < 200 * 20_000 / 50
+
+
+def test_nearest_point_without_grid_or_numbers(spark):
+    shape = "id long, latitude double, longitude double"
+    places = spark.createDataFrame([(1, 2.0, 3.0), (2, float("nan"), 3.0)], shape)
+    none = nearest_point(places, "id", "latitude", "longitude", spark.createDataFrame([], shape))
+    assert sorted((r.id, r.coordinate_id) for r in none.collect()) == [(1, None), (2, None)]
+    itself = nearest_point(places, "id", "latitude", "longitude", places)
+    assert {r.id: r.coordinate_id for r in itself.collect()} == {1: 1, 2: None}
+
+
 def test_ids_gapless_and_first_seen(spark):
     df = spark.createDataFrame([(3, "B"), (1, "B"), (2, "A"), (4, None), (5, None)], "o long, p string").repartition(3)
     got = {r.o: r.pid for r in first_seen_ids(df, ["p"], "o", "PROV", "pid").collect()}
