@@ -8,6 +8,7 @@ key beforehand (the highest mapping id wins, a NULL value included).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from rainline.operators import merge
 from rainline.operators.ids import continue_ids
 from rainline.operators.lookup import lookup_map, lookup_table
 from rainline.operators.shaping import between_dates, date_range_filter, project_rename
-from rainline.operators.store import overwrite_table as overwrite_stored, read_back, read_csv, write_table
+from rainline.operators.store import overwrite_table as overwrite_stored, read_back, read_csv, write_report, write_table
 from rainline.schemas import DAILY_PRODUCT_PRICES, MAPPING_LIST, PRODUCTS, PRODUCTS_PRICE
 from rainline.sources.tables import read_table, table_scan as scan_table
 
@@ -251,6 +252,36 @@ def refresh_market(spark: SparkSession, tables_dir: str, mapping_csv: str, store
     return Market(replica, mapping, _stored(products, "products", PRODUCTS), _stored(prices, "products_price", PRODUCTS_PRICE))
 
 
+@dataclass(frozen=True)
+class TableCopy:
+    """A source table, the stored replica it is upserted into and the key for that; facts
+    also name the column of their day."""
+
+    name: str
+    source: DataFrame
+    replica: DataFrame
+    key: tuple[str, ...]
+    day: str | None = None
+
+
+def replicate_tables(copies: list[TableCopy], start: str, end: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Copy dimensions whole and facts from ``start`` to ``end``, both days whole.
+
+    Returns the stored replicas by name and a stored report of ``table_name`` and
+    ``submitted`` rows. Of source rows that share a key the greatest in their other columns
+    stays; replica rows that the source lacks stay too.
+    """
+    replicas, counts = {}, []
+    for copy in copies:
+        rows = copy.source
+        if copy.day:
+            rows = rows.where((F.col(copy.day) >= F.lit(start).cast("date")) & (F.col(copy.day) < F.date_add(F.lit(end).cast("date"), 1)))
+        order = [c for c in rows.columns if c not in copy.key]
+        replicas[copy.name] = _stored(merge.upsert(copy.replica, rows, list(copy.key), order), copy.name, copy.replica.schema)
+        counts.append(rows.agg(F.lit(copy.name).alias("table_name"), F.count("*").alias("submitted")))
+    return replicas, write_report(copies[0].source.sparkSession, reduce(DataFrame.union, counts), "submitted_rows")
+
+
 def price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product's mean price per day beside its last priced day (``prev_date``,
     ``prev_price``, ``ratio``) and the mean of its priced days in the week up to that day.

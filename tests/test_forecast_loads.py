@@ -62,3 +62,27 @@ def test_observation_load_matches_python(spark, folder):
 def test_observation_stream_equals_batch(spark, folder):
     got = rows_of(observations.incremental_observations_ingest(spark, folder))
     assert got == _sorted(brute.observations_after_load(folder))
+
+
+def _service():
+    """A made-up service that knows the temperature of every hour but refuses latitude 2."""
+    def request(p: dict) -> tuple:
+        if p["lat"] == "2.0":
+            return 404, "text/plain", "unknown"
+        hours = ",".join('{"time": "%sT%02d:00:00+07:00", "data": {"tc": %d}}' % (p["date"], h, h)
+                         for h in range(int(p["hour"]), int(p["hour"]) + int(p["duration"])))
+        return 200, "application/json", '{"WeatherForecasts": [{"forecasts": [' + hours + "]}]}"
+
+    return request
+
+
+def test_a_run_fetches_and_loads(spark):
+    from rainline.config import RunClock
+    from rainline.plans.forecast_runs import run_hourly
+    from rainline.schemas import WEATHER_FORECAST
+
+    places = spark.createDataFrame([(1, 1.0, 100.0), (2, 2.0, 100.0), (3, None, 100.0)], "id long, latitude double, longitude double")
+    load = run_hourly(spark, places, spark.createDataFrame([], WEATHER_FORECAST), RunClock.at_local("2026-03-20 22:10:00"), _service, sleep=lambda s: None)
+    rows = load.table.orderBy("forecast_datetime").collect()
+    assert [(r.coordinate_id, r.tc) for r in rows] == [(1, float((22 + k) % 24)) for k in range(48)]
+    assert {r.coordinate_id for r in load.failures.collect()} == {2}
