@@ -3,15 +3,16 @@
 Documents are tokenized once and stored as pieces of at most one sequence. Only the
 pieces' lengths are then dealt at random into groups of bounded size; each group is packed
 in one task: best fit by falling length, then a local search over the underfull sequences.
-The search exchanges one document for one, two for one, or moves one, whenever that raises
-the sum of squared fills, until sequences run empty. A group leaves at most about one
-sequence underfull, so the loss stays near one in several thousand at any input size.
+The search exchanges one document for one, two for one, or moves one, as long as that raises
+the sum of squared fills and fewer sequences could do. Grouping costs at most about one
+sequence in each group; how near a group comes to its bound depends on its lengths.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from itertools import combinations
 
 import numpy as np
@@ -73,53 +74,95 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(giver: list[int], taker: list[int], lengths: list[int], room: int,
-              fuller: int) -> tuple[int, tuple[int, ...]] | None:
-    """The giver's item and the taker's items (none, one or two) whose exchange fills the
-    taker most, at most by ``room``. ``fuller``: fill of the taker less that of the giver;
-    a gain g raises the squared fills if g + fuller > 0."""
-    best, found = max(0, -fuller), None
-    for item in giver:
-        for back in ((), *((x,) for x in taker), *(combinations(taker, 2) if len(taker) <= 64 else ())):
-            gain = lengths[item] - sum(lengths[x] for x in back)
-            if best < gain <= room:
-                best, found = gain, (item, back)
-                if gain == room:
-                    return found
-    return found
+class _Openings:
+    """Underfull sequences by the length of the item that would fill them.
 
-
-def local_search(bins: list[list[int]], lengths: list[int], size: int, effort: int = 3_000) -> list[list[int]]:
-    """Empty sequences by exchanges between underfull ones.
-
-    ``effort`` bounds the pairs of sequences looked at; it limits the time spent, and every
-    item keeps a place whatever its value.
+    A sequence can give back no item, one or two for another one. What it gives back and its
+    room make an opening; the sequences with openings of one width lie in a heap, the one
+    with the most room first.
     """
+
+    def __init__(self, size: int):
+        self.heaps: list[list[tuple[int, int, int, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
+        self.most_room = np.zeros(size + 1, np.int64)  # of the first entry of each heap
+        self.versions: dict[int, int] = {}  # entries of earlier versions no longer hold
+        self.rests = np.arange(size + 1)
+
+    def put(self, at: int, items: list[int], lengths: list[int], room: int) -> None:
+        """Replace the openings of sequence ``at``."""
+        version = self.versions[at] = self.versions.get(at, 0) + 1
+        if not items or not room:
+            return
+        alike: dict[int, list[int]] = {}
+        for item in items:
+            alike.setdefault(lengths[item], []).append(item)
+        some = [item for same in alike.values() for item in same[:2]]  # a third of one length opens nothing new
+        backs: dict[int, tuple[int, ...]] = {room + lengths[x] + lengths[y]: (x, y) for x, y in combinations(some, 2)}
+        backs |= {room + lengths[x]: (x,) for x in some}
+        backs[room] = ()
+        for width, back in backs.items():
+            heappush(self.heaps[width], (-room, at, version, back))
+            self.most_room[width] = max(self.most_room[width], room)
+
+    def _first(self, width: int, giver: int) -> tuple[int, int, int, tuple[int, ...]] | None:
+        """The first entry that holds and is not the giver's."""
+        heap, own = self.heaps[width], None
+        while heap and (heap[0][1] == giver or heap[0][2] != self.versions[heap[0][1]]):
+            entry = heappop(heap)
+            if entry[2] == self.versions[entry[1]]:
+                own = entry
+        first = heap[0] if heap else None
+        if own:
+            heappush(heap, own)
+        self.most_room[width] = -heap[0][0] if heap else 0
+        return first
+
+    def exchange(self, giver: int, items: list[int], lengths: list[int], room: int) -> tuple[int, int, tuple[int, ...]] | None:
+        """The giver's item, the taker and the items it gives back that leave the taker the
+        least room. The squared fills rise if that is less than the room of either before."""
+        best = None
+        for length, item in {lengths[i]: i for i in items}.items():
+            rooms = self.most_room[length:length + room]
+            for rest in np.flatnonzero(rooms > self.rests[:len(rooms)]).tolist():
+                first = self._first(length + rest, giver)
+                if first and -first[0] > rest:
+                    found = (rest, first[0], item, first[1], first[3])
+                    best = min(best, found) if best else found
+                    break
+        return best and best[2:]
+
+
+def local_search(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int]]:
+    """Empty sequences by exchanges between underfull ones, until no exchange raises the sum
+    of squared fills or the items would not fit in fewer sequences."""
     fewest = -(-sum(lengths) // size)
-    fills = [sum(lengths[i] for i in b) for b in bins]
-    live = sorted((b for b in range(len(bins)) if fills[b] < size), key=fills.__getitem__)
+    bins = list(bins)
     count = len(bins)
-    at = 0
-    while at < len(live) and count > fewest and effort > 0:
-        giver, moved = live[at], False
-        for taker in reversed(live):
-            if taker == giver:
-                continue
-            effort -= 1
-            found = _exchange(bins[giver], bins[taker], lengths, size - fills[taker], fills[taker] - fills[giver])
-            if found:
-                item, back = found
+    if count <= fewest:
+        return bins
+    rooms = [size - sum(lengths[i] for i in b) for b in bins]
+    openings = _Openings(size)
+    for at, items in enumerate(bins):
+        openings.put(at, items, lengths, rooms[at])
+    moved = True
+    while moved:
+        moved = False
+        for giver in sorted((b for b in range(len(bins)) if bins[b] and rooms[b]), key=rooms.__getitem__, reverse=True):
+            before = rooms[giver]
+            while before and (found := openings.exchange(giver, bins[giver], lengths, rooms[giver])):
+                item, taker, back = found
                 gain = lengths[item] - sum(lengths[x] for x in back)
                 bins[giver] = [x for x in bins[giver] if x != item] + list(back)
                 bins[taker] = [x for x in bins[taker] if x not in back] + [item]
-                fills[giver] -= gain
-                fills[taker] += gain
+                rooms[giver] += gain
+                rooms[taker] -= gain
+                openings.put(taker, bins[taker], lengths, rooms[taker])
+            if rooms[giver] != before:
                 moved = True
-            if not bins[giver] or effort <= 0:
-                break
-        count -= not bins[giver]
-        live = sorted((b for b in live if 0 < fills[b] < size), key=fills.__getitem__)
-        at = 0 if moved else at + 1  # a change can open a way for any other sequence
+                openings.put(giver, bins[giver], lengths, rooms[giver])
+                count -= not bins[giver]
+                if count <= fewest:
+                    return [b for b in bins if b]
     return [b for b in bins if b]
 
 

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -88,6 +89,22 @@ def test_packing_keeps_every_token_in_few_sequences(docs, empty, rows):
 def test_local_search_empties_a_sequence():
     lengths = [6, 4, 5, 3, 2]
     assert len(packing.local_search([[0], [1, 2], [3, 4]], lengths, 10)) == 2
+    lengths = [7, *[3] * 66, 194]  # only two of the many short items make room for the first
+    assert len(packing.local_search([[0], list(range(1, 67)), [67]], lengths, 200)) == 2
+
+
+def test_local_search_ends_when_no_exchange_is_left():
+    lengths, size = np.random.default_rng(1).integers(100, 250, 2_000).tolist(), 409
+    bins = packing.best_fit(lengths, size)
+    found = packing.local_search(bins, lengths, size)
+    assert sorted(i for b in found for i in b) == list(range(2_000)) and len(found) < len(bins)
+    own = [[lengths[i] for i in b] for b in found if sum(lengths[i] for i in b) < size]
+    for taker in own:
+        room = size - sum(taker)
+        widths = {room + sum(back) for n in range(3) for back in combinations(taker, n)}
+        for giver in own:
+            least = min(room, size - sum(giver))
+            assert giver is taker or not any(0 <= width - x < least for width in widths for x in giver)
 
 
 def test_near_duplicates_match_brute_force(docs, empty, rows):
