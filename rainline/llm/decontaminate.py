@@ -8,7 +8,8 @@ items above it are found. Runs of passages are bounded together first. A hit cou
 question and its answer.
 
 Indexes are built from bounded groups of items and the documents are read once for each
-group, so no broadcast grows with the number of test items.
+group, so no broadcast grows with the number of test items. Term weights and the length of a
+passage come from all items, so a score does not depend on the group.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainline.llm.tables import NO_ID, as_batch, id_and_text, restored_id, slices
+from rainline.llm.tables import NO_ID, as_batch, id_and_text, restored_id, slices, stored
 
 BLOCK = 8  # items in a block
 _WORD = re.compile(r"\w+")
@@ -34,29 +35,55 @@ def _shingles(words: Sequence[str], n: int) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
+def _words(text: str) -> list[str]:
+    return _WORD.findall(text.casefold())
+
+
+class ItemStatistics:
+    """What the search needs to know of all items: their number, their mean and greatest
+    length in words and how many hold each term."""
+
+    def __init__(self, items: DataFrame):
+        schema = pa.schema([("words", pa.int64()), ("terms", pa.list_(pa.string()))])
+
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch, "text"):
+                    words = [_words(text) for text in part.column("text").to_pylist()]
+                    yield as_batch([[len(w) for w in words], [list(set(w)) for w in words]], schema)
+
+        terms = items.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(split, "words long, terms array<string>")
+        self.items, self.mean, self.longest = terms.agg(F.count("*"), F.avg("words"), F.max("words")).first()
+        self._held = stored(terms.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("held")), "item_terms")
+
+    def held(self, terms: Sequence[str]) -> dict[str, int]:
+        """How many items hold each of ``terms``."""
+        wanted = self._held.sparkSession.createDataFrame(pa.table({"term": pa.array(terms, pa.string())}))
+        return dict(map(tuple, self._held.join(F.broadcast(wanted), "term").select("term", "held").collect()))
+
+
 class ItemIndex:
-    """BM25 impacts of test items, by term and block."""
+    """BM25 impacts of test items, by term and block. ``n_items``, ``mean`` (words in an item)
+    and ``held`` (items with a term) are those of the whole collection."""
 
-    def __init__(self, items: Sequence[tuple[int, str]], k1: float = 1.2, b: float = 0.75):
-        self.ids = [i for i, _ in items]
-        self.words = [_WORD.findall(text.casefold()) for _, text in items]
-        counts = [Counter(w) for w in self.words]
-        held = Counter(w for c in counts for w in c)
+    def __init__(self, ids: Sequence[int], words: Sequence[list[str]], n_items: int, mean: float, held: Mapping[str, int],
+                 k1: float = 1.2, b: float = 0.75):
+        self.ids, self.words = ids, words
+        counts = [Counter(w) for w in words]
         self.terms = {w: k for k, w in enumerate(held)}
-        mean = sum(map(len, self.words)) / max(1, len(items))
-        n_blocks = -(-len(items) // BLOCK)
+        n_blocks = -(-len(ids) // BLOCK)
         postings: list[list[tuple[int, float]]] = [[] for _ in held]
         for item, c in enumerate(counts):
             for w, n in c.items():
-                weight = math.log(1 + (len(items) - held[w] + 0.5) / (held[w] + 0.5))
+                weight = math.log(1 + (n_items - held[w] + 0.5) / (held[w] + 0.5))
                 postings[self.terms[w]].append((item, weight * n * (k1 + 1) / (n + k1 * (1 - b + b * len(self.words[item]) / mean))))
         self.block_best = np.zeros((len(held) + 1, n_blocks), np.float32)  # the last row: no term of any item
         self.ends = np.r_[0, np.cumsum([len(rows) for rows in postings], dtype=np.int64)]  # each term's postings
         self.items = np.array([item for rows in postings for item, _ in rows], np.int64)
         self.impacts = np.array([impact for rows in postings for _, impact in rows])
         np.maximum.at(self.block_best, (np.repeat(np.arange(len(held)), np.diff(self.ends)), self.items // BLOCK), self.impacts)
-        self.own = np.bincount(self.items, self.impacts, len(items))  # what each item's own text scores
-        self.least = np.array([self.own[at:at + BLOCK].min() for at in range(0, len(items), BLOCK)])
+        self.own = np.bincount(self.items, self.impacts, len(ids))  # what each item's own text scores
+        self.least = np.array([self.own[at:at + BLOCK].min() for at in range(0, len(ids), BLOCK)])
 
     def search(self, terms: np.ndarray, share: float) -> np.ndarray:
         """Items that score at least ``share`` of what their own text scores."""
@@ -92,8 +119,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, passage_words: int = 128, shar
     """
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("overlap", pa.float64())])
 
-    def search(index: ItemIndex):
-        half = max([passage_words // 2, *map(len, index.words)])
+    def search(index: ItemIndex, half: int):
         whole = [_shingles(w, shingle) for w in index.words]
         answers = [set(_parts(w, answer_words)[1]) if w else set() for w in index.words]
         questions = [set(_parts(w, answer_words)[0]) if w else set() for w in index.words]
@@ -115,7 +141,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, passage_words: int = 128, shar
                 for part in slices(batch, "text"):
                     out = []
                     for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                        words = _WORD.findall(text.casefold())
+                        words = _words(text)
                         terms = np.fromiter((index.terms.get(w, none) for w in words), np.int64, len(words))
                         found: dict[int, float] = {}
                         for start, items in hits(terms, 0, max(1, -(-len(words) // half) - 1)):
@@ -134,9 +160,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, passage_words: int = 128, shar
         return run
 
     docs = id_and_text(docs, id_col, text_col)
+    known = ItemStatistics(items)
     wanted = items.select(F.coalesce(F.col("item_id").cast("long"), F.lit(NO_ID)), F.coalesce("text", F.lit(""))).toLocalIterator()
     found = docs.limit(0).selectExpr("doc_id", "doc_id as item_id", "cast(0 as double) as overlap")
     for _, rows in groupby(enumerate(wanted), lambda x: x[0] // items_per_index):
-        index = ItemIndex([tuple(row) for _, row in rows])
-        found = found.union(docs.mapInArrow(search(index), "doc_id long, item_id long, overlap double"))
+        ids, texts = zip(*(row for _, row in rows))
+        words = [_words(text) for text in texts]
+        held = known.held(list({w for own in words for w in own}))
+        index = ItemIndex(ids, words, known.items, known.mean, held)
+        found = found.union(docs.mapInArrow(search(index, max(passage_words // 2, known.longest)), "doc_id long, item_id long, overlap double"))
     return restored_id(found, "item_id")

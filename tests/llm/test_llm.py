@@ -197,3 +197,12 @@ def test_test_items_are_found_in_long_texts(spark, docs, empty):
     for size in (5_000, 7):  # one index, or several
         assert [(r.doc_id, r.item_id) for r in decontaminate.find_leaks(table, tests, items_per_index=size).collect()] == [(100, 3)]
     assert decontaminate.find_leaks(empty, tests).count() == 0
+
+
+def test_test_items_score_alike_in_any_group(spark):
+    # Made-up items that differ in one word; the document has another word in its place.
+    words = _words(random.Random(6), 34)
+    items = spark.createDataFrame([(i, f"rare{i} {words}") for i in range(30)], "item_id long, text string")
+    table = spark.createDataFrame([(1, f"other {words}", 1, None), (2, f"rare7 {words}", 1, None)], SCHEMA)
+    for size in (5_000, 7, 1):
+        assert [(r.doc_id, r.item_id) for r in decontaminate.find_leaks(table, items, items_per_index=size).collect()] == [(2, 7)]
