@@ -30,9 +30,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the strings of 100 bytes or more that occur earlier. A document
     of which nothing is left goes; characters stay whole."""
-    left = (suffix_dedup.remove_repeats(docs, whole_characters=True).where("n_removed > 0")
-            .select(F.col("doc_id").alias("__cut_id"), F.decode("kept", "UTF-8").alias("__kept")))
-    joined = docs.join(left, docs["doc_id"] == left["__cut_id"], "left").where("__kept is null or __kept <> ''")
+    numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered_documents")
+    left = (suffix_dedup.remove_repeats(numbered, whole_characters=True, row_col="__row").where("n_removed > 0")
+            .select(F.col("row").alias("__row"), F.decode("kept", "UTF-8").alias("__kept")))
+    joined = numbered.join(left, "__row", "left").where("__kept is null or __kept <> ''")
     changed = {"text": F.coalesce("__kept", "text"),
                "n_chars": F.when(F.col("__kept").isNull(), F.col("n_chars")).otherwise(F.length("__kept")).cast(docs.schema["n_chars"].dataType)}
     return joined.withColumns(changed).select(docs.columns)

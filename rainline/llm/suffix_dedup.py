@@ -1,7 +1,8 @@
 """Removing long byte strings that occur earlier in the corpus.
 
 A byte goes if it lies in a string of ``length`` bytes that also starts earlier: in a
-document with a smaller id, or before it in the same document. Sorting a suffix for every
+document with a smaller id, or before it in the same document. Rows with the same id or none
+count in the order of their stored row numbers. Sorting a suffix for every
 byte of the corpus would move each byte a hundred times, so only suffixes that may repeat
 are sorted:
 
@@ -33,7 +34,7 @@ GRAM = 32
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64) * _U(2) + _U(1)
-_RECORD = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("more", "u1"), ("copy", "u1")])
+_RECORD = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("row", "<i8"), ("start", "<u4"), ("more", "u1"), ("copy", "u1")])
 
 
 class _Powers:
@@ -58,7 +59,8 @@ def _lowest(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:len(x) - (width - span)], x[width - span:]) if width > span else x
 
 
-def segments(text: np.ndarray, doc_ends: np.ndarray, doc_ids: np.ndarray, length: int, powers: _Powers) -> np.ndarray:
+def segments(text: np.ndarray, doc_ends: np.ndarray, doc_ids: np.ndarray, row_numbers: np.ndarray, length: int,
+             powers: _Powers) -> np.ndarray:
     """The segments of documents laid one after another in ``text``."""
     if len(text) < length:
         return np.zeros(0, _RECORD)
@@ -82,13 +84,13 @@ def segments(text: np.ndarray, doc_ends: np.ndarray, doc_ids: np.ndarray, length
     doc = np.searchsorted(doc_ends, starts, side="right")
     out["anchor"] = order[anchors[starts]] * _U(0x94D049BB133111EB)  # the smallest hashes, spread over all values again
     out["content"] = (sums[last + length] - sums[starts]) * powers.down[starts] ^ (last - starts).astype(_U)
-    out["doc"], out["start"], out["more"] = doc_ids[doc], starts - begins[doc], last - starts
+    out["doc"], out["row"], out["start"], out["more"] = doc_ids[doc], row_numbers[doc], starts - begins[doc], last - starts
     return out
 
 
 def _first_copies(rows: np.ndarray) -> np.ndarray:
     """Order segments by anchor, content and place, and mark those with an earlier copy."""
-    rows = rows[np.lexsort((rows["start"], rows["doc"], rows["content"], rows["anchor"]))]
+    rows = rows[np.lexsort((rows["start"], rows["row"], rows["doc"], rows["content"], rows["anchor"]))]
     same = (rows["anchor"][1:] == rows["anchor"][:-1]) & (rows["content"][1:] == rows["content"][:-1])
     rows["copy"][1:] |= same
     return rows
@@ -104,7 +106,7 @@ def _find_segments(length: int, buckets: int):
                 texts = [x.encode() for x in part.column("text").to_pylist()]
                 ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
                 rows = _first_copies(segments(np.frombuffer(b"".join(texts), np.uint8), ends,
-                                              part.column("doc_id").to_numpy(), length, powers))
+                                              part.column("doc_id").to_numpy(), part.column("row").to_numpy(), length, powers))
                 bucket = ((rows["anchor"] >> _U(32)) * _U(buckets) >> _U(32)).astype(np.int64)
                 cuts = np.searchsorted(bucket, np.arange(buckets + 1))  # anchors are in order
                 full = np.flatnonzero(np.diff(cuts))
@@ -143,7 +145,7 @@ def _compare_segments(group: pa.Table) -> pa.Table:
     near = rows["anchor"][1:] == rows["anchor"][:-1]
     rows = rows[np.r_[near, False] | np.r_[False, near]] if len(rows) else rows
     both = np.concatenate([done, rows])
-    return pa.table({"doc": both["doc"], "start": both["start"].astype(np.int32),
+    return pa.table({"doc": both["doc"], "row": both["row"], "start": both["start"].astype(np.int32),
                      "more": both["more"].astype(np.int32), "copy": both["copy"] == 1})
 
 
@@ -168,17 +170,17 @@ def repeated_suffixes(text: np.ndarray, places: np.ndarray, starts: np.ndarray,
         tied, group = tied[several], group[several]
         if not len(tied):
             return repeated
-    order = np.lexsort((starts[tied], places["start"][tied], places["doc"][tied], group))
+    order = np.lexsort((places["start"][tied], places["row"][tied], places["doc"][tied], group))
     tied, group = tied[order], group[order]
     repeated[tied[1:][group[1:] == group[:-1]]] = True
     return repeated
 
 
-_PLACE = np.dtype([("doc", "<i8"), ("start", "<i8")])
+_PLACE = np.dtype([("doc", "<i8"), ("row", "<i8"), ("start", "<i8")])
 
 
 def _sort_suffixes(length: int, most: int = 20_000):
-    schema = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("more", pa.int32())])
+    schema = pa.schema([("row", pa.int64()), ("start", pa.int32()), ("more", pa.int32())])
 
     def settle(rows: pa.Table) -> pa.RecordBatch:
         texts = rows.column("bytes").to_pylist()
@@ -187,12 +189,13 @@ def _sort_suffixes(length: int, most: int = 20_000):
         inner = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
         places = np.zeros(len(inner), _PLACE)
         places["doc"] = np.repeat(rows.column("doc").to_numpy(), each)
+        places["row"] = np.repeat(rows.column("row").to_numpy(), each)
         places["start"] = np.repeat(rows.column("start").to_numpy(), each) + inner
         gone = places[repeated_suffixes(np.frombuffer(b"".join(texts), np.uint8), places,
                                         np.repeat(np.cumsum(sizes) - sizes, each) + inner, length)]
-        gone.sort(order=("doc", "start"))
-        fresh = np.flatnonzero(np.r_[True, (gone["doc"][1:] != gone["doc"][:-1]) | (gone["start"][1:] != gone["start"][:-1] + 1)][:len(gone)])
-        return as_batch([gone["doc"][fresh], gone["start"][fresh], np.diff(np.r_[fresh, len(gone)]) - 1], schema)
+        gone.sort(order=("row", "start"))
+        fresh = np.flatnonzero(np.r_[True, (gone["row"][1:] != gone["row"][:-1]) | (gone["start"][1:] != gone["start"][:-1] + 1)][:len(gone)])
+        return as_batch([gone["row"][fresh], gone["start"][fresh], np.diff(np.r_[fresh, len(gone)]) - 1], schema)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -212,31 +215,31 @@ def _sort_suffixes(length: int, most: int = 20_000):
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
-    """Runs of string starts to remove: ``doc``, ``start`` and ``more`` further starts.
-    ``docs`` has ``doc_id`` and ``text`` without NULLs."""
+    """Runs of string starts to remove: ``row``, ``start`` and ``more`` further starts.
+    ``docs`` has ``doc_id``, ``text`` and a stored, distinct ``row`` without NULLs."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = stored(docs.mapInArrow(_find_segments(length, buckets), "bucket int, segments binary")
-                   .groupBy("bucket").applyInArrow(_compare_segments, "doc long, start int, more int, copy boolean"),
+                   .groupBy("bucket").applyInArrow(_compare_segments, "doc long, row long, start int, more int, copy boolean"),
                    "repeated_segments")
-    schema = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("lead", pa.binary()), ("bytes", pa.binary())])
+    schema = pa.schema([("doc", pa.int64()), ("row", pa.int64()), ("start", pa.int32()), ("lead", pa.binary()), ("bytes", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 out = []
-                for doc, text, places in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "places"))):
+                for doc, row, text, places in zip(*(part.column(c).to_pylist() for c in ("doc_id", "row", "text", "places"))):
                     text = text.encode()
                     for place in places:
                         piece = text[place["start"]:place["start"] + place["more"] + length]
-                        out.append((doc, place["start"], _anchor(piece, length), piece))
-                yield as_batch(list(zip(*out)) or [[]] * 4, schema)
+                        out.append((doc, row, place["start"], _anchor(piece, length), piece))
+                yield as_batch(list(zip(*out)) or [[]] * 5, schema)
 
-    unsettled = found.where(~F.col("copy")).groupBy("doc").agg(F.collect_list(F.struct("start", "more")).alias("places"))
-    texts = stored(docs.join(unsettled, docs["doc_id"] == unsettled["doc"]).select("doc_id", "text", "places")
-                   .mapInArrow(cut, "doc long, start int, lead binary, bytes binary"), "repeated_texts")
+    unsettled = found.where(~F.col("copy")).groupBy("row").agg(F.collect_list(F.struct("start", "more")).alias("places"))
+    texts = stored(docs.join(unsettled, "row").select("doc_id", "row", "text", "places")
+                   .mapInArrow(cut, "doc long, row long, start int, lead binary, bytes binary"), "repeated_texts")
     settled = (texts.repartitionByRange("lead").sortWithinPartitions("lead")
-               .mapInArrow(_sort_suffixes(length), "doc long, start int, more int"))
-    return found.where("copy").select("doc", "start", "more").union(settled)
+               .mapInArrow(_sort_suffixes(length), "row long, start int, more int"))
+    return found.where("copy").select("row", "start", "more").union(settled)
 
 
 def _anchor(piece: bytes, length: int) -> bytes:
@@ -253,29 +256,34 @@ def _anchor(piece: bytes, length: int) -> bytes:
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text",
-                   whole_characters: bool = False) -> DataFrame:
+                   whole_characters: bool = False, row_col: str | None = None) -> DataFrame:
     """Cut every repeated string out of the documents.
 
     One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
     removed runs), ``kept_sha256`` and ``kept`` (the remaining bytes). With
     ``whole_characters`` a character that a span cuts in part stays. A NULL or empty text
     has no bytes; texts shorter than ``length`` stay whole; an empty table gives no rows.
+    Ids may repeat or be NULL: rows are told apart by a number. ``row_col`` names a column
+    that holds one already, stored and distinct, and is returned as ``row``.
     """
-    docs = id_and_text(docs, id_col, text_col)
-    spans = (repeated_spans(docs, length).groupBy("doc")
+    if row_col:
+        docs = id_and_text(docs, id_col, text_col, F.col(row_col).alias("row"))
+    else:
+        docs = stored(id_and_text(docs, id_col, text_col, F.monotonically_increasing_id().alias("row")), "numbered_texts")
+    spans = (repeated_spans(docs, length).groupBy("row")
              .agg(F.collect_list(F.struct("start", "more")).alias("spans")))
-    schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
+    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                         ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.binary())])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 lists, out = part.column("spans"), []
-                for row, (doc, text) in enumerate(zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist())):
+                for at, (row, doc, text) in enumerate(zip(*(part.column(c).to_pylist() for c in ("row", "doc_id", "text")))):
                     data, n_removed, n_spans = text.encode(), 0, 0
                     size = len(data)
-                    if lists[row].is_valid:
-                        held = lists[row].values
+                    if lists[at].is_valid:
+                        held = lists[at].values
                         start, more = held.field("start").to_numpy(), held.field("more").to_numpy()
                         depth = np.zeros(size + 1, np.int32)
                         np.add.at(depth, start, 1)
@@ -287,8 +295,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
                         n_removed = int(gone.sum())
                         n_spans = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
                         data = raw[~gone].tobytes()
-                    out.append((doc, size, n_removed, n_spans, hashlib.sha256(data).hexdigest(), data))
+                    out.append((row, doc, size, n_removed, n_spans, hashlib.sha256(data).hexdigest(), data))
                 yield as_batch(list(zip(*out)), schema)
 
-    joined = docs.join(spans, docs["doc_id"] == spans["doc"], "left").select("doc_id", "text", "spans")
-    return restored_id(joined.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
+    joined = docs.join(spans, "row", "left").select("row", "doc_id", "text", "spans")
+    left = restored_id(joined.mapInArrow(remove, "row long, doc_id long, n_bytes long, n_removed long, n_spans long, "
+                                                 "kept_sha256 string, kept binary"))
+    return left if row_col else left.drop("row")

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainline.config import new_run_dir, table_path
@@ -29,11 +29,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def id_and_text(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The two columns an operator needs, as ``doc_id`` and ``text``; a NULL text is empty
-    and a NULL id becomes ``NO_ID``. Other columns, whatever their names, stay out."""
+def id_and_text(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", *others: Column) -> DataFrame:
+    """The two columns an operator needs, as ``doc_id`` and ``text``, and ``others``; a NULL
+    text is empty and a NULL id becomes ``NO_ID``. Further columns, whatever their names,
+    stay out."""
     return df.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"),
-                     F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+                     F.coalesce(F.col(text_col), F.lit("")).alias("text"), *others)
 
 
 def restored_id(df: DataFrame, *cols: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rainline.llm import (chat, decontaminate, packing, quality_model, quality_rules, sharding, simhash, suffix_dedup,
                           token_files, toxicity)
 
@@ -72,6 +73,20 @@ def test_repeated_strings_match_brute_force(docs, empty, rows):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_repeated_strings_leave_one_of_equal_rows(spark):
+    rng = random.Random(8)
+    copied, long, short = _words(rng, 60), _words(rng, 90), _words(rng, 30)
+    texts = [(7, copied), (7, copied), (None, long + long), (None, short), (None, long), (None, None)]
+    table = spark.createDataFrame([(i, t, 1, None) for i, t in texts], SCHEMA).withColumn("n_chars", F.length("text"))
+    got = [(r.doc_id, r.kept.decode()) for r in suffix_dedup.remove_repeats(table).collect()]
+    want = [(7, copied), (7, ""), (None, long), (None, short), (None, ""), (None, "")]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    left = corpus_pipeline.cut_repeats(spark, table, "")
+    assert left.columns == table.columns
+    want = [(7, copied, len(copied)), (None, long, len(long)), (None, short, len(short)), (None, None, None)]
+    assert sorted(((r.doc_id, r.text, r.n_chars) for r in left.collect()), key=repr) == sorted(want, key=repr)
+
+
 def test_packing_keeps_every_token_in_few_sequences(docs, empty, rows):
     placed = packing.pack(docs, _tokenizer("word_bpe_49k.json"), length=256).toPandas()
     for doc_id, text in rows:
