@@ -110,6 +110,11 @@ def labelled_sample(features: DataFrame, labels: DataFrame, label_col: str, most
     return np.array([r["features"] for r in rows]), np.array([r["label"] for r in rows], float)
 
 
+def unscored(features: DataFrame) -> DataFrame:
+    """The result of ``scored`` for an empty table, which needs no model."""
+    return features.select("doc_id", F.lit(None).cast("double").alias("score"))
+
+
 def scored(features: DataFrame, score: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """``doc_id`` and ``score`` of each row of ``features``."""
     schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])

@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from rainline.llm.learning import BINS, Tree, bin_edges, binned, labelled_sample, measured, probability, scored
+from rainline.llm.learning import BINS, Tree, bin_edges, binned, labelled_sample, measured, probability, scored, unscored
 from rainline.llm.tables import id_and_text, restored_id, stored
 
 FEATURES = ("log_words", "word_length", "distinct_words", "same_as_previous", "most_common_word", "capital_words",
@@ -84,7 +84,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_training_rows: int =
 
     The model learns from ``labels`` (``doc_id``, ``label_col``), from at most
     ``most_training_rows`` of them; the scores depend on the texts alone. NULL and empty
-    texts are scored like any other; without a labelled document it raises ValueError.
+    texts are scored like any other. An empty table gives no rows; documents without a
+    labelled one among them raise ValueError.
     """
     features = stored(measured(id_and_text(docs, id_col, text_col), lambda: text_features), "quality_features")
+    if features.isEmpty():
+        return restored_id(unscored(features))
     return restored_id(scored(features, AdditiveModel(*labelled_sample(features, labels, label_col, most_training_rows))))

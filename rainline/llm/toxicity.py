@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainline.llm.learning import Tree, bin_edges, binned, labelled_sample, measured, probability, rising_steps, scored
+from rainline.llm.learning import Tree, bin_edges, binned, labelled_sample, measured, probability, rising_steps, scored, unscored
 from rainline.llm.tables import id_and_text, restored_id, stored
 
 # Common insults in English, German, French and Spanish.
@@ -133,11 +133,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_training_rows: int =
 
     The model learns from ``labels`` (``doc_id``, ``label_col``), from at most
     ``most_training_rows`` of them; the scores depend on the texts alone. NULL and empty
-    texts are scored like any other; without a labelled document it raises ValueError.
+    texts are scored like any other. An empty table gives no rows; documents without a
+    labelled one among them raise ValueError.
     """
     docs = id_and_text(docs, id_col, text_col)
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
     roots = learned_roots(docs, labels.where(half == 0), label_col, most_training_rows // 2)
     features = stored(measured(docs, _measure(roots)), "toxicity_features")
+    if features.isEmpty():
+        return restored_id(unscored(features))
     sample = labelled_sample(features, labels.where(half == 1), label_col, most_training_rows // 2)
     return restored_id(scored(features, BoostedTrees(*sample)))

@@ -165,6 +165,19 @@ def test_classifiers_learn_from_labels(spark):
         toxicity.score_toxicity(docs, labels.limit(0))
 
 
+def test_classifiers_and_pipeline_take_empty_documents(spark, empty, tmp_path):
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, toxic int, quality int")
+    for known in (labels, labels.limit(0)):
+        for score in (toxicity.score_toxicity, quality_model.score_quality):
+            got = score(empty, known)
+            assert got.columns == ["doc_id", "score"] and got.count() == 0
+    tables = {"documents": empty.withColumn("n_chars", F.length("text")), "labels": labels.limit(0),
+              "benchmark": spark.createDataFrame([], "item_id long, text string")}
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_shards_are_even_and_stable(spark):
     rows = spark.range(5003).select(F.when(F.col("id") > 2, F.col("id")).alias("doc_id"), F.lit(1).alias("size"))
     before, after = (sharding.assign_shards(rows, n).toPandas() for n in (10, 11))
