@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainline.llm import (chat, decontaminate, packing, quality_model, quality_rules, sharding, simhash, suffix_dedup,
-                          token_files, toxicity)
+from rainline.llm import (chat, decontaminate, packing, prefix_trie, quality_model, quality_rules, resampling, sharding, shingle_dedup,
+                          simhash, suffix_dedup, token_files, toxicity)
 from rainline.llm.tables import read
 
 
@@ -85,3 +85,18 @@ def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_test_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a benchmark item."""
     return decontaminate.find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a quarter of the documents by their likeness to the benchmark items."""
+    return resampling.resample(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def conversation_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The prefix trie of all conversations, a row per node; digest of those that end there."""
+    return prefix_trie.build_trie(turns, conversations)
+
+
+def shingle_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share four fifths of their four-word shingles."""
+    return shingle_dedup.near_duplicates(read(spark, tables_dir, "documents"), words=4)

@@ -62,5 +62,16 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(gone, docs["doc_id"] == gone["__gone_id"], "left_anti")
 
 
+def join_counted(rows: DataFrame, keyed: DataFrame, key: str, count: str) -> DataFrame:
+    """Join ``rows`` to the one row of ``keyed`` with their ``key``, where ``count`` says how
+    many rows have it. Keys of over a thousandth of all rows, fewer than a thousand keys, are
+    joined by broadcast, so that no task receives all rows of one key."""
+    most = keyed.agg(F.sum(count)).first()[0] or 0
+    often = F.col(count) * 1000 > most
+    heavy = F.broadcast(keyed.where(often))
+    rest = rows.join(heavy.select(key), key, "left_anti").join(keyed.where(~often), key)
+    return rows.join(heavy, key).unionByName(rest)
+
+
 def as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, schema)], schema=schema)
