@@ -1,16 +1,17 @@
 """Forecast loads: landed API replies -> stored hourly, 10-day and stand-in current tables.
 
-The flow of one load is a single lazy plan:
+A load goes through these steps:
 
 1. read the replies with a declared schema (the plan filter is pushed into the scan);
-2. find failed fetches (any reply with a status other than 200 or an unreadable body)
-   from key columns only, and drop every row of those fetches;
-3. flatten each successful reply's forecasts (one VARIANT parse per reply);
-4. complete the rows: wind label, key time, audit stamps;
-5. pick one winner per key with a partial ``max_by`` aggregation, ordered by
+2. parse each reply once, complete its rows (wind label, key time, audit stamps) and store
+   them, with a row for every reply that failed;
+3. find failed fetches (any reply with a status other than 200 or an unreadable body)
+   among the stored rows and drop every row of those fetches;
+4. pick one winner per key with a partial ``max_by`` aggregation, ordered by
    (run_ts, landed_at, reply_id, block, pos), so a late-landing older run never beats a
    newer one and duplicate replies are harmless;
-6. merge the winners into the stored table with one equi-join on the key and write it.
+5. merge the winners with the stored rows of the days they touch and write those days as
+   a new version of the table (``rainline.operators.versions``).
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from rainline.functions.time import local_date, parse_instant
 from rainline.operators import merge
 from rainline.operators.constraints import key_violations
 from rainline.operators.store import read_back, write_report, write_table
+from rainline.operators.versions import VersionedTable
 from rainline.schemas import (CURRENT_KEY, DAILY_KEY, DOUBLE_MEASURES, FORECAST_AS_CURRENT,
                               HOURLY_KEY, MEASURES, WEATHER_FORECAST, WEATHER_FORECAST_10DAYS)
 from rainline.sources import forecasts as replies_src
@@ -73,20 +75,23 @@ def _project(rows: DataFrame, key_cols: dict[str, Column], extra: list[str] = ()
     return rows.select(*cols)
 
 
-def hourly_batch(replies: DataFrame, drop_null_time: bool = True) -> DataFrame:
-    """Hourly rows ready to merge, keyed (coordinate_id, forecast_datetime), with the
+def hourly_rows(rows: DataFrame, drop_null_time: bool = True) -> DataFrame:
+    """Completed rows ready to merge, keyed (coordinate_id, forecast_datetime), with the
     ordering columns. Rows without a readable time are dropped unless asked otherwise."""
-    rows = _project(forecast_rows(replies),
-                    {"coordinate_id": F.col("coordinate_id"), "forecast_datetime": F.col("forecast_datetime")},
+    rows = _project(rows, {"coordinate_id": F.col("coordinate_id"), "forecast_datetime": F.col("forecast_datetime")},
                     ROW_ORDER)
     if drop_null_time:
         rows = rows.where(F.col("forecast_datetime").isNotNull())
     return rows
 
 
-def daily_batch(replies: DataFrame) -> DataFrame:
+def hourly_batch(replies: DataFrame) -> DataFrame:
+    """``hourly_rows`` of the successful fetches among landed replies."""
+    return hourly_rows(forecast_rows(replies))
+
+
+def daily_rows(rows: DataFrame) -> DataFrame:
     """10-day rows keyed (coordinate_id, forecast_date), the local calendar date."""
-    rows = forecast_rows(replies)
     rows = rows.withColumn("forecast_date", local_date(F.col("forecast_datetime")))
     return _project(rows, {"coordinate_id": F.col("coordinate_id"), "forecast_date": F.col("forecast_date")},
                     ROW_ORDER).where(F.col("forecast_date").isNotNull())
@@ -99,9 +104,21 @@ def latest_rows(batch: DataFrame, key: list[str], schema) -> DataFrame:
     return win.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def parse_once(spark: SparkSession, replies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Completed rows of successful fetches, and the failed fetches. Every reply is parsed
+    a single time, for a table that both are read from and that cuts the lineage."""
+    every = enrich(replies_src.reply_rows(replies, keep=["plan", "run_ts", "landed_at"]))
+    path = new_run_dir(spark, "parsed_replies")
+    every.write.parquet(path)
+    every = spark.read.schema(every.schema).parquet(path)
+    failures = replies_src.failed_fetches(every)
+    rows = every.where("pos is not null").drop("failed").join(failures.select(*replies_src.FETCH_KEY), replies_src.FETCH_KEY, "left_anti")
+    return rows, failures
+
+
 @dataclass
 class Load:
-    """Result of a load: the table after it, where it was written, and the failed fetches."""
+    """Result of a load: the table after it, where its versions are, and the failed fetches."""
 
     table: DataFrame
     path: str | None
@@ -109,34 +126,30 @@ class Load:
     loaded: bool
 
 
-def _write_hourly(spark: SparkSession, state: DataFrame, path: str, schema, time_col: str) -> DataFrame:
-    state = state.withColumn("forecast_day", local_date(F.col(time_col)))
-    write_table(state, path, partition_by=["forecast_day"], cluster_by=["coordinate_id"])
-    return read_back(spark, path, schema)
-
+def hourly_table(spark: SparkSession, stored: DataFrame | None = None, path: str | None = None) -> VersionedTable:
+    """The hourly table kept at ``path``, by default a fresh one that continues ``stored``."""
+    return VersionedTable(spark, path or new_run_dir(spark, "weather_forecast"), WEATHER_FORECAST, "forecast_datetime", stored, ["coordinate_id"])
 
-def stage_winners(spark: SparkSession, batch: DataFrame, key: list[str], schema, name: str) -> DataFrame:
-    """Write the batch's one-row-per-key winners to a fresh folder and read them back.
 
-    The replies are parsed once for this write; the emptiness check and the merge then
-    read the small staged table, and a lost executor re-reads files instead of
-    re-parsing replies."""
-    path = new_run_dir(spark, name)
-    write_table(latest_rows(batch, key, schema), path)
-    return read_back(spark, path, schema)
+def upsert_winners(table: VersionedTable, winners: DataFrame, key: list[str]) -> DataFrame:
+    """Replace or insert one row per key, rewriting the days they touch."""
+    return table.merge(winners, lambda old, new: merge.upsert(old, new, key, ROW_ORDER, unique_batch=True))
 
 
 def load_hourly(spark: SparkSession, replies: DataFrame, stored: DataFrame, path: str | None = None) -> Load:
     """Upsert every successful hourly fetch into the stored table; all columns of a
     stored key are replaced by the key's winning row. The failed fetches are written as a
-    table of their own; the hourly table is not written when no fetch loads."""
-    failures = write_report(spark, replies_src.fetch_failures(replies), "failed_fetches")
-    winners = stage_winners(spark, hourly_batch(replies), HOURLY_KEY, WEATHER_FORECAST, "hourly_winners")
-    if winners.isEmpty():
-        return Load(stored, None, failures, False)
-    state = merge.upsert(stored, winners, HOURLY_KEY, ROW_ORDER, unique_batch=True)
-    path = path or new_run_dir(spark, "weather_forecast")
-    return Load(_write_hourly(spark, state, path, WEATHER_FORECAST, "forecast_datetime"), path, failures, True)
+    table of their own; the hourly table is not written when no fetch loads.
+
+    ``path`` names a table that earlier loads have kept there; ``stored`` then counts for
+    the days that none of them wrote."""
+    rows, failures = parse_once(spark, replies)
+    failures = write_report(spark, failures, "failed_fetches")
+    table = hourly_table(spark, stored, path)
+    before = table.versions()
+    after = upsert_winners(table, latest_rows(hourly_rows(rows), HOURLY_KEY, WEATHER_FORECAST), HOURLY_KEY)
+    loaded = table.versions() != before
+    return Load(after, table.root if loaded else None, failures, loaded)
 
 
 def hourly_forecast_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,38 +161,24 @@ def hourly_forecast_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_forecast_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10-day forecast table, initially empty, after loading every landed daily fetch."""
-    replies = read_replies(spark, tables_dir, "daily")
-    empty = spark.createDataFrame([], WEATHER_FORECAST_10DAYS)
-    winners = stage_winners(spark, daily_batch(replies), DAILY_KEY, WEATHER_FORECAST_10DAYS, "daily_winners")
-    if winners.isEmpty():
-        return empty
-    state = merge.upsert(empty, winners, DAILY_KEY, ROW_ORDER, unique_batch=True)
+    rows, _ = parse_once(spark, read_replies(spark, tables_dir, "daily"))
+    winners = latest_rows(daily_rows(rows), DAILY_KEY, WEATHER_FORECAST_10DAYS)
     path = new_run_dir(spark, "weather_forecast_10days")
-    write_table(state, path, partition_by=["forecast_date"], cluster_by=["coordinate_id"])
+    write_table(winners, path, partition_by=["forecast_date"], cluster_by=["coordinate_id"])
     return read_back(spark, path, WEATHER_FORECAST_10DAYS)
 
 
 def forecast_dual_write(spark: SparkSession, tables_dir: str, second_write: bool = True) -> DataFrame:
     """Hourly load plus the same loaded rows upserted into a second, initially empty table
-    keyed (coordinate_id, observation_datetime), written in its own commit.
-
-    Both writes share one parse of the replies: the winning rows are staged once and
-    both merges read the staged files.
-    """
-    replies = read_replies(spark, tables_dir, "hourly")
-    stored = read_table(spark, tables_dir, "weather_forecast")
-    empty = spark.createDataFrame([], FORECAST_AS_CURRENT)
-    winners = stage_winners(spark, hourly_batch(replies), HOURLY_KEY, WEATHER_FORECAST, "hourly_winners")
-    if winners.isEmpty():
-        return empty
-    state = merge.upsert(stored, winners, HOURLY_KEY, ROW_ORDER, unique_batch=True)
-    _write_hourly(spark, state, new_run_dir(spark, "weather_forecast"), WEATHER_FORECAST, "forecast_datetime")
+    keyed (coordinate_id, observation_datetime), written in its own commit. Both writes
+    share one parse of the replies."""
+    rows, _ = parse_once(spark, read_replies(spark, tables_dir, "hourly"))
+    winners = latest_rows(hourly_rows(rows), HOURLY_KEY, WEATHER_FORECAST)
+    upsert_winners(hourly_table(spark, read_table(spark, tables_dir, "weather_forecast")), winners, HOURLY_KEY)
+    second = VersionedTable(spark, new_run_dir(spark, "forecast_as_current"), FORECAST_AS_CURRENT, "observation_datetime", None, ["coordinate_id"])
     if not second_write:
-        return empty
-    current = winners.withColumnRenamed("forecast_datetime", "observation_datetime")
-    state2 = merge.upsert(empty, current, CURRENT_KEY, ROW_ORDER, unique_batch=True)
-    return _write_hourly(spark, state2, new_run_dir(spark, "forecast_as_current"), FORECAST_AS_CURRENT,
-                         "observation_datetime")
+        return second.read()
+    return upsert_winners(second, winners.withColumnRenamed("forecast_datetime", "observation_datetime"), CURRENT_KEY)
 
 
 # Flattening, enrichment and failure reports ---------------------------------------------
@@ -214,17 +213,14 @@ def fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Mutation variants over the hourly table -------------------------------------------------
 
-def _ordered_batch(spark: SparkSession, tables_dir: str, drop_null_time: bool) -> tuple[DataFrame, DataFrame]:
-    """The hourly batch, each reply once and parsed once, and the stored table."""
-    replies = read_replies(spark, tables_dir, "hourly")
-    batch = hourly_batch(replies, drop_null_time=drop_null_time).dropDuplicates(FLAT_KEY)
-    path = new_run_dir(spark, "hourly_batch")
-    batch.write.parquet(path)
-    return spark.read.schema(batch.schema).parquet(path), read_table(spark, tables_dir, "weather_forecast")
+def _ordered_batch(spark: SparkSession, tables_dir: str, drop_null_time: bool) -> DataFrame:
+    """The hourly batch, each reply once."""
+    rows, _ = parse_once(spark, read_replies(spark, tables_dir, "hourly"))
+    return hourly_rows(rows, drop_null_time).dropDuplicates(FLAT_KEY)
 
 
-def _write_state(spark: SparkSession, state: DataFrame, name: str) -> DataFrame:
-    return _write_hourly(spark, state, new_run_dir(spark, name), WEATHER_FORECAST, "forecast_datetime")
+def _stored_hourly(spark: SparkSession, tables_dir: str) -> VersionedTable:
+    return hourly_table(spark, read_table(spark, tables_dir, "weather_forecast"))
 
 
 @dataclass
@@ -238,13 +234,9 @@ def upsert_supplied_columns(spark: SparkSession, tables_dir: str,
     """Upsert a batch that supplies only the key and ``supplied`` columns: matched keys get
     those columns from their last batch row (NULLs overwrite), other columns keep their
     stored values; new keys are inserted with the rest NULL; NULL-key rows are appended."""
-    batch, stored = _ordered_batch(spark, tables_dir, drop_null_time=False)
-    batch = batch.select(*HOURLY_KEY, *supplied, *ROW_ORDER)
-    submitted = batch.count()
-    if submitted == 0:
-        return Applied(stored, 0)
-    state = merge.upsert(stored, batch, HOURLY_KEY, ROW_ORDER)
-    return Applied(_write_state(spark, state, "weather_forecast"), submitted)
+    batch = _ordered_batch(spark, tables_dir, drop_null_time=False).select(*HOURLY_KEY, *supplied, *ROW_ORDER)
+    table = _stored_hourly(spark, tables_dir).merge(batch, lambda old, new: merge.upsert(old, new, HOURLY_KEY, ROW_ORDER))
+    return Applied(table, batch.count())
 
 
 def upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,13 +247,10 @@ def upsert_update_list(spark: SparkSession, tables_dir: str,
                        update_cols: tuple[str, ...] = ("tc", "updated_at")) -> Applied:
     """Upsert where a match changes only ``update_cols``; a new key takes every other
     column from its first batch row and the listed ones from its last."""
-    batch, stored = _ordered_batch(spark, tables_dir, drop_null_time=True)
-    submitted = batch.count()
-    if submitted == 0:
-        return Applied(stored, 0)
-    state = merge.upsert(stored, batch, HOURLY_KEY, ROW_ORDER, update_cols=list(update_cols),
-                         insert_from_first=True)
-    return Applied(_write_state(spark, state, "weather_forecast"), submitted)
+    batch = _ordered_batch(spark, tables_dir, drop_null_time=True)
+    table = _stored_hourly(spark, tables_dir).merge(batch, lambda old, new: merge.upsert(
+        old, new, HOURLY_KEY, ROW_ORDER, update_cols=list(update_cols), insert_from_first=True))
+    return Applied(table, batch.count())
 
 
 def upsert_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,9 +259,8 @@ def upsert_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert only keys not stored yet, each from its first batch row; stored rows stay."""
-    batch, stored = _ordered_batch(spark, tables_dir, drop_null_time=True)
-    state = merge.insert_ignore(stored, batch, HOURLY_KEY, ROW_ORDER)
-    return _write_state(spark, state, "weather_forecast")
+    batch = _ordered_batch(spark, tables_dir, drop_null_time=True)
+    return _stored_hourly(spark, tables_dir).merge(batch, lambda old, new: merge.insert_ignore(old, new, HOURLY_KEY, ROW_ORDER))
 
 
 def batch_violations(batch: DataFrame, coordinates: DataFrame | None) -> DataFrame:
@@ -282,7 +270,7 @@ def batch_violations(batch: DataFrame, coordinates: DataFrame | None) -> DataFra
 
 def constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key and foreign-key violations of the hourly batch before it is written."""
-    batch, _ = _ordered_batch(spark, tables_dir, drop_null_time=False)
+    batch = _ordered_batch(spark, tables_dir, drop_null_time=False)
     coords = read_table(spark, tables_dir, "coordinates")
     v = batch_violations(batch, coords)
     return v.select("rule", F.col("coordinate_id").cast("long"), F.col("forecast_datetime"),
@@ -299,8 +287,9 @@ class Appended:
 def append_checked(spark: SparkSession, tables_dir: str) -> Appended:
     """Append the hourly batch with no conflict handling. A NULL key, a repeated key or a
     key already stored rejects the whole batch: the table is left as it was."""
-    batch, stored = _ordered_batch(spark, tables_dir, drop_null_time=False)
-    batch = batch.select(*[f.name for f in WEATHER_FORECAST.fields])
+    table = _stored_hourly(spark, tables_dir)
+    stored = table.read()
+    batch = _ordered_batch(spark, tables_dir, drop_null_time=False).select(*[f.name for f in WEATHER_FORECAST.fields])
     within = key_violations(batch, HOURLY_KEY)
     clash = (batch.join(stored.select(*HOURLY_KEY), on=HOURLY_KEY, how="left_semi")
              .groupBy(*HOURLY_KEY).agg(F.count(F.lit(1)).alias("n"))
@@ -308,8 +297,7 @@ def append_checked(spark: SparkSession, tables_dir: str) -> Appended:
     violations = within.unionByName(clash)
     if not violations.isEmpty():
         return Appended(stored, False, violations)
-    state = merge.append_rows(stored, batch)
-    return Appended(_write_state(spark, state, "weather_forecast"), True, violations)
+    return Appended(table.merge(batch, merge.append_rows), True, violations)
 
 
 def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from rainline.config import LOCAL_ZONE, RunClock, instant_lit, local_midnight, n
 from rainline.functions.time import local_date, local_hour
 from rainline.operators import merge
 from rainline.operators.store import read_back, write_table
+from rainline.plans.forecasts import hourly_table
 from rainline.schemas import COORDINATES, HOURLY_KEY, WEATHER_FORECAST
 from rainline.sources.tables import read_table
 
@@ -188,12 +189,8 @@ def switch_locations(spark: SparkSession, coordinates: DataFrame, ids: DataFrame
 def touch_upsert(spark: SparkSession, stored: DataFrame, batch: DataFrame, run: RunClock) -> DataFrame:
     """Upsert ``batch`` into the hourly table; every matched row gets ``updated_at`` =
     the run time even when no value changed."""
-    state = merge.upsert(stored, batch, HOURLY_KEY, order=[F.lit(0)],
-                         touch=("updated_at", run.instant_col()))
-    path = new_run_dir(spark, "weather_forecast")
-    write_table(state.withColumn("forecast_day", local_date(F.col("forecast_datetime"))), path,
-                partition_by=["forecast_day"], cluster_by=["coordinate_id"])
-    return read_back(spark, path, WEATHER_FORECAST)
+    return hourly_table(spark, stored).merge(batch, lambda old, new: merge.upsert(
+        old, new, HOURLY_KEY, order=[F.lit(0)], touch=("updated_at", run.instant_col())))
 
 
 def location_defaults(run: RunClock) -> dict[str, Column]:

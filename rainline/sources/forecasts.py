@@ -37,44 +37,55 @@ def reply_ok(status: Column, parsed: Column) -> Column:
     return F.coalesce(status == 200, F.lit(False)) & parsed.isNotNull()
 
 
-def fetch_failures(replies: DataFrame) -> DataFrame:
+def failed_fetches(replies: DataFrame) -> DataFrame:
     """One row per fetch ``(coordinate_id, plan, run_ts)`` with at least one failed reply:
     ``n_replies`` distinct replies, ``n_failed`` distinct failed replies.
 
-    A reply stored twice counts once. The aggregation works on the key columns and a
-    boolean only, so the shuffle carries no bodies.
+    ``replies`` has the fetch key, ``reply_id`` and ``failed``, in one or more rows a
+    reply; neither a reply stored twice nor its many forecasts count twice.
     """
-    flagged = replies.select(*FETCH_KEY, "reply_id",
-                             (~reply_ok(F.col("status"), parsed_body(replies))).alias("failed"))
-    return (flagged.groupBy(*FETCH_KEY)
+    return (replies.groupBy(*FETCH_KEY)
             .agg(F.count_distinct("reply_id").alias("n_replies"),
                  F.count_distinct(F.when(F.col("failed"), F.col("reply_id"))).alias("n_failed"))
             .where(F.col("n_failed") > 0)
             .select(*FETCH_KEY, F.col("n_replies").cast("long"), F.col("n_failed").cast("long")))
 
 
+def fetch_failures(replies: DataFrame) -> DataFrame:
+    """``failed_fetches`` of landed replies. Only key columns and a flag are shuffled, no bodies."""
+    return failed_fetches(replies.select(*FETCH_KEY, "reply_id", (~reply_ok(F.col("status"), parsed_body(replies))).alias("failed")))
+
+
 def flatten_replies(replies: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per forecast of every successful reply.
+    """One row per forecast of every successful reply (see ``reply_rows``)."""
+    return reply_rows(replies, keep).where("pos is not null").drop("failed")
+
+
+def reply_rows(replies: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per forecast of every successful reply, and one row without a forecast
+    (``pos`` NULL) for every other reply, ``failed`` telling whether it failed. One parse
+    of the replies thus serves both the forecasts and the report of failures.
 
     Columns: ``reply_id, block, pos, coordinate_id, lat, lon, time``, the 19 double
     measures, ``cond``, ``wdfn``, plus any reply columns named in ``keep``.
 
     * ``block`` / ``pos`` are the 0-based positions in ``WeatherForecasts`` and in that
-      block's ``forecasts``; missing or non-list arrays give no rows.
+      block's ``forecasts``; missing or non-list arrays hold no forecasts.
     * ``lat`` is ``data.lat`` if that key exists, else ``location.lat`` if that key
       exists, else the requested latitude; ``lon`` likewise.
     * ``time`` is ``data.time`` if present, else the forecast's own ``time``.
     * measures accept JSON numbers or text holding a decimal number; anything else is NULL.
 
-    Replies that failed (status other than 200, or invalid JSON) give no rows.
+    A reply failed if its status is not 200 or its body is not valid JSON.
     """
     keep = [c for c in (keep or []) if c not in ("reply_id", "coordinate_id")]
     base = replies.select("reply_id", "coordinate_id", "req_lat", "req_lon", *keep,
                           parsed_body(replies).alias("v"), F.col("status"))
-    ok = base.where(reply_ok(F.col("status"), F.col("v")))
-    blocks = ok.select("*", F.posexplode(_vget(F.col("v"), "$.WeatherForecasts", "array<variant>"))
-                       .alias("block", "b")).drop("v")
-    rows = blocks.select("*", F.posexplode(_vget(F.col("b"), "$.forecasts", "array<variant>"))
+    ok = reply_ok(F.col("status"), F.col("v"))
+    base = base.withColumns({"failed": ~ok, "v": F.when(ok, F.col("v"))})
+    blocks = base.select("*", F.posexplode_outer(_vget(F.col("v"), "$.WeatherForecasts", "array<variant>"))
+                         .alias("block", "b")).drop("v")
+    rows = blocks.select("*", F.posexplode_outer(_vget(F.col("b"), "$.forecasts", "array<variant>"))
                          .alias("pos", "f"))
     # Materialise the per-forecast pieces once; every field below reads these columns.
     rows = rows.select(
@@ -101,7 +112,7 @@ def flatten_replies(replies: DataFrame, keep: list[str] | None = None) -> DataFr
     cols += [lenient_number(_vget(d, f"$.{m}")).alias(m) for m in DOUBLE_MEASURES]
     cols += [F.when(cond_num == F.floor(cond_num), cond_num.try_cast("int")).alias("cond"),
              _vget(d, "$.wdfn").alias("wdfn")]
-    cols += [F.col(c) for c in keep]
+    cols += [F.col(c) for c in keep] + [F.col("failed")]
     return rows.select(*cols)
 
 
