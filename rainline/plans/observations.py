@@ -18,27 +18,37 @@ from rainline.sources.tables import read_table, spread
 OBSERVATION_ORDER = ["fetched_at", "reply_id", "station_pos", "obs_pos"]
 
 
+def _replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(read_table(spark, tables_dir, "observation_replies"))
+
+
 def observations_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return obs_src.parse_json_observations(spread(read_table(spark, tables_dir, "observation_replies")))
+    return obs_src.json_rows(_replies(spark, tables_dir)).where("obs_pos is not null").select(*obs_src.OBSERVATION_COLUMNS)
 
 
 def observations_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return obs_src.parse_xml_observations(spread(read_table(spark, tables_dir, "observation_replies")))
+    return obs_src.xml_rows(_replies(spark, tables_dir)).where("obs_pos is not null").select(*obs_src.OBSERVATION_COLUMNS)
+
+
+def parse_once(replies: DataFrame) -> DataFrame:
+    """The observations of all payloads. Each payload is parsed a single time, for a stored
+    table; payloads that do not parse are written as a table of their own from there."""
+    spark, every = replies.sparkSession, obs_src.payload_rows(replies)
+    path = new_run_dir(spark, "parsed_payloads")
+    every.write.parquet(path)
+    every = spark.read.schema(every.schema).parquet(path)
+    write_report(spark, obs_src.unparsable_payloads(every), "unparsable_payloads")
+    return every.where("obs_pos is not null")
 
 
 def observations_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every feed through the parser its content type selects; payloads that do not parse
-    are written as a table of their own."""
-    replies = spread(read_table(spark, tables_dir, "observation_replies"))
-    write_report(spark, obs_src.unparsable_payloads(replies), "unparsable_payloads")
-    return obs_src.parse_observations(replies)
+    """Every feed through the parser its content type selects."""
+    return parse_once(_replies(spark, tables_dir)).select(*obs_src.OBSERVATION_COLUMNS)
 
 
-def observation_batch(replies: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def observation_batch(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Parsed observations with ``observation_time`` (local unless the text carries an
     offset) and the ordering columns."""
-    rows = obs_src.parse_observations(replies)
-    rows = rows.join(replies.select("reply_id", "fetched_at"), on="reply_id", how="inner")
     return rows.select(
         strip_ws(F.col("station_name_th")).alias("station_name_th"), "province",
         parse_local_or_offset(F.col("date"), zone).alias("observation_time"),
@@ -54,10 +64,8 @@ def insert_unseen(target: DataFrame, batch: DataFrame) -> DataFrame:
 def current_observations_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observation table, initially empty, after loading every feed once. Payloads that do
     not parse are written as a table of their own."""
-    replies = spread(read_table(spark, tables_dir, "observation_replies"))
-    write_report(spark, obs_src.unparsable_payloads(replies), "unparsable_payloads")
     target = spark.createDataFrame([], WEATHER_CURRENT)
-    state = insert_unseen(target, observation_batch(replies))
+    state = insert_unseen(target, observation_batch(parse_once(_replies(spark, tables_dir))))
     path = new_run_dir(spark, "weather_current")
     write_table(state, path)
     return read_back(spark, path, WEATHER_CURRENT)

@@ -2,100 +2,83 @@
 
 Landed replies are read as a file stream with a declared schema. Each micro-batch:
 
-1. flattens its replies and lands the candidate rows (partitioned by forecast day) and
-   the keys of its failed replies under its batch id, so a replayed batch overwrites
-   exactly what it wrote before;
-2. finds the forecast days it affects: days of its own rows and days of rows of any
-   fetch that one of its replies failed;
-3. recomputes those days from the starting table and all candidate rows landed so far,
+1. parses its replies once and lands the candidate rows by forecast day, the failed
+   replies by the day of their run, and an index that tells which forecast days a fetch
+   has rows for;
+2. finds the forecast days it affects: days of its own rows and, from the index, days of
+   any fetch that one of its replies failed;
+3. recomputes those days from their starting rows and all their candidate rows so far,
    excluding failed fetches, with the same winner rule as the batch load;
-4. swaps the recomputed days into the target with dynamic partition overwrite.
+4. writes them as a new version of the table, which leaves other days as they are.
 
-So the final table equals the batch load over all replies whatever the batch sizes,
-landing order, duplicates or restarts: a late reply from an older run never wins, and
-a fetch whose failure lands after its other replies loses its rows again.
+A batch reads only the days it affects, however long the history. The final table equals
+the batch load over all replies whatever the batch sizes, landing order, duplicates or
+restarts: a late reply from an older run never wins, and a fetch whose failure lands after
+its other replies loses its rows again.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainline.functions.time import local_date
 from rainline.operators import merge
-from rainline.operators.store import merge_partitions, read_back, write_table
+from rainline.operators.versions import DAY, VersionedTable, days_of
 from rainline.plans.forecasts import ROW_ORDER, enrich
 from rainline.schemas import FORECAST_REPLIES, HOURLY_KEY, WEATHER_FORECAST
 from rainline.sources import forecasts as replies_src
+from rainline.streaming.landing import DayLog, stream_path
 
-DAY = "forecast_day"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+RUN_DAY = "run_day"
 
 
 class ForecastIngest:
-    """State folders of one incremental load, all under ``state_dir``:
-    ``target`` (the hourly table, partitioned by local forecast day), ``candidates``
-    and ``status`` (landed per batch) and ``checkpoint``."""
+    """State folders of one incremental load, all under ``state_dir``: ``target`` (the
+    hourly table), ``start`` (its rows before the load), ``candidates``, ``fetch_days`` and
+    ``failures`` (landed per batch), ``parsed`` and ``checkpoint``."""
 
     def __init__(self, spark: SparkSession, base: DataFrame, state_dir: str, plan: str = "hourly"):
         self.spark = spark
         self.base = base
         self.plan = plan
-        self.target = f"{state_dir}/target"
-        self.candidates = f"{state_dir}/candidates"
-        self.status = f"{state_dir}/status"
-        self.staging = f"{state_dir}/staging"
+        self.start = VersionedTable(spark, f"{state_dir}/start", WEATHER_FORECAST, "forecast_datetime", None, ["coordinate_id"])
+        self.target = VersionedTable(spark, f"{state_dir}/target", WEATHER_FORECAST, "forecast_datetime", None, ["coordinate_id"])
+        self.candidates = DayLog(spark, f"{state_dir}/candidates", DAY)
+        self.fetch_days = DayLog(spark, f"{state_dir}/fetch_days", RUN_DAY)
+        self.failures = DayLog(spark, f"{state_dir}/failures", RUN_DAY)
+        self.parsed = f"{state_dir}/parsed"
         self.checkpoint = f"{state_dir}/checkpoint"
 
     def initialize(self) -> None:
-        """Write the starting table. Once the stream has a checkpoint the table is complete
-        and stays; before that, a start that was cut short is written anew."""
-        if not _exists(self.spark, self.checkpoint):
-            write_table(self.base.withColumn(DAY, local_date(F.col("forecast_datetime"))), self.target,
-                        partition_by=[DAY], cluster_by=["coordinate_id"])
+        """Store the starting rows by day, once; a start that was cut short is made anew."""
+        if not self.start.versions():
+            days = days_of(self.base.select(local_date(F.col("forecast_datetime")).alias(DAY)), DAY)
+            self.start.replace(self.base, days)
 
     def apply_batch(self, replies: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        replies = replies.where(F.col("plan") == self.plan)
-        ok = replies_src.reply_ok(F.col("status"), F.try_parse_json(F.col("body")))
-        # Only failed replies are landed as status: a narrow, small table.
-        write_table(replies.where(~ok).select(*replies_src.FETCH_KEY, "reply_id"), f"{self.status}/batch={batch_id}")
-        rows = enrich(replies_src.flatten_replies(replies, keep=["plan", "run_ts", "landed_at"]))
-        rows = rows.where(F.col("forecast_datetime").isNotNull()).withColumn(DAY, local_date(F.col("forecast_datetime")))
-        # Candidates are partitioned by forecast day, so reading the days a batch
-        # affects prunes the rest of the history.
-        write_table(rows, f"{self.candidates}/batch={batch_id}", partition_by=[DAY])
-
-        # The schema is declared because a batch without a loadable row writes no file.
-        landed = spark.read.schema(rows.schema)
-        failed = spark.read.parquet(self.status).select(*replies_src.FETCH_KEY).distinct()
-        cand = landed.parquet(self.candidates)
-        days = landed.parquet(f"{self.candidates}/batch={batch_id}").select(DAY).distinct()
-        newly_failed = spark.read.parquet(f"{self.status}/batch={batch_id}").select(*replies_src.FETCH_KEY).distinct()
-        if not newly_failed.isEmpty():
-            retracted = cand.join(newly_failed, on=replies_src.FETCH_KEY, how="left_semi").select(DAY)
-            days = days.unionByName(retracted).distinct()
-        days = days.persist()
-        if days.isEmpty():
-            days.unpersist()
+        spark, key = self.spark, replies_src.FETCH_KEY
+        every = enrich(replies_src.reply_rows(replies.where(F.col("plan") == self.plan), keep=["plan", "run_ts", "landed_at"]))
+        every = every.withColumns({DAY: local_date(F.col("forecast_datetime")), RUN_DAY: local_date(F.col("run_ts"))})
+        path = f"{self.parsed}/batch={batch_id}"
+        every.write.mode("overwrite").parquet(path)
+        every = spark.read.schema(every.schema).parquet(path)
+        rows, failed = every.where(F.col(DAY).isNotNull()), every.where("failed").select(*key, RUN_DAY).distinct()
+        fetches = rows.select(*key, RUN_DAY, DAY).distinct()
+        self.candidates.land(rows, batch_id)
+        self.fetch_days.land(fetches.withColumnRenamed(DAY, "day"), batch_id)
+        self.failures.land(failed, batch_id)
+
+        days = set(days_of(rows, DAY))
+        if late := days_of(failed, RUN_DAY):
+            known = self.fetch_days.read(late, fetches.withColumnRenamed(DAY, "day").schema)
+            days |= set(days_of(known.join(failed, key, "left_semi"), "day"))
+        if not days:
             return
-        live = cand.join(F.broadcast(days), on=DAY, how="left_semi").join(failed, on=replies_src.FETCH_KEY, how="left_anti")
-        base_days = (self.base.withColumn(DAY, local_date(F.col("forecast_datetime")))
-                     .join(F.broadcast(days), on=DAY, how="left_semi"))
-        state = merge.upsert(base_days.drop(DAY), live, HOURLY_KEY, ROW_ORDER)
-        state = state.withColumn(DAY, local_date(F.col("forecast_datetime")))
-        # A row without a location stands in every affected day, so that a day which a late
-        # failure empties is overwritten too.
-        merge_partitions(spark, self.target, f"{self.staging}/batch={batch_id}",
-                         state.unionByName(days, allowMissingColumns=True), [DAY], ["coordinate_id"])
-        days.unpersist()
+        live = self.candidates.read(days, every.schema)
+        gone = self.failures.read(days_of(live, RUN_DAY), failed.schema).distinct()
+        state = merge.upsert(self.start.read(list(days)), live.join(gone, key, "left_anti"), HOURLY_KEY, ROW_ORDER)
+        self.target.replace(state, list(days))
 
     def run(self, source_path: str, max_files_per_trigger: int | None = None) -> None:
         """Process everything landed so far (``availableNow``) and stop."""
@@ -109,13 +92,6 @@ class ForecastIngest:
         q.awaitTermination()
 
     def table(self) -> DataFrame:
-        return read_back(self.spark, self.target, WEATHER_FORECAST).where(F.col("coordinate_id").isNotNull())
-
-
-def stream_path(path: str) -> str:
-    """File-stream path for a landing folder, or for a single landed Parquet file (as a
-    one-file glob, since a stream source needs a folder or a pattern)."""
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return f"{folder}/{name[:-1]}[{name[-1]}]"
-    return path
+        """Days that no batch has written yet hold their starting rows."""
+        written = self.target.folders()
+        return self.target.read().union(self.start.read([d for d in self.start.folders() if d not in written]))

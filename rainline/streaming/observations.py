@@ -1,11 +1,11 @@
 """Incremental station observation load with Structured Streaming.
 
-Each micro-batch parses its feeds, lands the parsed rows under its batch id (a replay
-overwrites the same folder), and recomputes the observation days it touches from all
-rows landed so far: per (station, time) the first row in (fetched_at, reply_id,
-station position, observation position) order, plus every row without a time, each
-observation of a feed counted once. A row already stored is never replaced by a later
-one, and repeated or restarted input changes nothing.
+Each micro-batch parses its feeds once, lands the rows by observation day (a replay
+overwrites what it wrote), and recomputes the days it touches from all their rows so far:
+per (station, time) the first row in (fetched_at, reply_id, station position, observation
+position) order, each observation of a feed counted once. Rows without a time belong to no
+day and can never be repeated by key, so they are only appended. A row already stored is
+never replaced by a later one, and repeated or restarted input changes nothing.
 """
 
 from __future__ import annotations
@@ -15,45 +15,38 @@ from pyspark.sql import functions as F
 
 from rainline.functions.time import local_date
 from rainline.operators import merge
-from rainline.operators.store import merge_partitions, read_back, write_table
+from rainline.operators.versions import DAY, VersionedTable, days_of, path_exists
 from rainline.plans.observations import OBSERVATION_ORDER, observation_batch
 from rainline.schemas import CURRENT_OBSERVATION_KEY, OBSERVATION_REPLIES, WEATHER_CURRENT
-from rainline.streaming.forecasts import _exists, stream_path
+from rainline.sources.observations import parse_observations
+from rainline.streaming.landing import DayLog, stream_path
 
-DAY = "observation_day"
 ROW_ID = ["reply_id", "station_pos", "obs_pos"]
 
 
 class ObservationIngest:
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
-        self.target = f"{state_dir}/target"
-        self.landed = f"{state_dir}/landed"
-        self.staging = f"{state_dir}/staging"
+        self.target = VersionedTable(spark, f"{state_dir}/target", WEATHER_CURRENT, "observation_time")
+        self.landed = DayLog(spark, f"{state_dir}/landed", DAY)
+        self.untimed = f"{state_dir}/untimed"
+        self.parsed = f"{state_dir}/parsed"
         self.checkpoint = f"{state_dir}/checkpoint"
 
-    def initialize(self) -> None:
-        if not _exists(self.spark, self.checkpoint):
-            empty = self.spark.createDataFrame([], WEATHER_CURRENT).withColumn(DAY, F.lit(None).cast("date"))
-            write_table(empty, self.target, partition_by=[DAY])
-
     def apply_batch(self, replies: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        rows = observation_batch(replies).withColumn(DAY, local_date(F.col("observation_time")))
-        write_table(rows, f"{self.landed}/batch={batch_id}")
-        days = spark.read.parquet(f"{self.landed}/batch={batch_id}").select(DAY).distinct()
-        if days.isEmpty():
-            return
-        landed = spark.read.parquet(self.landed)
-        affected = landed.join(F.broadcast(days), on=landed[DAY].eqNullSafe(days[DAY]), how="left_semi")
-        once = affected.dropDuplicates(ROW_ID)
-        empty = spark.createDataFrame([], WEATHER_CURRENT)
-        state = merge.insert_ignore(empty, once, CURRENT_OBSERVATION_KEY, OBSERVATION_ORDER)
-        merge_partitions(spark, self.target, f"{self.staging}/batch={batch_id}",
-                         state.withColumn(DAY, local_date(F.col("observation_time"))), [DAY])
+        rows = observation_batch(parse_observations(replies)).withColumn(DAY, local_date(F.col("observation_time")))
+        path = f"{self.parsed}/batch={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        rows = self.spark.read.schema(rows.schema).parquet(path)
+        rows.where(F.col(DAY).isNull()).drop(DAY).write.mode("overwrite").parquet(f"{self.untimed}/batch={batch_id}")
+        dated = rows.where(F.col(DAY).isNotNull())
+        self.landed.land(dated, batch_id)
+        if days := days_of(dated, DAY):
+            once = self.landed.read(days, rows.schema).dropDuplicates(ROW_ID)
+            empty = self.spark.createDataFrame([], WEATHER_CURRENT)
+            self.target.replace(merge.insert_ignore(empty, once, CURRENT_OBSERVATION_KEY, OBSERVATION_ORDER), days)
 
     def run(self, source_path: str, max_files_per_trigger: int | None = None) -> None:
-        self.initialize()
         reader = self.spark.readStream.schema(OBSERVATION_REPLIES)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -62,4 +55,8 @@ class ObservationIngest:
         q.awaitTermination()
 
     def table(self) -> DataFrame:
-        return read_back(self.spark, self.target, WEATHER_CURRENT)
+        rows = self.target.read()
+        if not path_exists(self.spark, self.untimed):
+            return rows
+        untimed = self.spark.read.parquet(self.untimed).dropDuplicates(ROW_ID)
+        return rows.union(untimed.select(*[F.col(f.name).cast(f.dataType) for f in WEATHER_CURRENT.fields]))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rainline.operators.store import export_csv
 from rainline.plans import geography, prices, reports
-from rainline.sources.observations import parse_xml_observations, unparsable_payloads
+from rainline.sources.observations import payload_rows, unparsable_payloads, xml_rows
 from rainline.sources.tables import read_table
 from tests import brute
 from tests.conftest import _norm, rows_of
@@ -120,6 +120,6 @@ def test_xml_stations_at_any_depth_in_document_order(spark):
     body = f"<r><Stations /><x><Stations>{nested}{station.format('c', '')}</Stations></x>{station.format('no', '')}<Stations>{station.format('d', '')}</Stations></r>"
     feeds = spark.createDataFrame([(1, None, body), (2, "text/xml", body[:-9]), (3, None, None), (4, "application/JSON", "{")],
                                   "reply_id long, content_type string, body string").withColumn("fetched_at", F.current_timestamp())
-    got = parse_xml_observations(feeds).orderBy("station_pos").collect()
+    got = xml_rows(feeds).where("parsed").orderBy("station_pos").collect()
     assert [(r["reply_id"], r["station_pos"], r["station_name_th"], r["tc"]) for r in got] == [(1, k, n, 1.5) for k, n in enumerate("abcd")]
-    assert {(r["reply_id"], r["format"]) for r in unparsable_payloads(feeds).collect()} == {(2, "xml"), (3, "xml"), (4, "json")}
+    assert {(r["reply_id"], r["format"]) for r in unparsable_payloads(payload_rows(feeds)).collect()} == {(2, "xml"), (3, "xml"), (4, "json")}
