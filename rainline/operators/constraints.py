@@ -1,26 +1,19 @@
-"""Constraint checks run before a batch is written.
+"""Constraint checks: keys of a batch before it is written, and declared rules of stored tables.
 
-Violations come back as a DataFrame ``(rule, <key columns>, n)``, computed with
-filters, a grouped count and an anti-join, so checking costs one pass over the batch
-plus one shuffle on the key.
+``key_violations`` reports keys as ``(rule, <key columns>, n)``, computed with filters, a
+grouped count and an anti-join, so checking costs one pass over the batch plus one shuffle
+on the key. ``broken_rules`` sets apart the rows of a table that break its rules.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class ConstraintViolation(Exception):
-    """Raised when a batch breaks a declared constraint; carries the violations."""
-
-    def __init__(self, message: str, violations: DataFrame | None = None):
-        super().__init__(message)
-        self.violations = violations
-
-
 def key_violations(batch: DataFrame, key: Sequence[str], parent: DataFrame | None = None,
                    fk: tuple[str, str] | None = None) -> DataFrame:
     """Rows ``(rule, key..., n)``:
@@ -47,18 +40,55 @@ def key_violations(batch: DataFrame, key: Sequence[str], parent: DataFrame | Non
     return out
 
 
-def check_range(df: DataFrame, name: str, condition: Column, key: Sequence[str]) -> DataFrame:
-    """Rows ``(rule, key...)`` for rows where ``condition`` is false (NULL passes, as a
-    SQL CHECK constraint does)."""
-    return df.where(~F.coalesce(condition, F.lit(True))).select(F.lit(name).alias("rule"), *key)
+@dataclass(frozen=True)
+class Rule:
+    """A declared rule of a table: ``not_null``, ``unique``, ``reference``, ``range`` or
+    ``length``. ``parent`` holds the values a reference may have in its first column; ``low``
+    and ``high`` bound a range, ``high`` a length in code points. NULL breaks only
+    ``not_null``, and a key with a NULL part is never repeated."""
 
+    kind: str
+    columns: tuple[str, ...]
+    low: float | None = None
+    high: float | None = None
+    parent: DataFrame | None = None
 
-def check_length(df: DataFrame, column: str, limit: int, key: Sequence[str]) -> DataFrame:
-    """Rows ``(rule, key...)`` whose text is longer than a varchar limit."""
-    return check_range(df, f"length_{column}", F.length(column) <= limit, key)
+    @property
+    def column_name(self) -> str:
+        return "+".join(self.columns)
 
 
-def require_clean(violations: DataFrame, what: str) -> None:
-    """Raise ``ConstraintViolation`` if ``violations`` has any row."""
-    if not violations.isEmpty():
-        raise ConstraintViolation(f"{what}: batch rejected by constraint check", violations)
+def broken_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that break a rule, with ``broken``: the places in ``rules`` of those they break.
+
+    All rules are tested in one projection. Keys that occur twice and known parent values
+    are joined to the rows first, one join for each such rule.
+    """
+    tests, out = [], rows
+    for at, rule in enumerate(rules):
+        first, mark = F.col(rule.columns[0]), f"__rule_{at}"
+        if rule.kind == "not_null":
+            tests.append(first.isNull())
+        elif rule.kind == "range":
+            tests.append(~first.between(rule.low, rule.high))
+        elif rule.kind == "length":
+            tests.append(F.length(first) > rule.high)
+        elif rule.kind == "unique":
+            repeated = rows.groupBy(*rule.columns).agg(F.count("*").alias(mark)).where(F.col(mark) > 1)
+            out = out.join(repeated, list(rule.columns), "left")
+            tests.append(F.col(mark).isNotNull())
+        elif rule.kind == "reference":
+            known = rule.parent.select(F.col(rule.parent.columns[0]).alias(rule.columns[0])).distinct().withColumn(mark, F.lit(True))
+            out = out.join(known, rule.columns[0], "left")
+            tests.append(first.isNotNull() & F.col(mark).isNull())
+        else:
+            raise ValueError(f"unknown rule {rule.kind}")
+    marked = out.withColumn("broken", F.array_compact(F.array(*[F.when(test, at) for at, test in enumerate(tests)])))
+    return marked.where(F.size("broken") > 0).select(*rows.columns, "broken")
+
+
+def rule_counts(broken: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """``rule``, ``column_name`` and ``n_bad``, the rows that break it, for every rule."""
+    listed = broken.sparkSession.createDataFrame([(at, r.kind, r.column_name) for at, r in enumerate(rules)], "at int, rule string, column_name string")
+    found = broken.select(F.explode("broken").alias("at")).groupBy("at").agg(F.count("*").alias("n_bad"))
+    return listed.join(found, "at", "left").select("rule", "column_name", F.coalesce("n_bad", F.lit(0)).cast("long").alias("n_bad"))

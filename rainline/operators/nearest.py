@@ -1,7 +1,8 @@
 """Exact 1-nearest-neighbour join on squared degree differences, without a cross join.
 
 Grid points fall into nested cells: each cell is cut four times in latitude and longitude
-for the next level. A location descends through them, an equi-join on the cell a level. It
+for the next level. Cuts follow the number of points, not degrees, so that a crowded region
+gets small cells and a stray point far away changes next to nothing. A location descends through them, an equi-join on the cell a level. It
 keeps only cells whose bounding box may hold a point as near as the nearest one it is sure
 of, so a location far from the grid follows the few cells that face it. The points of the
 cells left at the last level, about eight a cell, are compared one by one.
@@ -18,6 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from rainline.operators.ids import gapless_ids
+from rainline.operators.store import staged
+
 _SMALL_LEVELS = 3  # a level has at most 16 ** level cells, so these hold 4,096 or fewer
 
 
@@ -45,16 +49,14 @@ def near_pairs(locations: DataFrame, grid: DataFrame) -> DataFrame:
     ``locations`` has ``__k``, ``__lat`` and ``__lon``; ``grid`` has ``__gid``, ``__glat``
     and ``__glon``, one row a point. Both are free of missing coordinates.
     """
-    s = grid.agg(F.count("*").alias("n"), F.min("__glat").alias("south"), F.max("__glat").alias("north"),
-                 F.min("__glon").alias("west"), F.max("__glon").alias("east")).first()
-    levels = max(1, math.ceil(math.log(max(s["n"], 1) / 8, 16)))
+    n = grid.count()
+    levels = max(1, math.ceil(math.log(max(n, 1) / 8, 16)))
     cells = 4 ** levels
-
-    def cell(name: str, low: float | None, high: float | None) -> Column:
-        scale = cells / (high - low) if s["n"] and high > low else 0.0
-        return F.least(F.floor((F.col(name) - F.lit(low or 0.0)) * scale), F.lit(cells - 1)).cast("long")
-
-    grid = grid.withColumns({"__cy": cell("__glat", s["south"], s["north"]), "__cx": cell("__glon", s["west"], s["east"])})
+    # Ranks in latitude cut the grid into strips, ranks in longitude cut a strip into cells.
+    strip = Window.partitionBy("__cy")
+    grid = gapless_ids(grid, ["__glat", "__glon"], "__place", 0).withColumn("__cy", F.floor(F.col("__place") * cells / max(n, 1)).cast("long")).drop("__place")
+    across = (F.row_number().over(strip.orderBy("__glon", "__glat")) - 1) * cells / F.count("*").over(strip)
+    grid = staged(grid.withColumn("__cx", F.floor(across).cast("long")), "nested_cells")
     probe = locations.withColumns({"__cy": F.lit(0).cast("long"), "__cx": F.lit(0).cast("long")})
     quarters = F.array(*map(F.lit, range(4)))
     for level in range(1, levels + 1):

@@ -82,6 +82,14 @@ def touched_partitions(batch: DataFrame, partition_cols: Sequence[Column | str])
     return batch.select(*[F.col(c) if isinstance(c, str) else c for c in partition_cols]).distinct()
 
 
+def staged(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to a fresh folder and read them back, so that several steps share one
+    computation and a lost executor re-reads files instead of repeating it."""
+    path = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_report(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     """Write what a load left out as a table of its own, log the folder, and read it back."""
     path = new_run_dir(spark, name)

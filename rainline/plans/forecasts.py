@@ -27,7 +27,7 @@ from rainline.functions.angles import compass16
 from rainline.functions.time import local_date, parse_instant
 from rainline.operators import merge
 from rainline.operators.constraints import key_violations
-from rainline.operators.store import read_back, write_report, write_table
+from rainline.operators.store import read_back, staged, write_report, write_table
 from rainline.operators.versions import VersionedTable
 from rainline.schemas import (CURRENT_KEY, DAILY_KEY, DOUBLE_MEASURES, FORECAST_AS_CURRENT,
                               HOURLY_KEY, MEASURES, WEATHER_FORECAST, WEATHER_FORECAST_10DAYS)
@@ -104,13 +104,11 @@ def latest_rows(batch: DataFrame, key: list[str], schema) -> DataFrame:
     return win.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def parse_once(spark: SparkSession, replies: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_once(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Completed rows of successful fetches, and the failed fetches. Every reply is parsed
     a single time, for a table that both are read from and that cuts the lineage."""
     every = enrich(replies_src.reply_rows(replies, keep=["plan", "run_ts", "landed_at"]))
-    path = new_run_dir(spark, "parsed_replies")
-    every.write.parquet(path)
-    every = spark.read.schema(every.schema).parquet(path)
+    every = staged(every, "parsed_replies")
     failures = replies_src.failed_fetches(every)
     rows = every.where("pos is not null").drop("failed").join(failures.select(*replies_src.FETCH_KEY), replies_src.FETCH_KEY, "left_anti")
     return rows, failures
@@ -143,7 +141,7 @@ def load_hourly(spark: SparkSession, replies: DataFrame, stored: DataFrame, path
 
     ``path`` names a table that earlier loads have kept there; ``stored`` then counts for
     the days that none of them wrote."""
-    rows, failures = parse_once(spark, replies)
+    rows, failures = parse_once(replies)
     failures = write_report(spark, failures, "failed_fetches")
     table = hourly_table(spark, stored, path)
     before = table.versions()
@@ -161,7 +159,7 @@ def hourly_forecast_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_forecast_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10-day forecast table, initially empty, after loading every landed daily fetch."""
-    rows, _ = parse_once(spark, read_replies(spark, tables_dir, "daily"))
+    rows, _ = parse_once(read_replies(spark, tables_dir, "daily"))
     winners = latest_rows(daily_rows(rows), DAILY_KEY, WEATHER_FORECAST_10DAYS)
     path = new_run_dir(spark, "weather_forecast_10days")
     write_table(winners, path, partition_by=["forecast_date"], cluster_by=["coordinate_id"])
@@ -172,7 +170,7 @@ def forecast_dual_write(spark: SparkSession, tables_dir: str, second_write: bool
     """Hourly load plus the same loaded rows upserted into a second, initially empty table
     keyed (coordinate_id, observation_datetime), written in its own commit. Both writes
     share one parse of the replies."""
-    rows, _ = parse_once(spark, read_replies(spark, tables_dir, "hourly"))
+    rows, _ = parse_once(read_replies(spark, tables_dir, "hourly"))
     winners = latest_rows(hourly_rows(rows), HOURLY_KEY, WEATHER_FORECAST)
     upsert_winners(hourly_table(spark, read_table(spark, tables_dir, "weather_forecast")), winners, HOURLY_KEY)
     second = VersionedTable(spark, new_run_dir(spark, "forecast_as_current"), FORECAST_AS_CURRENT, "observation_datetime", None, ["coordinate_id"])
@@ -215,7 +213,7 @@ def fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _ordered_batch(spark: SparkSession, tables_dir: str, drop_null_time: bool) -> DataFrame:
     """The hourly batch, each reply once."""
-    rows, _ = parse_once(spark, read_replies(spark, tables_dir, "hourly"))
+    rows, _ = parse_once(read_replies(spark, tables_dir, "hourly"))
     return hourly_rows(rows, drop_null_time).dropDuplicates(FLAT_KEY)
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +18,11 @@ from pyspark.sql import types as T
 from rainline.config import RunClock, new_run_dir
 from rainline.functions.geo import round_half_even
 from rainline.functions.text import clean_text, lenient_number
-from rainline.operators.ids import continue_ids, first_seen_ids, max_id, row_ids
+from rainline.operators.ids import appearance_ids, continue_ids, first_seen_ids, max_id, row_ids
 from rainline.operators.lookup import lookup_map
 from rainline.operators.nearest import nearest_point
 from rainline.operators.shaping import collect_in_order, first_per_key, normalize_headers
-from rainline.operators.store import export_csv, read_csv
+from rainline.operators.store import export_csv, read_csv, staged
 from rainline.sources.documents import keyed_json_rows
 from rainline.sources.tables import read_table
 
@@ -39,21 +38,16 @@ def _stamp(df: DataFrame, run: RunClock) -> DataFrame:
 
 # Hierarchy ids ----------------------------------------------------------------------------
 
-def hierarchy(sheet: DataFrame, persist: bool = True) -> DataFrame:
+def hierarchy(sheet: DataFrame) -> DataFrame:
     """Sheet rows with province_id (distinct province values), district_id (distinct
     (district, postal_code) pairs) and subdistrict_id (row rank), all numbered from 1 by
-    first appearance in ``row_no`` order; NULL equals NULL.
-
-    The numbered sheet feeds several lookups and actions, so it is persisted (memory,
-    spilling to disk; a lost block is recomputed from its lineage)."""
-    h = first_seen_ids(sheet, ["province"], "row_no", "PROV", "province_id")
-    h = first_seen_ids(h, ["district", "postal_code"], "row_no", "DIST", "district_id")
-    h = row_ids(h, ["row_no"], "SUBDIST", "subdistrict_id")
-    return h.persist(StorageLevel.MEMORY_AND_DISK) if persist else h
+    first appearance in ``row_no`` order; NULL equals NULL."""
+    keys = {"province_id": (["province"], "PROV"), "district_id": (["district", "postal_code"], "DIST")}
+    return appearance_ids(sheet, "row_no", keys, ("subdistrict_id", "SUBDIST")).select(*sheet.columns, "province_id", "district_id", "subdistrict_id")
 
 
 def location_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hierarchy(read_table(spark, tables_dir, "address_sheet"), persist=False).orderBy("row_no")
+    return hierarchy(read_table(spark, tables_dir, "address_sheet")).orderBy("row_no")
 
 
 def first_seen_district_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,7 +219,7 @@ def stations_rows(stations: DataFrame, h: DataFrame, run: RunClock = RUN_CLOCK)
 
 
 def stations_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = hierarchy(read_table(spark, tables_dir, "address_sheet"))
+    h = staged(hierarchy(read_table(spark, tables_dir, "address_sheet")), "numbered_sheet")
     rows = stations_rows(read_table(spark, tables_dir, "stations"), h)
     return _export(rows, spark, "stations_csv")
 
@@ -238,7 +232,7 @@ STATIONS_SCHEMA = T.StructType([T.StructField(c, T.DoubleType() if c in ("latitu
 
 def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the station table as headed CSV files and read them back with its schema."""
-    h = hierarchy(read_table(spark, tables_dir, "address_sheet"))
+    h = staged(hierarchy(read_table(spark, tables_dir, "address_sheet")), "numbered_sheet")
     rows = stations_rows(read_table(spark, tables_dir, "stations"), h).select(*STATIONS_COLUMNS)
     path = new_run_dir(spark, "stations_csv")
     export_csv(rows, path)
@@ -272,7 +266,7 @@ def provinces_rows(h: DataFrame, gazetteer: DataFrame, members: DataFrame, grid:
 def provinces_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Provinces with postal codes, point, region and nearest grid location; the region
     table is written and both are exported as headed CSV."""
-    h = hierarchy(read_table(spark, tables_dir, "address_sheet"))
+    h = staged(hierarchy(read_table(spark, tables_dir, "address_sheet")), "numbered_sheet")
     members = read_table(spark, tables_dir, "region_members")
     p = provinces_rows(h, read_table(spark, tables_dir, "gazetteer"), members,
                        grid_points(read_table(spark, tables_dir, "coordinates")))
@@ -296,7 +290,7 @@ def districts_rows(h: DataFrame, gazetteer: DataFrame, grid: DataFrame, override
 
 
 def districts_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = hierarchy(read_table(spark, tables_dir, "address_sheet"))
+    h = staged(hierarchy(read_table(spark, tables_dir, "address_sheet")), "numbered_sheet")
     d = districts_rows(h, read_table(spark, tables_dir, "gazetteer"),
                        grid_points(read_table(spark, tables_dir, "coordinates")))
     return _export(d, spark, "districts_csv")
@@ -317,7 +311,7 @@ def with_full_address(h: DataFrame) -> DataFrame:
 
 
 def full_address(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = hierarchy(read_table(spark, tables_dir, "address_sheet"))
+    h = staged(hierarchy(read_table(spark, tables_dir, "address_sheet")), "numbered_sheet")
     return with_full_address(h).select("subdistrict_id", "full_address_eng", "full_address_th")
 
 
@@ -331,7 +325,7 @@ def subdistricts_rows(h: DataFrame, grid: DataFrame, run: RunClock = RUN_CLOCK)
 
 
 def subdistricts_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = hierarchy(read_table(spark, tables_dir, "address_sheet"))
+    h = staged(hierarchy(read_table(spark, tables_dir, "address_sheet")), "numbered_sheet")
     s = subdistricts_rows(h, grid_points(read_table(spark, tables_dir, "coordinates")))
     return _export(s, spark, "subdistricts_csv")
 
@@ -346,7 +340,7 @@ class Built:
 def build_all(spark: SparkSession, tables_dir: str) -> list[Built]:
     """Build and export every geography table. The numbered sheet is computed once and
     persisted, since five tables read it."""
-    h = hierarchy(read_table(spark, tables_dir, "address_sheet"))
+    h = staged(hierarchy(read_table(spark, tables_dir, "address_sheet")), "numbered_sheet")
     grid = grid_points(read_table(spark, tables_dir, "coordinates"))
     gaz = read_table(spark, tables_dir, "gazetteer")
     members = read_table(spark, tables_dir, "region_members")
@@ -360,7 +354,7 @@ def build_all(spark: SparkSession, tables_dir: str) -> list[Built]:
     }
     out = []
     for name, df in tables.items():
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df = staged(df, name)
         path = new_run_dir(spark, name + "_csv")
         export_csv(df, path)
         out.append(Built(name, path, df))

@@ -9,7 +9,7 @@ from rainline.config import LOCAL_ZONE, new_run_dir
 from rainline.functions.text import strip_ws
 from rainline.functions.time import parse_local_or_offset
 from rainline.operators import merge
-from rainline.operators.store import read_back, write_report, write_table
+from rainline.operators.store import read_back, staged, write_report, write_table
 from rainline.schemas import CURRENT_OBSERVATION_KEY, OBSERVATION_NUMBERS, WEATHER_CURRENT
 from rainline.sources import observations as obs_src
 from rainline.sources.tables import read_table, spread
@@ -33,11 +33,8 @@ def observations_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_once(replies: DataFrame) -> DataFrame:
     """The observations of all payloads. Each payload is parsed a single time, for a stored
     table; payloads that do not parse are written as a table of their own from there."""
-    spark, every = replies.sparkSession, obs_src.payload_rows(replies)
-    path = new_run_dir(spark, "parsed_payloads")
-    every.write.parquet(path)
-    every = spark.read.schema(every.schema).parquet(path)
-    write_report(spark, obs_src.unparsable_payloads(every), "unparsable_payloads")
+    every = staged(obs_src.payload_rows(replies), "parsed_payloads")
+    write_report(replies.sparkSession, obs_src.unparsable_payloads(every), "unparsable_payloads")
     return every.where("obs_pos is not null")
 
 

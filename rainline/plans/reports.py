@@ -71,7 +71,7 @@ def province_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored forecasts per province and local day, through the locations nearest to its
     subdistricts: temperature range and mean daily rain of a location. Forecasts are
     summed per location and day before they meet the provinces."""
-    numbered = hierarchy(read_table(spark, tables_dir, "address_sheet"), persist=False)
+    numbered = hierarchy(read_table(spark, tables_dir, "address_sheet"))
     near = nearest_point(numbered, "subdistrict_id", "latitude", "longitude", grid_points(read_table(spark, tables_dir, "coordinates")))
     served = near.where("coordinate_id is not null").select("province_id", "province", "coordinate_id").distinct()
     daily = (read_table(spark, tables_dir, "weather_forecast").groupBy("coordinate_id", local_date(F.col("forecast_datetime")).alias("date"))

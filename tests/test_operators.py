@@ -172,6 +172,15 @@ def test_far_locations_meet_few_grid_points(spark):
     assert 200 <= near_pairs(locations, grid).count() < 200 * 20_000 / 50
 
 
+def test_a_stray_grid_point_adds_few_comparisons(spark):
+    # One grid point has its coordinates swapped, which stretches the grid tenfold.
+    grid = spark.range(50_000).select(F.col("id").alias("__gid"), (5 + F.rand(1) * 15).alias("__glat"), (97 + F.rand(2) * 9).alias("__glon"))
+    stray = spark.createDataFrame([(50_000, 100.0, 13.0)], "__gid long, __glat double, __glon double")
+    locations = spark.range(100).select(F.col("id").alias("__k"), (5 + F.rand(3) * 15).alias("__lat"), (97 + F.rand(4) * 9).alias("__lon"))
+    plain, stretched = (near_pairs(locations, g).count() for g in (grid, grid.union(stray)))
+    assert 100 <= stretched <= 2 * plain < 2_000
+
+
 def test_nearest_point_without_grid_or_numbers(spark):
     shape = "id long, latitude double, longitude double"
     places = spark.createDataFrame([(1, 2.0, 3.0), (2, float("nan"), 3.0)], shape)
@@ -191,6 +200,18 @@ def test_ids_gapless_and_first_seen(spark):
     assert rows == {1: "SUBDIST1", 2: "SUBDIST2", 3: "SUBDIST3", 4: "SUBDIST4", 5: "SUBDIST5"}
 
 
+def test_rows_that_break_declared_rules(spark):
+    from rainline.operators.constraints import Rule, broken_rules, rule_counts
+
+    rows = spark.createDataFrame([(1, "a", 5), (1, "a", 24), (None, "a", None), (None, "a", -1), (2, "äöü", 0), (3, None, 23), (3, None, 1)], "id long, name string, hour int")
+    parent = spark.createDataFrame([(1,), (1,), (3,), (None,)], "key long")
+    rules = [Rule("not_null", ("id",)), Rule("unique", ("id", "name")), Rule("reference", ("id",), parent=parent), Rule("range", ("hour",), 0, 23), Rule("length", ("name",), high=2)]
+    broken = broken_rules(rows, rules)
+    assert [r.n_bad for r in rule_counts(broken, rules).orderBy(F.expr("array_position(array('not_null', 'unique', 'reference', 'range', 'length'), rule)")).collect()] == [2, 2, 1, 2, 1]
+    assert sorted((r.id or 0, r.hour or 0, r.broken) for r in broken.collect()) == [(0, -1, [0, 3]), (0, 0, [0]), (1, 5, [1]), (1, 24, [1, 3]), (2, 0, [2, 4])]
+    assert broken_rules(rows.limit(0), rules).count() == 0
+
+
 def test_max_and_continue_ids(spark):
     empty = spark.createDataFrame([], "id long")
     assert max_id(empty).first()[0] == 0

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from rainline.plans import geography, locations, maintenance, prices
+from rainline.plans import geography, locations, maintenance, prices, validation
 from tests.conftest import assert_same
 
 TABLES = ["coordinates", "weather_forecast", "daily_product_prices", "mapping_list", "address_sheet",
-          "region_members", "gazetteer", "stations"]
+          "region_members", "gazetteer", "stations", "forecast_replies"]
 
 CASES = [
+    ("validate_tables", validation.validate_tables, validation.VALIDATE_TABLES_SQL),
     ("date_range_filter", prices.date_range_filter_job, prices.DATE_RANGE_FILTER_SQL),
     ("table_scan", prices.table_scan, prices.TABLE_SCAN_SQL),
     ("distinct_rows", prices.distinct_rows, prices.DISTINCT_ROWS_SQL),
@@ -35,7 +36,7 @@ def test_job_matches_sql(spark, sf, name, job, sql):
     assert_same(job(spark, sf), sql, sf, TABLES)
 
 
-@pytest.mark.parametrize("name,job,sql", CASES[:8], ids=[c[0] for c in CASES[:8]])
+@pytest.mark.parametrize("name,job,sql", CASES[:9], ids=[c[0] for c in CASES[:9]])
 def test_job_matches_sql_on_odd_rows(spark, data_root, name, job, sql):
     odd = f"{data_root}/odd"
     assert_same(job(spark, odd), sql, odd, TABLES)
