@@ -104,14 +104,17 @@ def latest_rows(batch: DataFrame, key: list[str], schema) -> DataFrame:
     return win.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def parse_once(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Completed rows of successful fetches, and the failed fetches. Every reply is parsed
-    a single time, for a table that both are read from and that cuts the lineage."""
-    every = enrich(replies_src.reply_rows(replies, keep=["plan", "run_ts", "landed_at"]))
-    every = staged(every, "parsed_replies")
-    failures = replies_src.failed_fetches(every)
-    rows = every.where("pos is not null").drop("failed").join(failures.select(*replies_src.FETCH_KEY), replies_src.FETCH_KEY, "left_anti")
-    return rows, failures
+def parse_replies(replies: DataFrame) -> DataFrame:
+    """Completed forecast rows and failed replies (see ``reply_rows``) with their requests.
+    Every reply is parsed a single time, for a table that all later steps read."""
+    keep = ["plan", "run_ts", "landed_at", "req_date", "req_hour", "duration"]
+    return staged(enrich(replies_src.reply_rows(replies, keep)), "parsed_replies")
+
+
+def whole_fetches(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of fetches without a failed reply, and the other fetches."""
+    failures = replies_src.failed_fetches(parsed)
+    return parsed.where("pos is not null").join(failures.select(*replies_src.FETCH_KEY), replies_src.FETCH_KEY, "left_anti"), failures
 
 
 @dataclass
@@ -141,7 +144,11 @@ def load_hourly(spark: SparkSession, replies: DataFrame, stored: DataFrame, path
 
     ``path`` names a table that earlier loads have kept there; ``stored`` then counts for
     the days that none of them wrote."""
-    rows, failures = parse_once(replies)
+    return load_rows(spark, *whole_fetches(parse_replies(replies)), stored, path)
+
+
+def load_rows(spark: SparkSession, rows: DataFrame, failures: DataFrame, stored: DataFrame, path: str | None = None) -> Load:
+    """``load_hourly`` for parsed rows and what they lack."""
     failures = write_report(spark, failures, "failed_fetches")
     table = hourly_table(spark, stored, path)
     before = table.versions()
@@ -159,7 +166,7 @@ def hourly_forecast_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_forecast_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10-day forecast table, initially empty, after loading every landed daily fetch."""
-    rows, _ = parse_once(read_replies(spark, tables_dir, "daily"))
+    rows, _ = whole_fetches(parse_replies(read_replies(spark, tables_dir, "daily")))
     winners = latest_rows(daily_rows(rows), DAILY_KEY, WEATHER_FORECAST_10DAYS)
     path = new_run_dir(spark, "weather_forecast_10days")
     write_table(winners, path, partition_by=["forecast_date"], cluster_by=["coordinate_id"])
@@ -170,7 +177,7 @@ def forecast_dual_write(spark: SparkSession, tables_dir: str, second_write: bool
     """Hourly load plus the same loaded rows upserted into a second, initially empty table
     keyed (coordinate_id, observation_datetime), written in its own commit. Both writes
     share one parse of the replies."""
-    rows, _ = parse_once(read_replies(spark, tables_dir, "hourly"))
+    rows, _ = whole_fetches(parse_replies(read_replies(spark, tables_dir, "hourly")))
     winners = latest_rows(hourly_rows(rows), HOURLY_KEY, WEATHER_FORECAST)
     upsert_winners(hourly_table(spark, read_table(spark, tables_dir, "weather_forecast")), winners, HOURLY_KEY)
     second = VersionedTable(spark, new_run_dir(spark, "forecast_as_current"), FORECAST_AS_CURRENT, "observation_datetime", None, ["coordinate_id"])
@@ -213,7 +220,7 @@ def fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _ordered_batch(spark: SparkSession, tables_dir: str, drop_null_time: bool) -> DataFrame:
     """The hourly batch, each reply once."""
-    rows, _ = parse_once(read_replies(spark, tables_dir, "hourly"))
+    rows, _ = whole_fetches(parse_replies(read_replies(spark, tables_dir, "hourly")))
     return hourly_rows(rows, drop_null_time).dropDuplicates(FLAT_KEY)
 
 
