@@ -32,6 +32,9 @@ from rainline.llm.tokens import chunk_tokenizer, id_type, with_end
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.int64) + 1
 
 
+ID_TABLE = "id_of_rank"  # the file beside the token files that names each rank's id
+
+
 def encode(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of unsigned 32-bit ranks."""
     ranks = ranks.astype("<u4")
@@ -80,7 +83,7 @@ def write(docs: DataFrame, tokenizer_file: str, end_id: int = 2, id_col: str = "
     """Tokenize every document, append ``end_id`` and write the ids to files.
 
     Returns one row per file (``path``, ``part`` in document order, ``first`` id position,
-    ``n_tokens``) and the id of each rank. A NULL or empty text is its end id alone; an
+    ``n_tokens``) and the id of each rank, which is also stored beside the files. A NULL or empty text is its end id alone; an
     empty table gives no file. A repeated task writes a new file and only the successful
     attempt's name is listed.
     """
@@ -98,6 +101,10 @@ def write(docs: DataFrame, tokenizer_file: str, end_id: int = 2, id_col: str = "
     tokens = stored(id_and_text(docs, id_col, text_col).mapInArrow(tokenize, "doc_id long, ids binary"), "token_ids")
     ranks = frequency_ranks(tokens, vocabulary, kind)
     folder = new_run_dir(docs.sparkSession, "token_files")
+    where, name = fs.FileSystem.from_uri(f"{folder}/{ID_TABLE}")
+    where.create_dir(name.rpartition("/")[0], recursive=True)
+    with where.open_output_stream(name) as out:
+        out.write(np.argsort(ranks).astype("<u4").tobytes())
     file_schema = pa.schema([("path", pa.string()), ("part", pa.int32()), ("n_tokens", pa.int64())])
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,6 +134,13 @@ def write(docs: DataFrame, tokenizer_file: str, end_id: int = 2, id_col: str = "
     return files, np.argsort(ranks).astype(np.uint32)
 
 
+def id_table(path: str) -> np.ndarray:
+    """The id of each rank, from beside a token file; with it any session can decode the file."""
+    where, name = fs.FileSystem.from_uri(f"{path.rpartition('/')[0]}/{ID_TABLE}")
+    with where.open_input_stream(name) as source:
+        return np.frombuffer(source.read(), "<u4")
+
+
 def blocks(path: str, id_of_rank: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """A file's blocks as document ids, id counts and all token ids."""
     where, name = fs.FileSystem.from_uri(path)

@@ -15,6 +15,44 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
+# A word that one model call can encode, and what may follow it: words of lower-case letters
+# need no normalizing, and no token joins a letter and one of these marks.
+_WORD = re.compile("( ?[A-Za-zß-öø-ÿ]+)([.,]?)")
+
+
+def _byte_letters() -> dict[int, int]:
+    """How byte-level vocabularies write each byte: printable ones as themselves, the others
+    as the letters from 256 on, in order."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    return {b: 256 + n for n, b in enumerate(hidden)}
+
+
+_LETTERS = _byte_letters()
+
+
+class _Words(dict):
+    """Ids of plain words straight from the tokenizer's model, which skips normalizing and
+    splitting. ``lower`` says how the file treats words: lower case without the space before
+    them, or as they are. It is None if neither gives what the whole tokenizer does."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self._model = tokenizer.model
+        probes = [" Straße", "a", "the", " The", " xqzvé", "Unbelievably", " ñandúes", "don"]
+        whole = [tuple(tokenizer.encode(p, add_special_tokens=False).ids) for p in probes]
+        self.lower = next((lower for lower in (False, True) if [self._ids(p, lower) for p in probes] == whole), None)
+        self.tails = {t: tuple(tokenizer.encode(t, add_special_tokens=False).ids) for t in ("", ".", ",")}
+
+    def _ids(self, word: str, lower: bool) -> tuple[int, ...]:
+        word = word.strip().lower() if lower else word
+        word = word.encode().decode("latin-1").translate(_LETTERS) if not word.isascii() or " " in word else word
+        return tuple([t.id for t in self._model.tokenize(word)])
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        self[word] = ids = self._ids(word, self.lower)
+        return ids
+
+
 class _Numbered(dict):
     """Numbers chunks in the order they are first looked up; ``new`` lists those not yet encoded."""
 
@@ -33,9 +71,9 @@ class ChunkTokenizer:
 
     A chunk is a run without white space and the one space before it, or a run of white
     space. Byte-level and word-end BPE files never join text across such a border, so the
-    ids of a text are those of its chunks in order. Known chunks are forgotten before the
-    next texts once they pass ``keep`` in number or 16 times that in characters, which
-    bounds the memory.
+    ids of a text are those of its chunks in order. Once the known chunks pass ``keep`` in
+    number or 16 times that in characters, those used only once are forgotten before the
+    next texts, and all of them if that leaves more than half; this bounds the memory.
     Strings of special tokens are ordinary text.
     """
 
@@ -47,33 +85,49 @@ class ChunkTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._keep = keep
         self.vocabulary = self._tokenizer.get_vocab_size()
-        self._forget()
-
-    def _forget(self) -> None:
+        self._words = _Words(self._tokenizer)
         self._known = _Numbered()
-        self._chars = 0
-        self._ids = np.zeros(0, np.uint32)
-        self._ends = np.zeros(1, np.int64)
+        self._forget(np.zeros(0, np.int64))
+
+    def _forget(self, kept: np.ndarray) -> None:
+        """Know only the chunks numbered ``kept``, under new numbers."""
+        names = list(self._known)
+        names = [names[k] for k in kept.tolist()]
+        sizes = np.diff(self._ends)[kept] if len(kept) else np.zeros(0, np.int64)
+        ends = np.r_[0, np.cumsum(sizes)]
+        self._ids = self._ids[np.repeat(self._ends[kept] - ends[:-1], sizes) + np.arange(ends[-1])] if len(kept) else np.zeros(0, np.uint32)
+        self._known, self._ends, self._uses = _Numbered(), ends, np.zeros(len(kept), np.int64)
+        self._known.update(zip(names, range(len(names))))
+        self._chars = sum(map(len, names))
+        self._words.clear()
 
     def _learn(self) -> None:
         """Encode the chunks that were looked up for the first time."""
         new, self._known.new = self._known.new, []
         self._chars += sum(map(len, new))
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        plain = [None if self._words.lower is None else _WORD.fullmatch(c) for c in new]
+        other = iter(self._tokenizer.encode_batch_fast([c for c, p in zip(new, plain) if not p], add_special_tokens=False))
+        words, tails = self._words, self._words.tails
+        encoded = [words[p[1]] + tails[p[2]] if p else next(other).ids for p in plain]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), np.uint32, sizes.sum())
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum())
         self._ids = np.concatenate([self._ids, ids])
         self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
+        self._uses = np.concatenate([self._uses, np.zeros(len(new), np.int64)])
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where each text's ids end."""
         if len(self._known) > self._keep or self._chars > 16 * self._keep:
-            self._forget()
+            again = np.flatnonzero(self._uses > 1)
+            self._forget(again if 2 * len(again) < self._keep else again[:0])
+            if self._chars > 8 * self._keep:
+                self._forget(again[:0])
         chunks = [_CHUNK.findall(t) for t in texts]
         counts = np.fromiter(map(len, chunks), np.int64, len(chunks))
         at = np.fromiter(map(self._known.__getitem__, chain.from_iterable(chunks)), np.int64, counts.sum())
         if self._known.new:
             self._learn()
+        self._uses += np.bincount(at, minlength=len(self._uses))
         sizes = self._ends[at + 1] - self._ends[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self._ids[np.repeat(self._ends[at] - ends[:-1], sizes) + np.arange(ends[-1])]

@@ -204,8 +204,21 @@ def test_conversations_read_back(spark):
     assert windows.where("window > 0 and n_repeated > 0").count() > 0
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_chunks_give_the_ids_of_whole_texts(name, rows):
+    from rainline.llm.tokens import ChunkTokenizer
+
+    texts = [t or "" for _, t in rows] + ["don't STOP, l'été. ÀÉ ŒUVRE a1b2 x.y,z  \n\tİi ǅ <|endoftext|> e\u0301"]
+    for keep in (1_000_000, 300):  # with and without forgetting chunks
+        tokenizer = ChunkTokenizer(_tokenizer(name), keep)
+        for text in texts * 2:
+            assert tokenizer.encode([text])[0].tolist() == _encode(name, text, 0)[:-1].tolist()
+
+
 def test_token_files_read_back(docs, empty, rows):
-    got = token_files.read_digests(*token_files.write(docs, _tokenizer("byte_bpe_50k.json"))).orderBy("start").collect()
+    files, table = token_files.write(docs, _tokenizer("byte_bpe_50k.json"))
+    assert (token_files.id_table(files.first().path) == table).all()
+    got = token_files.read_digests(files, table).orderBy("start").collect()
     start = 0
     for row, (doc_id, text) in zip(got, rows, strict=True):
         ids = _encode("byte_bpe_50k.json", text, 2)
