@@ -1,10 +1,6 @@
-"""Writing tables: whole-table replacement, touched-partition merges and CSV export.
+"""Writing tables: layout, whole-table replacement, stored intermediates, reports and CSV.
 
-Parquet has no MERGE, so a keyed table is kept current by computing the new state of
-the partitions a batch touches, staging it, and swapping those partitions in with
-dynamic partition overwrite. Untouched partitions are never rewritten. Staging also
-cuts the lineage: a lost executor re-reads the staged files instead of recomputing the
-merge.
+Tables that are changed in part are kept in versions (``rainline.operators.versions``).
 """
 
 from __future__ import annotations
@@ -63,25 +59,6 @@ def overwrite_table(spark: SparkSession, df: DataFrame, path: str, schema: T.Str
     return read_back(spark, path, schema)
 
 
-def merge_partitions(spark: SparkSession, table_path: str, staging_path: str, new_state: DataFrame,
-                     partition_by: Sequence[str], cluster_by: Sequence[str] = ()) -> None:
-    """Swap in the partitions present in ``new_state`` and leave all others untouched.
-
-    ``new_state`` must hold the complete new content of every partition it touches
-    (typically ``upsert`` of the batch into the stored rows of those partitions). It is
-    first staged at ``staging_path`` because a plan may not overwrite files it reads.
-    """
-    write_table(new_state, staging_path, partition_by, cluster_by)
-    staged = spark.read.parquet(staging_path)
-    (layout(staged, partition_by, cluster_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(table_path))
-
-
-def touched_partitions(batch: DataFrame, partition_cols: Sequence[Column | str]) -> DataFrame:
-    """Distinct partition values a batch touches (a small table: one row per partition)."""
-    return batch.select(*[F.col(c) if isinstance(c, str) else c for c in partition_cols]).distinct()
-
-
 def staged(rows: DataFrame, name: str) -> DataFrame:
     """Write rows to a fresh folder and read them back, so that several steps share one
     computation and a lost executor re-reads files instead of repeating it."""
