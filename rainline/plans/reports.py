@@ -3,13 +3,16 @@ provincial summaries."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from rainline.functions.text import clean_text
 from rainline.functions.time import local_date
 from rainline.operators.nearest import nearest_point
-from rainline.plans.forecasts import hourly_batch, read_replies
+from rainline.plans.forecasts import hourly_batch, hourly_forecast_etl, read_replies
 from rainline.plans.geography import grid_points, hierarchy, nearest_station_points
 from rainline.plans.maintenance import completeness
 from rainline.plans.observations import current_observations_etl
@@ -79,3 +82,32 @@ def province_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return served.join(daily, "coordinate_id").groupBy("province_id", "date").agg(
         F.first("province").alias("province"), F.count(F.lit(1)).alias("n_locations"), F.min("low").alias("tc_min"),
         F.max("high").alias("tc_max"), F.avg("fallen").alias("rain"))
+
+
+# What makes a forecast hour an alert hour: kind, measure and the least value.
+ALERTS = (("heat", "tc", 35.0), ("rain", "rain", 5.0), ("wind", "ws10m", 5.0))
+
+
+def alert_spells(forecasts: DataFrame, coordinates: DataFrame, alerts: Sequence[tuple[str, str, float]] = ALERTS, most_hours_apart: int = 3) -> DataFrame:
+    """Spells of alert hours, one row per location, kind and spell.
+
+    A spell goes on as long as the next alert hour comes at most ``most_hours_apart`` hours
+    after the last. ``peak`` is its greatest value and ``peak_at`` the first hour with it. Only
+    alert hours are shuffled.
+    """
+    kinds = [F.when(F.col(measure) >= least, F.struct(F.lit(kind).alias("kind"), F.col(measure).alias("value"))) for kind, measure, least in alerts]
+    hours = forecasts.select("coordinate_id", "forecast_datetime", F.explode(F.array_compact(F.array(*kinds))).alias("hit")).select("coordinate_id", "forecast_datetime", "hit.*")
+    order = Window.partitionBy("coordinate_id", "kind").orderBy("forecast_datetime")
+    before = F.lag("forecast_datetime").over(order)
+    fresh = before.isNull() | (F.col("forecast_datetime") > before + F.make_dt_interval(hours=F.lit(most_hours_apart)))
+    hours = hours.withColumn("fresh", fresh.cast("int")).withColumn("spell", F.sum("fresh").over(order))
+    spells = hours.groupBy("coordinate_id", "kind", "spell").agg(
+        F.min("forecast_datetime").alias("starts_at"), F.max("forecast_datetime").alias("ends_at"), F.count("*").alias("hours"), F.max("value").alias("peak"),
+        F.min_by("forecast_datetime", F.struct(-F.col("value"), "forecast_datetime")).alias("peak_at")).drop("spell")
+    names = coordinates.select(F.col("id").alias("coordinate_id"), "location_name")
+    return spells.join(names, "coordinate_id", "left")
+
+
+def weather_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells of heat, heavy rain and strong wind in the hourly forecasts after a load."""
+    return alert_spells(hourly_forecast_etl(spark, tables_dir), read_table(spark, tables_dir, "coordinates"))

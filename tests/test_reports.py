@@ -123,3 +123,22 @@ def test_xml_stations_at_any_depth_in_document_order(spark):
     got = xml_rows(feeds).where("parsed").orderBy("station_pos").collect()
     assert [(r["reply_id"], r["station_pos"], r["station_name_th"], r["tc"]) for r in got] == [(1, k, n, 1.5) for k, n in enumerate("abcd")]
     assert {(r["reply_id"], r["format"]) for r in unparsable_payloads(payload_rows(feeds)).collect()} == {(2, "xml"), (3, "xml"), (4, "json")}
+
+
+def test_alert_spells_match_python(spark, sf_small):
+    names = {r["id"]: r["location_name"] for r in brute.table(sf_small, "coordinates")}
+    rows = [dict(zip(brute.STORED_COLS, r)) for r in brute.hourly_after_load(sf_small)]
+    want, open_spells = [], {}
+    for row in sorted(rows, key=lambda r: r["forecast_datetime"]):
+        for kind, measure, least in (("heat", "tc", 35), ("rain", "rain", 5), ("wind", "ws10m", 5)):
+            value, at, key = row[measure], row["forecast_datetime"], (row["coordinate_id"], kind)
+            if value is None or value < least:
+                continue
+            spell = open_spells.get(key)
+            if spell is None or (at - spell[3]).total_seconds() > 3 * 3600:
+                spell = open_spells[key] = [*key, at, at, 0, value, at, names.get(key[0])]
+                want.append(spell)
+            spell[3], spell[4] = at, spell[4] + 1
+            if value > spell[5]:
+                spell[5:7] = value, at
+    assert want and rows_of(reports.weather_alerts(spark, sf_small)) == sorted((tuple(_norm(v) for v in w) for w in want), key=repr)
