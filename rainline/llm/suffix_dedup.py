@@ -264,8 +264,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     ``whole_characters`` a character that a span cuts in part stays. A NULL or empty text
     has no bytes; texts shorter than ``length`` stay whole; an empty table gives no rows.
     Ids may repeat or be NULL: rows are told apart by a number. ``row_col`` names a column
-    that holds one already, stored and distinct, and is returned as ``row``.
+    that holds one already, stored and distinct, and is returned as ``row``. ``length`` may
+    be at most ``GRAM + 255``.
     """
+    if length > GRAM + 255:  # a place keeps in one byte how far its run goes beyond the gram
+        raise ValueError(f"length must be at most {GRAM + 255}")
     if row_col:
         docs = id_and_text(docs, id_col, text_col, F.col(row_col).alias("row"))
     else:

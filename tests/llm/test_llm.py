@@ -73,6 +73,11 @@ def test_repeated_strings_match_brute_force(docs, empty, rows):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_repeated_strings_refuse_lengths_they_cannot_keep(docs):
+    with pytest.raises(ValueError):
+        suffix_dedup.remove_repeats(docs, length=288)
+
+
 def test_repeated_strings_leave_one_of_equal_rows(spark):
     rng = random.Random(8)
     copied, long, short = _words(rng, 60), _words(rng, 90), _words(rng, 30)
