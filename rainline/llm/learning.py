@@ -86,25 +86,33 @@ def rising_steps(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np
 
 
 def measured(docs: DataFrame, start: Callable[[], Callable[[str], Sequence[float]]]) -> DataFrame:
-    """``doc_id`` and the ``features`` of each whole text; a task calls ``start`` for its
-    measuring function."""
-    schema = pa.schema([("doc_id", pa.int64()), ("features", pa.list_(pa.float64()))])
+    """``doc_id``, ``row`` and the ``features`` of each whole text; a task calls ``start`` for
+    its measuring function."""
+    schema = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("features", pa.list_(pa.float64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = start()
         for batch in batches:
             for part in slices(batch, "text"):
-                yield as_batch([part.column("doc_id"), [measure(t) for t in part.column("text").to_pylist()]], schema)
+                yield as_batch([part.column("doc_id"), part.column("row"), [measure(t) for t in part.column("text").to_pylist()]], schema)
 
-    return docs.mapInArrow(run, "doc_id long, features array<double>")
+    return docs.mapInArrow(run, "doc_id long, row long, features array<double>")
 
 
 def labelled_sample(features: DataFrame, labels: DataFrame, label_col: str, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of at most ``most`` labelled documents, picked by a hash of
-    their id. NULL labels are left out."""
+    """Features and labels of at most ``most`` labelled documents, those with the lowest hash
+    of their id. NULL labels are left out.
+
+    Only hashes that can be among the lowest leave their tasks, so about twice ``most`` rows
+    reach the driver however many tasks there are.
+    """
     known = labels.select(F.col("doc_id").alias("known_id"), F.col(label_col).cast("int").alias("label")).dropna()
-    rows = (features.join(known, features["doc_id"] == known["known_id"])
-            .orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(most).select("features", "label").collect())
+    hashed = F.xxhash64("doc_id", F.lit(1))
+    labelled = features.join(known, features["doc_id"] == known["known_id"])
+    share = (2 * most + 100) / max(labelled.count(), 1)
+    if share < 1:
+        labelled = labelled.where(hashed < int((2 * share - 1) * (1 << 63)))
+    rows = labelled.orderBy(hashed, "doc_id").limit(most).select("features", "label").collect()
     if not rows:
         raise ValueError("no labelled document to learn from")
     return np.array([r["features"] for r in rows]), np.array([r["label"] for r in rows], float)
@@ -112,17 +120,17 @@ def labelled_sample(features: DataFrame, labels: DataFrame, label_col: str, most
 
 def unscored(features: DataFrame) -> DataFrame:
     """The result of ``scored`` for an empty table, which needs no model."""
-    return features.select("doc_id", F.lit(None).cast("double").alias("score"))
+    return features.select("doc_id", "row", F.lit(None).cast("double").alias("score"))
 
 
 def scored(features: DataFrame, score: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """``doc_id`` and ``score`` of each row of ``features``."""
-    schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])
+    """``doc_id``, ``row`` and ``score`` of each row of ``features``."""
+    schema = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("score", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 values = batch.column("features").flatten().to_numpy().reshape(len(batch), -1)
-                yield as_batch([batch.column("doc_id"), score(values)], schema)
+                yield as_batch([batch.column("doc_id"), batch.column("row"), score(values)], schema)
 
-    return features.select("doc_id", "features").mapInArrow(run, "doc_id long, score double")
+    return features.select("doc_id", "row", "features").mapInArrow(run, "doc_id long, row long, score double")

@@ -14,6 +14,7 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rainline.llm.learning import BINS, Tree, bin_edges, binned, labelled_sample, measured, probability, scored, unscored
 from rainline.llm.tables import id_and_text, restored_id, stored
@@ -87,7 +88,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_training_rows: int =
     texts are scored like any other. An empty table gives no rows; documents without a
     labelled one among them raise ValueError.
     """
-    features = stored(measured(id_and_text(docs, id_col, text_col), lambda: text_features), "quality_features")
+    docs = id_and_text(docs, id_col, text_col, F.lit(None).cast("long").alias("row"))
+    features = stored(measured(docs, lambda: text_features), "quality_features")
     if features.isEmpty():
-        return restored_id(unscored(features))
-    return restored_id(scored(features, AdditiveModel(*labelled_sample(features, labels, label_col, most_training_rows))))
+        return restored_id(unscored(features).drop("row"))
+    model = AdditiveModel(*labelled_sample(features, labels, label_col, most_training_rows))
+    return restored_id(scored(features, model).drop("row"))

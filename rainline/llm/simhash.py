@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainline.llm.tables import as_batch, id_and_text, restored_id, slices, stored
+from rainline.llm.tables import NO_ID, as_batch, id_and_text, restored_id, slices, stored
 
 _U = np.uint64
 _BITS = np.arange(64, dtype=_U)
@@ -44,16 +44,16 @@ def fingerprint(text: str, words: int = 3, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 3, seed: int = 42) -> DataFrame:
-    """``doc_id`` and its fingerprint as a signed 64-bit integer."""
-    schema = pa.schema([("doc_id", pa.int64()), ("fingerprint", pa.int64())])
+    """``doc_id``, ``row`` and the text's fingerprint as a signed 64-bit integer."""
+    schema = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("fingerprint", pa.int64())])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 marks = np.array([fingerprint(t, words, seed) for t in part.column("text").to_pylist()], _U)
-                yield as_batch([part.column("doc_id"), marks.view(np.int64)], schema)
+                yield as_batch([part.column("doc_id"), part.column("row"), marks.view(np.int64)], schema)
 
-    return docs.mapInArrow(mark, "doc_id long, fingerprint long")
+    return docs.mapInArrow(mark, "doc_id long, row long, fingerprint long")
 
 
 def _bit_counts(marks: DataFrame) -> np.ndarray:
@@ -169,10 +169,10 @@ def links_in_group(marks: np.ndarray, max_bits: int, most: int = 2048) -> np.nda
 
 
 def links(marks: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``a`` > ``b`` between the ``doc_id`` of distinct fingerprints within
-    ``max_bits``; enough of them to connect every group."""
+    """Links ``a`` > ``b`` between distinct fingerprints within ``max_bits``; enough of
+    them to connect every group."""
     parts = plan_parts(_bit_counts(marks), marks.count(), max_bits)
-    schema = pa.schema([("part", pa.int32()), ("value", pa.int64()), ("fingerprint", pa.int64()), ("doc_id", pa.int64())])
+    schema = pa.schema([("part", pa.int32()), ("value", pa.int64()), ("fingerprint", pa.int64())])
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,16 +184,16 @@ def links(marks: DataFrame, max_bits: int) -> DataFrame:
                     for flips in range(threshold + 1):
                         for changed in combinations(bits, flips):
                             yield as_batch([np.full(len(own), part), (own ^ _U(sum(1 << b for b in changed))).view(np.int64),
-                                            rows.column("fingerprint"), rows.column("doc_id")], schema)
+                                            rows.column("fingerprint")], schema)
 
     pair = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def verify(rows: pa.Table) -> pa.RecordBatch:
-        part, value, marks, docs = (rows.column(c).to_numpy() for c in schema.names)
+        part, value, marks = (rows.column(c).to_numpy() for c in schema.names)
         cuts = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (value[1:] != value[:-1]), True])
         found = [np.zeros((0, 2), np.int64)]
         for a, b in zip(cuts[:-1][np.diff(cuts) > 1].tolist(), cuts[1:][np.diff(cuts) > 1].tolist()):
-            found.append(docs[a:b][links_in_group(marks[a:b].view(_U), max_bits)])
+            found.append(marks[a:b][links_in_group(marks[a:b].view(_U), max_bits)])
         return as_batch(_forest(np.concatenate(found)).T, pair)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +208,7 @@ def links(marks: DataFrame, max_bits: int) -> DataFrame:
         if held:
             yield verify(held)
 
-    return (marks.mapInArrow(probe, "part int, value long, fingerprint long, doc_id long")
+    return (marks.mapInArrow(probe, "part int, value long, fingerprint long")
             .repartition("part", "value").sortWithinPartitions("part", "value").mapInArrow(compare, "a long, b long"))
 
 
@@ -234,19 +234,29 @@ def components(found: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2, seed: int = 42,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """Group documents connected by fingerprints at most ``max_bits`` (0 to 2) bits apart.
 
-    One row per document: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``,
-    the smallest ``doc_id`` of its group (its own if alone). Texts without words, NULL
-    included, have fingerprint 0 and are linked like any other. An empty table gives no rows.
+    One row per document: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``, the
+    smallest ``doc_id`` of its group (its own if alone), and ``kept``, true for one row of
+    each group, the first with that id. Texts without words, NULL included, have fingerprint
+    0 and are linked like any other. Ids may repeat or be NULL: rows are told apart by a
+    number, and ``component_id`` is NULL only where a whole group has no id. ``row_col``
+    names a column that holds such a number already, stored and distinct, and is returned as
+    ``row``. An empty table gives no rows.
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
-    marked = stored(fingerprints(id_and_text(docs, id_col, text_col), words, seed), "fingerprints")
-    distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct_fingerprints")
+    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
+    marked = stored(fingerprints(id_and_text(docs, id_col, text_col, row.alias("row")), words, seed), "fingerprints")
+    first = F.min(F.struct((F.col("doc_id") == NO_ID).alias("no_id"), "doc_id", "row"))
+    distinct = stored(marked.groupBy("fingerprint").agg(first.alias("first")), "distinct_fingerprints")
     grouped = components(links(distinct, max_bits))
-    low = (distinct.join(grouped, distinct["doc_id"] == grouped["node"], "left")
-           .select(F.col("fingerprint").alias("mark"), F.coalesce("component", "doc_id").alias("component_id")))
-    out = marked.join(low, marked["fingerprint"] == low["mark"])
-    return restored_id(out.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"), "component_id")
+    named = (distinct.join(grouped, distinct["fingerprint"] == grouped["node"], "left")
+             .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
+    low = (named.join(named.groupBy("component").agg(F.min("first").alias("lowest")), "component")
+           .select(F.col("fingerprint").alias("mark"), "lowest"))
+    out = (marked.join(low, marked["fingerprint"] == low["mark"])
+           .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                   F.col("lowest.doc_id").alias("component_id"), (F.col("row") == F.col("lowest.row")).alias("kept"), "row"))
+    return restored_id(out if row_col else out.drop("row"), "component_id")

@@ -56,10 +56,14 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 20) -> Ite
         yield batch.slice(first)
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``rejected``, columns unchanged."""
-    gone = rejected.select(F.col("doc_id").alias("__gone_id"))
-    return docs.join(gone, docs["doc_id"] == gone["__gone_id"], "left_anti")
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a distinct number a row as ``__row``, stored so that it never changes."""
+    return stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered_documents")
+
+
+def without(rows: DataFrame, rejected: DataFrame, row_col: str = "row") -> DataFrame:
+    """The ``numbered`` rows whose number is not in ``rejected``, without their number."""
+    return rows.join(rejected.select(F.col(row_col).alias("__row")), "__row", "left_anti").drop("__row")
 
 
 def join_counted(rows: DataFrame, keyed: DataFrame, key: str, count: str) -> DataFrame:

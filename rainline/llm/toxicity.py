@@ -128,19 +128,22 @@ class BoostedTrees:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, most_training_rows: int = 20_000, label_col: str = "toxic",
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: more likely toxic) for every document.
 
     The model learns from ``labels`` (``doc_id``, ``label_col``), from at most
     ``most_training_rows`` of them; the scores depend on the texts alone. NULL and empty
     texts are scored like any other. An empty table gives no rows; documents without a
-    labelled one among them raise ValueError.
+    labelled one among them raise ValueError. Where ids repeat or are NULL, ``row_col`` can
+    name a column that tells the rows apart; it is returned as ``row``.
     """
-    docs = id_and_text(docs, id_col, text_col)
+    docs = id_and_text(docs, id_col, text_col, (F.col(row_col) if row_col else F.lit(None)).cast("long").alias("row"))
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
     roots = learned_roots(docs, labels.where(half == 0), label_col, most_training_rows // 2)
     features = stored(measured(docs, _measure(roots)), "toxicity_features")
     if features.isEmpty():
-        return restored_id(unscored(features))
-    sample = labelled_sample(features, labels.where(half == 1), label_col, most_training_rows // 2)
-    return restored_id(scored(features, BoostedTrees(*sample)))
+        scores = unscored(features)
+    else:
+        sample = labelled_sample(features, labels.where(half == 1), label_col, most_training_rows // 2)
+        scores = scored(features, BoostedTrees(*sample))
+    return restored_id(scores if row_col else scores.drop("row"))

@@ -252,3 +252,52 @@ def test_test_items_score_alike_in_any_group(spark):
     table = spark.createDataFrame([(1, f"other {words}", 1, None), (2, f"rare7 {words}", 1, None)], SCHEMA)
     for size in (5_000, 7, 1):
         assert [(r.doc_id, r.item_id) for r in decontaminate.find_leaks(table, items, items_per_index=size).collect()] == [(2, 7)]
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    rng = random.Random(11)
+    one, two, three = (_words(rng, 50) for _ in range(3))
+    texts = [(None, one), (None, two), (5, two), (5, two), (5, one), (8, three), (None, None)]
+    got = simhash.near_duplicates(spark.createDataFrame([(i, t, 1, None) for i, t in texts], SCHEMA)).collect()
+    groups = {m: simhash.fingerprint(t or "") for m, t in (("one", one), ("two", two), ("three", three), ("none", None))}
+    component = {f"{groups[m]:016x}": c for m, c in (("one", 5), ("two", 5), ("three", 8), ("none", None))}
+    assert len(got) == len(texts) and all(r.component_id == component[r.fingerprint] for r in got)
+    assert sorted(r.fingerprint for r in got if r.kept) == sorted(component)
+
+
+def test_training_sample_is_bounded_and_has_the_lowest_hashes(spark):
+    from rainline.llm.learning import labelled_sample
+
+    features = spark.range(3000).selectExpr("id as doc_id", "array(double(id)) as features")
+    labels = spark.range(3000).selectExpr("id as doc_id", "id % 2 as label")
+    want = [r.id for r in spark.range(3000).orderBy(F.xxhash64("id", F.lit(1))).limit(40).collect()]
+    values, marks = labelled_sample(features, labels, "label", 40)
+    assert values[:, 0].tolist() == want and marks.tolist() == [i % 2 for i in want]
+
+
+def test_pipeline_stages_keep_one_of_each_clean_text(spark, tmp_path):
+    # Made-up documents: an insulting one, copies, near copies, a leaked test item, and rows
+    # without an id or with a repeated one.
+    rng = random.Random(12)
+    clean = [_words(rng, 60) for _ in range(300)]
+    toxic = [" ".join("IDIOT!! YOU" if k % 5 == 0 else w.upper() for k, w in enumerate(_words(rng, 60).split())) for _ in range(100)]
+    item = _words(rng, 40)
+    rows = list(enumerate(clean + toxic)) + [(None, clean[0]), (None, _words(rng, 50)), (3, _words(rng, 50)), (None, toxic[0]),
+                                             (900, _words(rng, 20) + " " + item), (None, _words(rng, 20) + " " + item)]
+    docs = spark.createDataFrame([(i, t, 1, None) for i, t in rows], SCHEMA).withColumn("n_chars", F.length("text"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.range(400).selectExpr("id as doc_id", "int(id >= 300) as toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    left, bad = spark.read.parquet(str(tmp_path / "documents.parquet")), set(toxic)
+    wanted = [[t for _, t in rows if t not in bad]]
+    wanted.append(sorted(set(wanted[0])))
+    wanted.append(wanted[1][:])
+    wanted.append([t for t in wanted[1] if item not in t])
+    for (name, stage), want in zip(corpus_pipeline.STAGES[:4], wanted):
+        left = stage(spark, left, str(tmp_path))
+        got = sorted(r.text for r in left.collect())
+        assert left.columns == docs.columns
+        if name != "repeated_strings":  # there the second copy of the item is cut from its document
+            assert got == sorted(want) if name != "benchmark_leaks" else not any(item in t for t in got), name
+    assert len(got) == len(wanted[1]) - 1
