@@ -2,8 +2,9 @@
 
 ``STAGES`` names the stages in order. A stage is a function of (spark, docs, tables_dir)
 that works on all documents its predecessor kept; every stage but the last returns the
-columns it was given. ``run`` applies them, storing each result as Parquet so that a lost
-executor never repeats an earlier stage.
+columns it was given. Rows are told apart by a number and not by ``doc_id``, which may repeat
+or be NULL; a NULL text is empty. An empty table stays empty. ``run`` applies the stages,
+storing each result as Parquet so that a lost executor never repeats an earlier stage.
 """
 
 from __future__ import annotations
@@ -13,27 +14,29 @@ from pyspark.sql import functions as F
 
 from rainline.llm import decontaminate, packing, simhash, suffix_dedup, toxicity
 from rainline.llm.jobs import tokenizer
-from rainline.llm.tables import read, stored, without
+from rainline.llm.tables import numbered, read, stored, without
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents scored below 0.5 for toxicity."""
-    scores = toxicity.score_toxicity(docs, read(spark, tables_dir, "labels"))
-    return without(docs, scores.where("score >= 0.5"))
+    rows = numbered(docs)
+    scores = toxicity.score_toxicity(rows, read(spark, tables_dir, "labels"), row_col="__row")
+    return without(rows, scores.where("score >= 0.5")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    return without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+    rows = numbered(docs)
+    return without(rows, simhash.near_duplicates(rows, row_col="__row").where("not kept")).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the strings of 100 bytes or more that occur earlier. A document
     of which nothing is left goes; characters stay whole."""
-    numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered_documents")
-    left = (suffix_dedup.remove_repeats(numbered, whole_characters=True, row_col="__row").where("n_removed > 0")
+    rows = numbered(docs)
+    left = (suffix_dedup.remove_repeats(rows, whole_characters=True, row_col="__row").where("n_removed > 0")
             .select(F.col("row").alias("__row"), F.decode("kept", "UTF-8").alias("__kept")))
-    joined = numbered.join(left, "__row", "left").where("__kept is null or __kept <> ''")
+    joined = rows.join(left, "__row", "left").where("__kept is null or __kept <> ''")
     changed = {"text": F.coalesce("__kept", "text"),
                "n_chars": F.when(F.col("__kept").isNull(), F.col("n_chars")).otherwise(F.length("__kept")).cast(docs.schema["n_chars"].dataType)}
     return joined.withColumns(changed).select(docs.columns)
@@ -41,7 +44,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    return without(docs, decontaminate.find_leaks(docs, read(spark, tables_dir, "benchmark")))
+    rows = numbered(docs)
+    leaks = decontaminate.find_leaks(rows, read(spark, tables_dir, "benchmark"), id_col="__row")
+    return without(rows, leaks, "doc_id").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
