@@ -9,18 +9,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainline.config import RunClock
+from rainline.config import RunClock, new_run_dir
 from rainline.functions.segments import request_segments
 from rainline.functions.time import local_date, local_hour
 from rainline.operators.store import staged
-from rainline.plans.forecasts import Load, load_hourly, load_rows, parse_replies
-from rainline.plans.locations import with_coordinates
+from rainline.plans.forecasts import Load, hourly_rows, hourly_table, load_hourly, load_rows, parse_replies, whole_fetches
+from rainline.plans.locations import choose_locations, with_coordinates
+from rainline.plans.maintenance import gate, purge_table
+from rainline.schemas import HOURLY_KEY
 from rainline.sources.fetch import RetryPolicy, fetch_requests
 from rainline.sources.forecasts import FETCH_KEY
 
 # What a request sends to the service.
 REQUEST_PARAMS = ("lat", "lon", "date", "hour", "duration")
 HORIZON, MOST_HOURS = 48, 12
+CYCLE_REPORT = ("run_ts timestamp, locations long, failed long, inserted long, updated long, score double, missing_pct double, "
+                "passed boolean, purged long, stored long")
 
 
 def _pieces(fetches: DataFrame, horizon: int, most_hours: int) -> DataFrame:
@@ -98,3 +102,30 @@ def resume_hourly(spark: SparkSession, landed: DataFrame, stored: DataFrame, tra
     parsed = parsed.union(parse_replies(new))
     missing = unanswered(planned, parsed).groupBy(*FETCH_KEY).agg(F.count("*").alias("n_missing"))
     return load_rows(spark, parsed.where("pos is not null"), missing, stored), new
+
+
+def forecast_cycle(spark: SparkSession, coordinates: DataFrame, stored: DataFrame, runs: Sequence[RunClock],
+                   transport: Callable[[RunClock], Callable[[], Callable[[dict], tuple]]], policy: RetryPolicy = RetryPolicy(),
+                   params: Sequence[str] = REQUEST_PARAMS, ids: Sequence[int] = (), partitions: int | None = None,
+                   sleep: Callable[[float], None] = time.sleep) -> tuple[DataFrame, DataFrame]:
+    """Scheduled forecast runs, each continuing the table that the last one stored.
+
+    A run chooses its locations (see ``choose_locations``), fetches and loads their next
+    hours, checks the table's quality and removes rows past their retention; a failed check
+    stops nothing. ``transport`` gives the transport of a run. Returns one row of counts a
+    run, and the table after the last. Loads and purges write only the days they touch.
+    """
+    path, report = new_run_dir(spark, "weather_forecast"), []
+    table = hourly_table(spark, stored, path)
+    for run in runs:
+        as_of, before = run.local_text[:10], table.read().count()
+        chosen = staged(coordinates.join(choose_locations(spark, coordinates, ids), "id", "left_semi"), "chosen_locations")
+        requests = hourly_requests(spark, chosen, run)
+        rows, failures = whole_fetches(parse_replies(land_replies(requests, transport(run), policy, params, partitions, sleep)))
+        load = load_rows(spark, rows, failures, stored, path)
+        n_loaded, n_after = hourly_rows(rows).select(*HOURLY_KEY).distinct().count(), load.table.count()
+        checked = gate(load.table, as_of).first()
+        left = purge_table(table, as_of).count()
+        report.append((run.instant, with_coordinates(spark, chosen).count(), load.failures.count(), n_after - before, n_loaded - (n_after - before),
+                       checked["score"], checked["missing_pct"], checked["passed"], n_after - left, left))
+    return spark.createDataFrame(report, CYCLE_REPORT), table.read()

@@ -12,6 +12,7 @@ from rainline.config import LOCAL_ZONE, RunClock, instant_lit, local_midnight, n
 from rainline.functions.time import local_date, local_hour
 from rainline.operators import merge
 from rainline.operators.store import read_back, write_table
+from rainline.operators.versions import DAY, VersionedTable, days_of
 from rainline.plans.forecasts import hourly_table
 from rainline.schemas import COORDINATES, HOURLY_KEY, WEATHER_FORECAST
 from rainline.sources.tables import read_table
@@ -160,6 +161,16 @@ def purge(forecasts: DataFrame, as_of: str = PURGE_AS_OF, keep_days: int = KEEP_
     return forecasts.where(F.col("created_at").isNull() | (F.col("created_at") >= cut))
 
 
+def purge_table(table: VersionedTable, as_of: str = PURGE_AS_OF, keep_days: int = KEEP_DAYS) -> DataFrame:
+    """``purge`` for a table kept in versions, rewriting only days that hold expired rows;
+    returns the table."""
+    expired = table.read().where(F.col("created_at") < _since(as_of, keep_days))
+    days = days_of(expired.select(local_date(F.col(table.time_col)).alias(DAY)), DAY)
+    if days:
+        table.replace(purge(table.read(days), as_of, keep_days), days)
+    return table.read()
+
+
 def retention_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly table rewritten without rows older than the retention window. The new
     table is written to a fresh folder, so no emptied partition keeps old files."""

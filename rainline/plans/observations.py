@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainline.config import LOCAL_ZONE, new_run_dir
-from rainline.functions.text import strip_ws
+from rainline.functions.text import clean_text, strip_ws
 from rainline.functions.time import parse_local_or_offset
 from rainline.operators import merge
 from rainline.operators.store import read_back, staged, write_report, write_table
@@ -58,6 +58,14 @@ def insert_unseen(target: DataFrame, batch: DataFrame) -> DataFrame:
     return merge.insert_ignore(target, batch, CURRENT_OBSERVATION_KEY, OBSERVATION_ORDER)
 
 
+def station_names(stations: DataFrame) -> DataFrame:
+    """The station that observations mean by a name and province: ``station_name_th``,
+    ``province`` and ``station_id``, the lowest of several. Empty names mean none."""
+    name, province = clean_text(F.col("StationNameThai")), clean_text(F.col("Province"))
+    return (stations.where((name != "") & (province != "")).groupBy(name.alias("station_name_th"), province.alias("province"))
+            .agg(F.min("StationID").alias("station_id")))
+
+
 def current_observations_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observation table, initially empty, after loading every feed once. Payloads that do
     not parse are written as a table of their own."""

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from rainline.config import RunClock, new_run_dir, table_path
-from rainline.functions.text import unit_short
+from rainline.functions.text import strip_ws, unit_short
 from rainline.operators import merge
 from rainline.operators.ids import continue_ids
 from rainline.operators.lookup import lookup_map, lookup_table
@@ -134,6 +134,34 @@ def derive_products(prices: DataFrame, mapping: DataFrame, run: RunClock = RUN_C
     return t.select(*[F.col(f.name).cast(f.dataType) for f in PRODUCTS.fields])
 
 
+# Price columns that the mapping list translates, with its Thai and English columns.
+TRANSLATED = (("product_name", "name_th", "name_en"), ("category_name", "group_type_th", "group_type_en"), ("price_type", "category_th", "category_en"))
+
+
+def untranslated(prices: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The names in prices that the mapping list does not translate, each with the mapping
+    text of its field that takes the fewest edits to match.
+
+    Prices are counted per distinct name first. The mapping list is of fixed size: it is
+    broadcast, and each name is compared with its field's texts.
+    """
+    named = F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c, _, _ in TRANSLATED])).alias("name")
+    found = (prices.select("date_time", named).where("name.value is not null").groupBy("name.field", "name.value")
+             .agg(F.count("*").alias("n_rows"), F.max(F.to_date("date_time")).alias("last_date")))
+    texts = reduce(DataFrame.union, (lookup_table(mapping, th, en, "id", "text", "text_en").select(F.lit(c).alias("field"), "text", "text_en") for c, th, en in TRANSLATED))
+    texts = texts.where("text_en is not null")
+    gaps = found.join(F.broadcast(texts), (found["field"] == texts["field"]) & (found["value"] == texts["text"]), "left_anti")
+    lists = texts.groupBy("field").agg(F.collect_list(F.struct("text", "text_en", strip_ws(F.col("text")).alias("bare"))).alias("texts"))
+    near = F.array_min(F.transform("texts", lambda t: F.struct(F.levenshtein("bare", t["bare"]).alias("distance"), t["text"].alias("text"), t["text_en"].alias("text_en"))))
+    return (gaps.withColumn("bare", strip_ws(F.col("value"))).join(F.broadcast(lists), "field", "left").withColumn("near", near)
+            .select("field", "value", "n_rows", "last_date", F.col("near.text").alias("suggestion"), F.col("near.text_en").alias("suggestion_en"), "near.distance"))
+
+
+def mapping_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product, group and category names of all prices that lack an English name."""
+    return untranslated(read_table(spark, tables_dir, "daily_product_prices"), read_table(spark, tables_dir, "mapping_list"))
+
+
 def products_state(spark: SparkSession, tables_dir: str, target: DataFrame | None = None) -> DataFrame:
     prices = prices_in_range(spark, tables_dir)
     mapping = read_table(spark, tables_dir, "mapping_list")

@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rainline.functions.text import clean_text
 from rainline.functions.time import local_date
 from rainline.operators.nearest import nearest_point
-from rainline.plans.forecasts import hourly_batch, hourly_forecast_etl, read_replies
+from rainline.plans.forecasts import hourly_batch, hourly_forecast_etl, hourly_rows, load_rows, parse_replies, read_replies, whole_fetches
 from rainline.plans.geography import grid_points, hierarchy, nearest_station_points
 from rainline.plans.maintenance import completeness
-from rainline.plans.observations import current_observations_etl
+from rainline.plans.observations import current_observations_etl, station_names
 from rainline.schemas import HOURLY_KEY
 from rainline.sources.tables import read_table
 
@@ -51,25 +50,66 @@ def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions(hourly_batch(read_replies(spark, tables_dir, "hourly")))
 
 
+def observed_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed temperatures with their station and its nearest forecast location:
+    ``station_id``, ``coordinate_id``, ``forecast_datetime`` (the hour observed), ``observed``."""
+    stations = station_names(read_table(spark, tables_dir, "stations"))
+    return (current_observations_etl(spark, tables_dir).where("observation_time is not null and tc is not null")
+            .join(stations, ["station_name_th", "province"]).join(nearest_station_points(spark, tables_dir), "station_id")
+            .select("station_id", "coordinate_id", F.col("observation_time").alias("forecast_datetime"), F.col("tc").alias("observed")))
+
+
+def forecast_pairs(rows: DataFrame, observed: DataFrame) -> DataFrame:
+    """Every run's temperature forecast beside what was observed at that hour, with the
+    seconds from the run's hour to it as ``ahead``."""
+    ahead = F.unix_seconds("forecast_datetime") - F.floor(F.unix_seconds("run_ts") / 3600) * 3600
+    return forecasts_by_run(rows).where("tc is not null").join(observed, HOURLY_KEY).withColumn("ahead", ahead).where("ahead >= 0")
+
+
 def forecast_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperature forecasts against what stations observed at that hour, per station and
     whole days between run and hour. A station is compared with its nearest location."""
-    name, province = clean_text(F.col("StationNameThai")), clean_text(F.col("Province"))
-    stations = (read_table(spark, tables_dir, "stations").where((name != "") & (province != ""))
-                .groupBy(name.alias("station_name_th"), province.alias("province")).agg(F.min("StationID").alias("station_id")))
-    observed = (current_observations_etl(spark, tables_dir).where("observation_time is not null and tc is not null")
-                .join(stations, ["station_name_th", "province"]).join(nearest_station_points(spark, tables_dir), "station_id")
-                .select("station_id", "coordinate_id", F.col("observation_time").alias("forecast_datetime"), F.col("tc").alias("observed")))
-    forecasts = forecasts_by_run(hourly_batch(read_replies(spark, tables_dir, "hourly"))).where("tc is not null")
-    run_hour = F.floor(F.unix_seconds("run_ts") / 3600) * 3600
-    ahead = F.unix_seconds("forecast_datetime") - run_hour
-    pairs = forecasts.join(observed, HOURLY_KEY).where(ahead >= 0)
+    pairs = forecast_pairs(hourly_batch(read_replies(spark, tables_dir, "hourly")), observed_temperatures(spark, tables_dir))
     error = F.col("tc") - F.col("observed")
-    return pairs.groupBy("station_id", F.floor(ahead / 86400).cast("int").alias("lead_day")).agg(
+    return pairs.groupBy("station_id", F.floor(F.col("ahead") / 86400).cast("int").alias("lead_day")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("tc").alias("tc_forecast"), F.avg("observed").alias("tc_observed"),
         F.avg(F.abs(error)).alias("tc_mae"), F.sqrt(F.avg(error * error)).alias("tc_rmse"))
 
 
+def corrected(forecasts: DataFrame, pairs: DataFrame, hours: int = 720) -> DataFrame:
+    """Stored temperature forecasts less the mean error of earlier ones for their location.
+
+    A pair counts for a forecast made (``created_at``) when both its run and its observation
+    were past, and the observation at most ``hours`` old. A pair thus enters a location's
+    running error when the later of the two happens and leaves it ``hours`` after the
+    observation. Pairs are summed per location and moment first, so the running sums go over
+    moments and not over pairs, however many stations a location has.
+    """
+    error = F.col("tc") - F.col("observed")
+    leaves = F.col("forecast_datetime") + F.make_dt_interval(hours=F.lit(hours))
+    # At one moment, pairs enter before forecasts are corrected, and leave after.
+    steps = F.array(F.struct(F.greatest("forecast_datetime", "run_ts").alias("at"), F.lit(0).alias("turn"), F.lit(1).alias("n"), error.alias("error")),
+                    F.struct(leaves.alias("at"), F.lit(2).alias("turn"), F.lit(-1).alias("n"), (-error).alias("error")))
+    changes = (pairs.select("coordinate_id", F.explode(steps).alias("step")).select("coordinate_id", "step.*")
+               .groupBy("coordinate_id", "at", "turn").agg(F.sum("n").alias("n"), F.sum("error").alias("error")))
+    asked = (forecasts.where("created_at is not null").select("coordinate_id", F.col("created_at").alias("at")).distinct()
+             .select("coordinate_id", "at", F.lit(1).alias("turn"), F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("error")))
+    so_far = Window.partitionBy("coordinate_id").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = (changes.union(asked).select("coordinate_id", "at", "turn", F.sum("n").over(so_far).alias("n_pairs"), F.sum("error").over(so_far).alias("total"))
+             .where("turn = 1 and n_pairs > 0").select("coordinate_id", F.col("at").alias("created_at"), "n_pairs", "total"))
+    mean = F.coalesce(F.col("total") / F.col("n_pairs"), F.lit(0.0))
+    return forecasts.join(known, ["coordinate_id", "created_at"], "left").select(
+        *HOURLY_KEY, "tc", F.coalesce("n_pairs", F.lit(0)).cast("long").alias("n_pairs"), (F.col("tc") - mean).alias("tc_corrected"))
+
+
+def forecast_correction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly forecasts after a load, corrected by the errors known when each was made.
+    One parse of the replies serves the load and the errors."""
+    rows, failures = whole_fetches(parse_replies(read_replies(spark, tables_dir, "hourly")))
+    loaded = load_rows(spark, rows, failures, read_table(spark, tables_dir, "weather_forecast")).table
+    return corrected(loaded, forecast_pairs(hourly_rows(rows), observed_temperatures(spark, tables_dir)))
+
+
 def province_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored forecasts per province and local day, through the locations nearest to its
     subdistricts: temperature range and mean daily rain of a location. Forecasts are
