@@ -3,6 +3,7 @@ for two ranges in turn."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -142,3 +143,70 @@ def test_alert_spells_match_python(spark, sf_small):
             if value > spell[5]:
                 spell[5:7] = value, at
     assert want and rows_of(reports.weather_alerts(spark, sf_small)) == sorted((tuple(_norm(v) for v in w) for w in want), key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_forecast_correction_uses_only_past_errors(spark, data_root, folder):
+    sf = f"{data_root}/{folder}"
+    stations = {}
+    for s in brute.table(sf, "stations"):
+        k = (brute.clean(s["StationNameThai"]), brute.clean(s["Province"]))
+        stations[k] = min(s["StationID"], stations.get(k, s["StationID"]))
+    near = {r["station_id"]: r["coordinate_id"] for r in geography.nearest_station_points(spark, sf).collect()}
+    runs, errors = _by_run(sf), defaultdict(list)
+    for row in brute.observations_after_load(sf):
+        place = near.get(stations.get(row[:2]) if all(row[:2]) else None)
+        for run, f in runs.get((place, row[2]), {}).items():
+            if row[2] >= run.replace(minute=0, second=0, microsecond=0) and None not in (row[4], f["tc"]):
+                errors[place].append((row[2], run, f["tc"] - row[4]))
+    want, month = [], dt.timedelta(hours=720)
+    for row in brute.hourly_after_load(sf):
+        r = dict(zip(brute.STORED_COLS, row))
+        made = r["created_at"]
+        past = [e for seen, run, e in errors[r["coordinate_id"]] if made and max(seen, run) <= made <= seen + month]
+        tc = r["tc"] if r["tc"] is None or not past else r["tc"] - sum(past) / len(past)
+        want.append((r["coordinate_id"], r["forecast_datetime"], r["tc"], len(past), tc))
+    assert any(w[3] for w in want) or folder == "odd"
+    got = sorted((tuple(r) for r in reports.forecast_correction(spark, sf).collect()), key=lambda r: r[:2])
+    assert len(got) == len(want)
+    for g, w in zip(got, sorted(want, key=lambda r: r[:2])):
+        assert (g[0], g[2], g[3]) == (w[0], w[2], w[3]) and g[4] == pytest.approx(w[4], abs=1e-6)
+
+
+def test_an_error_counts_for_a_month_from_when_it_is_known(spark):
+    at = lambda day, hour=0: dt.datetime(2026, 1, 1, hour, tzinfo=dt.timezone.utc) + dt.timedelta(days=day)
+    pairs = spark.createDataFrame([(1, at(1), at(1, 1), 30.0, 28.0), (1, at(2), at(1), 31.0, 30.0), (2, at(1), at(0), 9.0, 1.0)],
+                                  "coordinate_id long, forecast_datetime timestamp, run_ts timestamp, tc double, observed double")
+    made = [at(1), at(1, 1), at(2), at(31), at(31, 1), at(32), at(32, 1), None]
+    forecasts = spark.createDataFrame([(1, at(90 + k), 20.0, m) for k, m in enumerate(made)], "coordinate_id long, forecast_datetime timestamp, tc double, created_at timestamp")
+    got = [(r.n_pairs, r.tc_corrected) for r in reports.corrected(forecasts, pairs).orderBy("forecast_datetime").collect()]
+    assert got == [(0, 20.0), (1, 18.0), (2, 18.5), (2, 18.5), (1, 19.0), (1, 19.0), (0, 20.0), (0, 20.0)]
+
+
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_untranslated_names_get_the_nearest_text(spark, data_root, folder):
+    rows, mapping = (brute.table(f"{data_root}/{folder}", t) for t in ("daily_product_prices", "mapping_list"))
+    want = []
+    for field, th, en in prices.TRANSLATED:
+        texts = {m[th]: m[en] for m in sorted(mapping, key=lambda m: m["id"]) if m[th] is not None}
+        texts = {t: e for t, e in texts.items() if e is not None}
+        dates = defaultdict(list)
+        for r in rows:
+            if r[field] is not None and r[field] not in texts:
+                dates[r[field]].append(r["date_time"].date())
+        for value, held in dates.items():
+            distance, near = min((_edits(value.strip(), t.strip()), t) for t in texts)
+            want.append((field, value, len(held), max(held), near, texts[near], distance))
+    assert want
+    _same(prices.mapping_gaps(spark, f"{data_root}/{folder}"), want)
+    none = prices.untranslated(read_table(spark, f"{data_root}/{folder}", "daily_product_prices"), read_table(spark, f"{data_root}/{folder}", "mapping_list").limit(0))
+    assert none.where("suggestion is not null or distance is not null").count() == 0 and none.count() > len(want)
