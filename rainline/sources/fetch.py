@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 REPLY_FIELDS = "status int, content_type string, body string, attempts int, error string, landed_at timestamp"
+REPLIES_HELD = 200  # replies that a task holds before it hands them on
 
 
 class TransportError(Exception):
@@ -67,21 +68,24 @@ def fetch_requests(requests: DataFrame, transport_factory: Callable[[], Callable
                    param_cols: list[str], policy: RetryPolicy = RetryPolicy(), partitions: int | None = None,
                    sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Run every request row through the transport; returns the request columns plus
-    ``status, content_type, body, attempts, error, landed_at``."""
-    if partitions:
-        requests = requests.repartition(partitions)
+    ``status, content_type, body, attempts, error, landed_at``.
+
+    Without ``partitions`` the requests are dealt to as many tasks as a shuffle has: a plan
+    of many requests often comes from few small files, and one task would send them all."""
+    requests = requests.repartition(partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     _ship_by_value(transport_factory)
     out_schema = requests.schema.simpleString()[len("struct<"):-1].replace(":", " ") + ", " + REPLY_FIELDS
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         request = transport_factory()
         for pdf in batches:
-            replies = []
-            for params in pdf[param_cols].to_dict("records"):
-                r = call_with_retries(request, params, policy, sleep)
-                r["landed_at"] = pd.Timestamp.now(tz="UTC")
-                replies.append(r)
-            yield pd.concat([pdf.reset_index(drop=True), pd.DataFrame(replies)], axis=1)
+            for start in range(0, len(pdf), REPLIES_HELD):
+                part, replies = pdf.iloc[start:start + REPLIES_HELD], []
+                for params in part[param_cols].to_dict("records"):
+                    r = call_with_retries(request, params, policy, sleep)
+                    r["landed_at"] = pd.Timestamp.now(tz="UTC")
+                    replies.append(r)
+                yield pd.concat([part.reset_index(drop=True), pd.DataFrame(replies)], axis=1)
 
     return requests.mapInPandas(run, out_schema)
 
