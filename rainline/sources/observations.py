@@ -24,6 +24,7 @@ from rainline.schemas import OBSERVATION_NUMBERS
 TEXT_FIELDS = [("StationNameThai", "station_name_th"), ("Province", "province")]
 OBSERVATION_COLUMNS = ["reply_id", "station_pos", "obs_pos", "station_name_th", "province", "date", *[dst for _, dst in OBSERVATION_NUMBERS]]
 OBS_FIELDS = ["DateTime"] + [src for src, _ in OBSERVATION_NUMBERS]
+PAYLOADS_HELD = 100  # XML payloads whose observations a task holds at once
 
 
 def is_json(content_type: Column) -> Column:
@@ -94,12 +95,13 @@ def _xml_observations(body: str | None) -> list[tuple]:
 def xml_rows(replies: DataFrame) -> DataFrame:
     """XML payloads: every ``Station`` child of a ``Stations`` element at any depth, in
     document order, and each of its ``Observation`` children. Element text is used and
-    attributes are ignored. Payloads are parsed a batch at a time."""
+    attributes are ignored. Payloads are parsed a few at a time, so a task never holds the
+    observations of a whole batch."""
     found = pa.schema([("parsed", pa.bool_()), ("station_pos", pa.int32()), ("obs_pos", pa.int32()),
                        *[(c, pa.string()) for c in ("name", "province", *OBS_FIELDS)]])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(k, PAYLOADS_HELD) for whole in batches for k in range(0, whole.num_rows, PAYLOADS_HELD)):
             each = [_xml_observations(body) for body in batch.column("body").to_pylist()]
             of = pa.array([i for i, rows in enumerate(each) for _ in rows], pa.int64())
             rows = [row for rows in each for row in rows]

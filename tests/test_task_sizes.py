@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import TaskContext
 
+from rainline.sources import observations
 from rainline.sources.fetch import fetch_requests
 
 
@@ -14,3 +15,14 @@ def test_requests_from_one_partition_are_sent_by_several_tasks(spark):
     replies = fetch_requests(spark.range(1000).coalesce(1), transport, ["id"], sleep=lambda s: None).collect()
     assert sorted(r.id for r in replies) == list(range(1000))
     assert len({r.body for r in replies}) > 1
+
+
+
+def test_xml_payloads_are_parsed_a_few_at_a_time(spark):
+    # Made-up feeds for this test: one station with one observation each.
+    body = "<a><Stations><Station><StationNameThai>s</StationNameThai><Observation><Temperature>{}</Temperature></Observation></Station></Stations></a>"
+    n = 9 * observations.PAYLOADS_HELD + 50
+    feeds = spark.createDataFrame([(k, None, "text/xml", body.format(k)) for k in range(n)],
+                                  "reply_id long, fetched_at timestamp, content_type string, body string").coalesce(1)
+    rows = observations.xml_rows(feeds).select("reply_id", "tc").collect()
+    assert sorted((r.reply_id, r.tc) for r in rows) == [(k, float(k)) for k in range(n)]
