@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark import TaskContext
 
+from rainline.plans import forecasts
+from rainline.schemas import DOUBLE_MEASURES, FORECAST_REPLIES
 from rainline.sources import observations
 from rainline.sources.fetch import fetch_requests
+from rainline.sources.forecasts import reply_rows
 
 
 def test_requests_from_one_partition_are_sent_by_several_tasks(spark):
@@ -26,3 +31,17 @@ def test_xml_payloads_are_parsed_a_few_at_a_time(spark):
                                   "reply_id long, fetched_at timestamp, content_type string, body string").coalesce(1)
     rows = observations.xml_rows(feeds).select("reply_id", "tc").collect()
     assert sorted((r.reply_id, r.tc) for r in rows) == [(k, float(k)) for k in range(n)]
+
+
+
+def test_fields_of_a_forecast_are_read_in_one_pass(spark):
+    # A made-up reply: numbers as text, junk, JSON null, a coordinate and a time of the forecast's own.
+    data = {"tc": " 30.5 ", "rh": "1d", "slp": None, "rain": 2, "cond": "3", "lat": None, "time": None}
+    body = json.dumps({"WeatherForecasts": [{"location": {"lat": "7", "lon": 8}, "forecasts": [{"time": "t", "data": data}, {"time": "u", "data": []}]}]})
+    values = {"reply_id": 1, "coordinate_id": 2, "req_lat": "1", "req_lon": "2", "status": 200, "body": body}
+    rows = reply_rows(spark.createDataFrame([tuple(values.get(f.name) for f in FORECAST_REPLIES.fields)], FORECAST_REPLIES))
+    first, second = rows.orderBy("pos").collect()
+    assert (first.tc, first.rh, first.slp, first.rain, first.cond, first.lat, first.lon, first.time) == (30.5, None, None, 2.0, 3, None, 8.0, None)
+    assert (second.tc, second.lat, second.lon, second.time) == (None, 7.0, 8.0, "u")
+    optimized = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("try_variant_get(") < len(DOUBLE_MEASURES)
