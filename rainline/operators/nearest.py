@@ -23,6 +23,7 @@ from rainline.operators.ids import gapless_ids
 from rainline.operators.store import staged
 
 _SMALL_LEVELS = 3  # a level has at most 16 ** level cells, so these hold 4,096 or fewer
+LOCATIONS_HELD = 5000  # locations a task descends with; each meets a hundred cells and points or so
 
 
 def _is_number(name: str) -> Column:
@@ -48,7 +49,11 @@ def near_pairs(locations: DataFrame, grid: DataFrame) -> DataFrame:
 
     ``locations`` has ``__k``, ``__lat`` and ``__lon``; ``grid`` has ``__gid``, ``__glat``
     and ``__glon``, one row a point. Both are free of missing coordinates.
+
+    A location becomes many rows on its way, so the number of tasks follows the number of
+    locations. The bytes shuffled before that would say little about what a task must sort.
     """
+    tasks = max(1, math.ceil(locations.count() / LOCATIONS_HELD))
     n = grid.count()
     levels = max(1, math.ceil(math.log(max(n, 1) / 8, 16)))
     cells = 4 ** levels
@@ -57,7 +62,7 @@ def near_pairs(locations: DataFrame, grid: DataFrame) -> DataFrame:
     grid = gapless_ids(grid, ["__glat", "__glon"], "__place", 0).withColumn("__cy", F.floor(F.col("__place") * cells / max(n, 1)).cast("long")).drop("__place")
     across = (F.row_number().over(strip.orderBy("__glon", "__glat")) - 1) * cells / F.count("*").over(strip)
     grid = staged(grid.withColumn("__cx", F.floor(across).cast("long")), "nested_cells")
-    probe = locations.withColumns({"__cy": F.lit(0).cast("long"), "__cx": F.lit(0).cast("long")})
+    probe = locations.repartition(tasks, "__k").withColumns({"__cy": F.lit(0).cast("long"), "__cx": F.lit(0).cast("long")})
     quarters = F.array(*map(F.lit, range(4)))
     for level in range(1, levels + 1):
         up = 2 * (levels - level)
@@ -70,11 +75,12 @@ def near_pairs(locations: DataFrame, grid: DataFrame) -> DataFrame:
             probe = probe.withColumn("__quarter", F.explode(quarters)).withColumn(c, F.col(c) * 4 + F.col("__quarter")).drop("__quarter")
         least = _squares(_inside("__lat", "__south", "__north"), _inside("__lon", "__west", "__east"))
         most = _squares(_across("__lat", "__south", "__north"), _across("__lon", "__west", "__east"))
-        probe = (probe.join(boxes, ["__cy", "__cx"])
-                 .select("__k", "__lat", "__lon", "__cy", "__cx", least.alias("__least"), most.alias("__most"))
-                 .withColumn("__sure", F.min("__most").over(Window.partitionBy("__k")))
+        probe = probe.join(boxes, ["__cy", "__cx"]).select("__k", "__lat", "__lon", "__cy", "__cx", least.alias("__least"), most.alias("__most"))
+        if level > _SMALL_LEVELS:
+            probe = probe.repartition(tasks, "__k")
+        probe = (probe.withColumn("__sure", F.min("__most").over(Window.partitionBy("__k")))
                  .where("__least <= __sure").drop("__least", "__most", "__sure"))
-    return probe.join(grid, ["__cy", "__cx"]).drop("__cy", "__cx")
+    return probe.repartition(tasks, "__cy", "__cx").join(grid, ["__cy", "__cx"]).drop("__cy", "__cx")
 
 
 def nearest_point(locations: DataFrame, loc_key: str, lat: str, lon: str, grid: DataFrame,
@@ -90,6 +96,6 @@ def nearest_point(locations: DataFrame, loc_key: str, lat: str, lon: str, grid:
     placed = (locations.where(_is_number(lat) & _is_number(lon))
               .select(F.col(loc_key).alias("__k"), F.col(lat).alias("__lat"), F.col(lon).alias("__lon")))
     d2 = _squares(F.col("__lat") - F.col("__glat"), F.col("__lon") - F.col("__glon"))
-    best = (near_pairs(placed, points).groupBy("__k").agg(F.min(F.struct(d2.alias("d2"), "__gid")).alias("__best"))
+    best = (near_pairs(placed, points).select("__k", F.struct(d2.alias("d2"), "__gid").alias("__pair")).groupBy("__k").agg(F.min("__pair").alias("__best"))
             .select(F.col("__k").alias(loc_key), F.col("__best.__gid").alias(out_id), F.col("__best.d2").alias(out_d2 or "__d2")))
     return locations.join(best if out_d2 else best.drop("__d2"), on=loc_key, how="left")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
+from rainline.operators.nearest import LOCATIONS_HELD, near_pairs
 from rainline.plans import forecasts
 from rainline.schemas import DOUBLE_MEASURES, FORECAST_REPLIES
 from rainline.sources import observations
@@ -45,3 +47,13 @@ def test_fields_of_a_forecast_are_read_in_one_pass(spark):
     assert (second.tc, second.lat, second.lon, second.time) == (None, 7.0, 8.0, "u")
     optimized = rows._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("try_variant_get(") < len(DOUBLE_MEASURES)
+
+
+
+def test_tasks_of_the_nearest_point_search_follow_the_locations(spark):
+    n = 3 * LOCATIONS_HELD
+    places = spark.range(n).select(F.col("id").alias("__k"), (F.col("id") % 97 / 10).alias("__lat"), (F.col("id") % 89 / 10).alias("__lon"))
+    grid = spark.range(400).select(F.col("id").alias("__gid"), (F.col("id") % 20 / 2).alias("__glat"), F.floor(F.col("id") / 20).cast("double").alias("__glon"))
+    pairs = near_pairs(places, grid)
+    assert pairs.select("__k").distinct().count() == n
+    assert "REPARTITION_BY_NUM" in pairs._jdf.queryExecution().toString()
