@@ -57,3 +57,9 @@ def test_tasks_of_the_nearest_point_search_follow_the_locations(spark):
     pairs = near_pairs(places, grid)
     assert pairs.select("__k").distinct().count() == n
     assert "REPARTITION_BY_NUM" in pairs._jdf.queryExecution().toString()
+
+
+
+def test_a_batch_for_several_steps_is_stored(spark, sf_small):
+    plan = forecasts._ordered_batch(spark, sf_small, True)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "Join" not in plan
