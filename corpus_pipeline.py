@@ -33,13 +33,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the strings of 100 bytes or more that occur earlier. A document
     of which nothing is left goes; characters stay whole."""
-    rows = numbered(docs)
-    left = (suffix_dedup.remove_repeats(rows, whole_characters=True, row_col="__row").where("n_removed > 0")
-            .select(F.col("row").alias("__row"), F.decode("kept", "UTF-8").alias("__kept")))
-    joined = rows.join(left, "__row", "left").where("__kept is null or __kept <> ''")
-    changed = {"text": F.coalesce("__kept", "text"),
-               "n_chars": F.when(F.col("__kept").isNull(), F.col("n_chars")).otherwise(F.length("__kept")).cast(docs.schema["n_chars"].dataType)}
-    return joined.withColumns(changed).select(docs.columns)
+    rows = numbered(docs).withColumn("__no_text", F.col("text").isNull())
+    left = suffix_dedup.remove_repeats(rows, whole_characters=True, row_col="__row", others=[c for c in rows.columns if c != "text"])
+    left = left.where("n_removed = 0 or length(kept) > 0").select("n_removed", F.when(~F.col("others.__no_text"), F.decode("kept", "UTF-8")).alias("text"), "others.*")
+    n_chars = F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))
+    return left.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -21,12 +21,13 @@ are sorted:
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rainline.llm.tables import as_batch, id_and_text, restored_id, slices, stored
 
@@ -256,7 +257,7 @@ def _anchor(piece: bytes, length: int) -> bytes:
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text",
-                   whole_characters: bool = False, row_col: str | None = None) -> DataFrame:
+                   whole_characters: bool = False, row_col: str | None = None, others: Sequence[str] = ()) -> DataFrame:
     """Cut every repeated string out of the documents.
 
     One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
@@ -265,15 +266,17 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     has no bytes; texts shorter than ``length`` stay whole; an empty table gives no rows.
     Ids may repeat or be NULL: rows are told apart by a number. ``row_col`` names a column
     that holds one already, stored and distinct, and is returned as ``row``. ``length`` may
-    be at most ``GRAM + 255``.
+    be at most ``GRAM + 255``. The columns named in ``others`` are returned unchanged as the
+    struct ``others``, so that a caller need not join the long texts to their rows again.
     """
     if length > GRAM + 255:  # a place keeps in one byte how far its run goes beyond the gram
         raise ValueError(f"length must be at most {GRAM + 255}")
+    along = [F.struct(*others).alias("others")] if others else []
     if row_col:
-        docs = id_and_text(docs, id_col, text_col, F.col(row_col).alias("row"))
+        docs = id_and_text(docs, id_col, text_col, F.col(row_col).alias("row"), *along)
     else:
-        docs = stored(id_and_text(docs, id_col, text_col, F.monotonically_increasing_id().alias("row")), "numbered_texts")
-    spans = (repeated_spans(docs, length).groupBy("row")
+        docs = stored(id_and_text(docs, id_col, text_col, F.monotonically_increasing_id().alias("row"), *along), "numbered_texts")
+    spans = (repeated_spans(docs.drop("others"), length).groupBy("row")
              .agg(F.collect_list(F.struct("start", "more")).alias("spans")))
     schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                         ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.binary())])
@@ -299,9 +302,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
                         n_spans = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
                         data = raw[~gone].tobytes()
                     out.append((row, doc, size, n_removed, n_spans, hashlib.sha256(data).hexdigest(), data))
-                yield as_batch(list(zip(*out)), schema)
+                done = as_batch(list(zip(*out)), schema)
+                yield done.append_column("others", part.column("others")) if others else done
 
-    joined = docs.join(spans, "row", "left").select("row", "doc_id", "text", "spans")
-    left = restored_id(joined.mapInArrow(remove, "row long, doc_id long, n_bytes long, n_removed long, n_spans long, "
-                                                 "kept_sha256 string, kept binary"))
+    result = StructType.fromDDL("row long, doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    if others:
+        result = result.add(docs.schema["others"])
+    left = restored_id(docs.join(spans, "row", "left").mapInArrow(remove, result))
     return left if row_col else left.drop("row")

@@ -90,6 +90,8 @@ def test_repeated_strings_leave_one_of_equal_rows(spark):
     assert left.columns == table.columns
     want = [(7, copied, len(copied)), (None, long, len(long)), (None, short, len(short)), (None, None, None)]
     assert sorted(((r.doc_id, r.text, r.n_chars) for r in left.collect()), key=repr) == sorted(want, key=repr)
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1  # long texts are shuffled once to meet what is cut from them
 
 
 def test_packing_keeps_every_token_in_few_sequences(docs, empty, rows):
