@@ -86,3 +86,13 @@ def test_a_run_fetches_and_loads(spark):
     rows = load.table.orderBy("forecast_datetime").collect()
     assert [(r.coordinate_id, r.tc) for r in rows] == [(1, float((22 + k) % 24)) for k in range(48)]
     assert {r.coordinate_id for r in load.failures.collect()} == {2}
+
+
+def test_only_repeated_replies_are_searched_for_copies(spark):
+    # Made-up parsed replies: "a" and those without an id are stored twice, "d" holds no forecast.
+    rows = [("a", 0, 0, 1.0), ("a", 0, 1, 2.0)] * 2 + [("b", 0, 0, 3.0), ("b", 1, 0, 4.0), (None, 0, 0, 5.0), (None, 0, 0, 5.0), ("d", None, None, None)]
+    parsed = spark.createDataFrame(rows, "reply_id string, block int, pos int, tc double")
+    once = forecasts.without_copies(parsed.where("pos is not null"), parsed)
+    assert sorted(once.collect(), key=repr) == sorted({r for r in rows if r[2] is not None}, key=repr)
+    plan = once._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi")  # copies are looked for among the matches alone
