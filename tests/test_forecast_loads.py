@@ -96,3 +96,11 @@ def test_only_repeated_replies_are_searched_for_copies(spark):
     assert sorted(once.collect(), key=repr) == sorted({r for r in rows if r[2] is not None}, key=repr)
     plan = once._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("LeftSemi")  # copies are looked for among the matches alone
+
+
+def test_both_tables_are_written_from_one_choice_of_rows(spark, sf_small, monkeypatch):
+    seen, write = [], forecasts.upsert_winners
+    monkeypatch.setattr(forecasts, "upsert_winners", lambda table, winners, key: seen.append(winners) or write(table, winners, key))
+    forecasts.forecast_dual_write(spark, sf_small)
+    assert len(seen) == 2
+    assert not any("Aggregate" in w._jdf.queryExecution().optimizedPlan().toString() for w in seen)
