@@ -37,7 +37,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, length: int =
         kind, row = id_type(max(tokenizer.vocabulary, end_id + 1)), TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in slices(batch, "text"):
-                ids, ends = with_end(*tokenizer.encode(part.column("text").to_pylist()), end_id)
+                ids, ends = with_end(*tokenizer.encode(part.column("text")), end_id)
                 out, begin = [], 0
                 for doc_id, end in zip(part.column("doc_id").to_pylist(), ends.tolist()):
                     for k, at in enumerate(range(begin, end, length)):

@@ -95,7 +95,7 @@ def write(docs: DataFrame, tokenizer_file: str, end_id: int = 2, id_col: str = "
         tokenizer = chunk_tokenizer(tokenizer_file)
         for batch in batches:
             for part in slices(batch, "text"):
-                ids, ends = with_end(*tokenizer.encode(part.column("text").to_pylist()), end_id)
+                ids, ends = with_end(*tokenizer.encode(part.column("text")), end_id)
                 yield as_batch([part.column("doc_id"), [x.tobytes() for x in np.split(ids.astype(kind), ends[:-1])]], token_schema)
 
     tokens = stored(id_and_text(docs, id_col, text_col).mapInArrow(tokenize, "doc_id long, ids binary"), "token_ids")

@@ -4,15 +4,50 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
+from array import array
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
-from itertools import chain
+from operator import attrgetter
 
 import numpy as np
+import pyarrow as pa
 
-# White space of the Unicode White_Space property.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+# White space of the Unicode White_Space property: ASCII, and beyond it by UTF-8 bytes.
+_ASCII_SPACE = np.isin(np.arange(256), [*b"\t\n\v\f\r "])
+_WIDE_SPACES = np.array([int.from_bytes(c.encode().ljust(3, b"\0")) for c in
+                         "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"])
+_MAY_BE_WIDE = np.isin(np.arange(256), _WIDE_SPACES >> 16)
+
+
+def wide_spaces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where white space of several bytes begins and ends."""
+    at = np.flatnonzero(_MAY_BE_WIDE[data])
+    size = np.where(data[at] < 0xE0, 2, 3)
+    code = data[at].astype(np.int64) << 16 | data[at + 1].astype(np.int64) << 8 | np.where(size == 3, data[np.minimum(at + 2, len(data) - 1)], 0)
+    found = np.isin(code, _WIDE_SPACES)
+    return at[found], (at + size)[found]
+
+
+def chunk_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where the chunks of UTF-8 ``data`` start, given where its texts that are not empty do.
+
+    A word takes the one space before it along. Other white space before a word is cut
+    before its last character; at the end of a text it is one chunk.
+    """
+    space = _ASCII_SPACE[data]
+    begins, ends = wide_spaces(data)
+    for byte in range(3):
+        space[np.minimum(begins + byte, ends - 1)] = True
+    turns = np.flatnonzero(space[1:] != space[:-1]) + 1
+    words = np.setdiff1d(turns[~space[turns]], texts, assume_unique=True)  # those after white space
+    last = words - 1
+    if len(ends):  # the character before a word may have several bytes
+        at = np.minimum(np.searchsorted(ends, words), len(ends) - 1)
+        last = np.where(ends[at] == words, begins[at], last)
+    starts = np.zeros(len(data), bool)
+    starts[texts] = starts[turns[space[turns]]] = starts[last] = True
+    starts[words[data[last] != 0x20]] = True
+    return np.flatnonzero(starts)
 
 
 # A word that one model call can encode, and what may follow it: words of lower-case letters
@@ -28,27 +63,38 @@ def _byte_letters() -> dict[int, int]:
 
 
 _LETTERS = _byte_letters()
+_SPACE_LETTER = chr(_LETTERS[0x20])
+
+
+_ID = attrgetter("id")
+
+
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("I", ids).tobytes()
 
 
 class _Words(dict):
     """Ids of plain words straight from the tokenizer's model, which skips normalizing and
-    splitting. ``lower`` says how the file treats words: lower case without the space before
+    splitting, as the bytes of 32-bit integers. ``lower`` says how the file treats words: lower case without the space before
     them, or as they are. It is None if neither gives what the whole tokenizer does."""
 
     def __init__(self, tokenizer):
         super().__init__()
         self._model = tokenizer.model
         probes = [" Straße", "a", "the", " The", " xqzvé", "Unbelievably", " ñandúes", "don"]
-        whole = [tuple(tokenizer.encode(p, add_special_tokens=False).ids) for p in probes]
+        whole = [_packed(tokenizer.encode(p, add_special_tokens=False).ids) for p in probes]
         self.lower = next((lower for lower in (False, True) if [self._ids(p, lower) for p in probes] == whole), None)
-        self.tails = {t: tuple(tokenizer.encode(t, add_special_tokens=False).ids) for t in ("", ".", ",")}
+        self.tails = {t: _packed(tokenizer.encode(t, add_special_tokens=False).ids) for t in ("", ".", ",")}
 
-    def _ids(self, word: str, lower: bool) -> tuple[int, ...]:
+    def _ids(self, word: str, lower: bool) -> bytes:
         word = word.strip().lower() if lower else word
-        word = word.encode().decode("latin-1").translate(_LETTERS) if not word.isascii() or " " in word else word
-        return tuple([t.id for t in self._model.tokenize(word)])
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_LETTERS)
+        elif word[0] == " ":
+            word = _SPACE_LETTER + word[1:]
+        return _packed(map(_ID, self._model.tokenize(word)))
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         self[word] = ids = self._ids(word, self.lower)
         return ids
 
@@ -108,30 +154,37 @@ class ChunkTokenizer:
         plain = [None if self._words.lower is None else _WORD.fullmatch(c) for c in new]
         other = iter(self._tokenizer.encode_batch_fast([c for c, p in zip(new, plain) if not p], add_special_tokens=False))
         words, tails = self._words, self._words.tails
-        encoded = [words[p[1]] + tails[p[2]] if p else next(other).ids for p in plain]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum())
+        encoded = [words[p[1]] + tails[p[2]] if p else _packed(next(other).ids) for p in plain]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        ids = np.frombuffer(b"".join(encoded), np.uint32)
         self._ids = np.concatenate([self._ids, ids])
         self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
         self._uses = np.concatenate([self._uses, np.zeros(len(new), np.int64)])
 
-    def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: Sequence[str] | pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where each text's ids end."""
         if len(self._known) > self._keep or self._chars > 16 * self._keep:
             again = np.flatnonzero(self._uses > 1)
             self._forget(again if 2 * len(again) < self._keep else again[:0])
             if self._chars > 8 * self._keep:
                 self._forget(again[:0])
-        chunks = [_CHUNK.findall(t) for t in texts]
-        counts = np.fromiter(map(len, chunks), np.int64, len(chunks))
-        at = np.fromiter(map(self._known.__getitem__, chain.from_iterable(chunks)), np.int64, counts.sum())
+        texts = texts if isinstance(texts, pa.StringArray) else pa.array(texts, pa.string())
+        borders = np.frombuffer(texts.buffers()[1] or bytes(4), np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[borders[0]:borders[-1]]
+        borders = borders - borders[0]
+        starts = chunk_starts(data, borders[:-1][borders[:-1] < borders[1:]])
+        # Chunks lie one after another in the texts' own bytes, so they are counted where they are.
+        chunks = pa.StringArray.from_buffers(len(starts), pa.py_buffer(np.r_[starts, len(data)].astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
+        places = chunks.indices.to_numpy()
+        known = np.fromiter(map(self._known.__getitem__, chunks.dictionary.to_numpy(False)), np.int64, len(chunks.dictionary))
         if self._known.new:
             self._learn()
-        self._uses += np.bincount(at, minlength=len(self._uses))
+        self._uses[known] += np.bincount(places, minlength=len(known))
+        at = known[places]
         sizes = self._ends[at + 1] - self._ends[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self._ids[np.repeat(self._ends[at] - ends[:-1], sizes) + np.arange(ends[-1])]
-        return ids, ends[np.cumsum(counts)]
+        return ids, ends[np.searchsorted(starts, borders[1:])]
 
 
 @lru_cache(1)

@@ -7,6 +7,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 from itertools import combinations
 
@@ -222,6 +223,19 @@ def test_chunks_give_the_ids_of_whole_texts(name, rows):
             assert tokenizer.encode([text])[0].tolist() == _encode(name, text, 0)[:-1].tolist()
 
 
+def test_chunks_of_joined_texts_start_where_each_text_alone_is_cut():
+    from rainline.llm.tokens import chunk_starts
+
+    space = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+    chunk, rng = re.compile(f" ?[^{space}]+|[{space}]+(?![^{space}])|[{space}]+"), random.Random(3)
+    for _ in range(2000):
+        texts = ["".join(rng.choices("aé\u0e01\u200b\u2027\x1c  \n\x85\xa0\u2003\u3000", k=rng.randrange(9))) for _ in range(4)]
+        borders = np.cumsum([0] + [len(t.encode()) for t in texts])
+        sizes = [len(c.encode()) for t in texts for c in chunk.findall(t)]
+        found = chunk_starts(np.frombuffer("".join(texts).encode(), np.uint8), borders[:-1][np.diff(borders) > 0])
+        assert found.tolist() == np.cumsum([0] + sizes)[:-1].tolist()
+
+
 def test_token_files_read_back(docs, empty, rows):
     files, table = token_files.write(docs, _tokenizer("byte_bpe_50k.json"))
     assert (token_files.id_table(files.first().path) == table).all()
