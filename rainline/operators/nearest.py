@@ -23,7 +23,7 @@ from rainline.operators.ids import gapless_ids
 from rainline.operators.store import staged
 
 _SMALL_LEVELS = 3  # a level has at most 16 ** level cells, so these hold 4,096 or fewer
-LOCATIONS_HELD = 5000  # locations a task descends with; each meets a hundred cells and points or so
+LOCATIONS_HELD = 1000  # locations a task descends with; each is sorted with a hundred cells or so a level, and all levels' rows are held at once
 
 
 def _is_number(name: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -60,6 +61,12 @@ def test_tasks_of_the_nearest_point_search_follow_the_locations(spark):
 
 
 
+def test_a_task_of_the_nearest_point_search_holds_a_thousand_locations(spark):
+    places = spark.range(4000).select(F.col("id").alias("__k"), (F.col("id") % 97 / 10).alias("__lat"), (F.col("id") % 89 / 10).alias("__lon"))
+    grid = spark.range(20).select(F.col("id").alias("__gid"), F.col("id").cast("double").alias("__glat"), F.col("id").cast("double").alias("__glon"))
+    assert re.search(r"hashpartitioning\(__k#\d+L?, 4\), REPARTITION_BY_NUM", near_pairs(places, grid)._jdf.queryExecution().toString())
+
+
 def test_a_batch_for_several_steps_is_stored(spark, sf_small):
     plan = forecasts._ordered_batch(spark, sf_small, True)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in plan and "Join" not in plan
