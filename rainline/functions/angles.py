@@ -13,13 +13,17 @@ COMPASS_LABELS = ["N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE",
 
 
 def compass16(degrees: Column) -> Column:
-    """Label of the 22.5-degree sector holding ``degrees``, centred on north.
+    """``compass_label`` of text, which is trimmed and read leniently; blank or junk text
+    gives NULL."""
+    return compass_label(lenient_number(degrees))
+
+
+def compass_label(x: Column) -> Column:
+    """Label of the 22.5-degree sector holding the number ``x``, centred on north.
 
     The angle is wrapped into [0, 360); each sector's lower edge is inclusive, so 11.25
-    is NNE and 348.75 is N. Text input is trimmed and read leniently. NULL, NaN,
-    infinite, blank or junk input gives NULL.
+    is NNE and 348.75 is N. NULL, NaN and infinity give NULL.
     """
-    x = lenient_number(degrees)
     finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
     sector = F.floor(F.pmod(F.pmod(x, F.lit(360.0)) + F.lit(11.25), F.lit(360.0)) / F.lit(22.5))
     labels = F.array(*[F.lit(s) for s in COMPASS_LABELS])

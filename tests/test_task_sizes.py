@@ -8,6 +8,7 @@ import re
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from rainline.functions.angles import compass_label
 from rainline.operators.nearest import LOCATIONS_HELD, near_pairs
 from rainline.plans import forecasts
 from rainline.schemas import DOUBLE_MEASURES, FORECAST_REPLIES
@@ -48,6 +49,15 @@ def test_fields_of_a_forecast_are_read_in_one_pass(spark):
     assert (second.tc, second.lat, second.lon, second.time) == (None, 7.0, 8.0, "u")
     optimized = rows._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("try_variant_get(") < len(DOUBLE_MEASURES)
+    # Plans list later steps first: a block's place is read before its forecasts become rows.
+    assert optimized.index("$.forecasts") < optimized.index("$.location.lat")
+
+
+def test_wind_labels_of_numbers_are_found_without_text(spark):
+    winds = spark.createDataFrame([(0.0,), (11.25,), (348.75,), (-90.0,), (float("nan"),), (float("inf"),), (None,)], "degrees double")
+    labels = winds.select(compass_label(F.col("degrees")).alias("label"))
+    assert [r.label for r in labels.collect()] == ["N", "NNE", "N", "W", None, None, None]
+    assert "regexp" not in labels._jdf.queryExecution().optimizedPlan().toString()
 
 
 
